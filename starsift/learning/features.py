@@ -1,0 +1,25 @@
+"""How texts become features, and which reviews a model may learn from."""
+
+from datetime import date
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.text import words_and_pairs
+
+# Reviews from this day on are held out, so that quality is measured on what comes later.
+HELD_OUT_FROM = date(2025, 7, 1)
+
+_WORD_EMOJI_OR_EMOTICON = r"[\p{L}\p{N}]+(?:['’]t)?|\p{So}|[:;]-?[()]"
+
+
+def with_terms(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``terms``: words, emoji and emoticons, and their adjacent pairs, which capture negation."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return rows.withColumn("terms", words_and_pairs(F.regexp_extract_all(lowered, F.lit(_WORD_EMOJI_OR_EMOTICON), 0)))
+
+
+def term_hasher(size: int) -> HashingTF:
+    """Turns ``terms`` into ``features``. Hashing needs no vocabulary, so a model's size is fixed."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)

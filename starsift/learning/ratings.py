@@ -1,0 +1,52 @@
+"""Predicting stars from review text, so that unrated reviews need not be dropped."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.numbers import STARS
+from starsift.learning.features import term_hasher, with_terms
+from starsift.learning.ridge import fit_ridge
+from starsift.sources import scratch
+
+FEATURES = 2**16
+# The ridge penalty, in reviews: a term that this many reviews hold gets about half its apparent weight.
+PRIOR_REVIEWS = 20
+_MIDDLE_RATING = 3.0
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """Ridge regression on hashed terms. With nothing to learn from, it gives the middle of the scale."""
+
+    mean: float
+    regression: LinearRegressionModel | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, text: str = "review") -> "RatingModel":
+        """Learn from rows with a ``rating``."""
+        examples = scratch.checkpoint(_with_features(rows, text).select("features", F.col("rating").alias("label")))
+        mean = examples.agg(F.avg("label")).first()[0]
+        if mean is None:
+            return cls(_MIDDLE_RATING, None)
+        return cls(mean, fit_ridge(examples, PRIOR_REVIEWS, intercept=True, tolerance=1e-3))
+
+    def predict(self, rows: DataFrame, text: str = "review") -> DataFrame:
+        """Add ``predicted_rating``, between 1 and 5."""
+        if self.regression is None:
+            return rows.withColumn("predicted_rating", F.lit(self.mean))
+        in_range = F.greatest(F.least("prediction", F.lit(STARS[-1])), F.lit(STARS[0]))
+        predicted = self.regression.transform(_with_features(rows, text))
+        return predicted.select(*rows.columns, in_range.alias("predicted_rating"))
+
+    def errors(self, predictions: DataFrame) -> DataFrame:
+        """The root mean squared error over the rated rows, next to that of always giving the mean."""
+        guesses = {"model_rmse": F.col("predicted_rating"), "mean_rmse": F.lit(self.mean)}
+        errors = (F.sqrt(F.avg((F.col("rating") - guess) ** 2)).alias(name) for name, guess in guesses.items())
+        return predictions.agg(F.count("rating").alias("rated_reviews"), *errors)
+
+
+def _with_features(rows: DataFrame, text: str) -> DataFrame:
+    return term_hasher(FEATURES).transform(with_terms(rows, text))

@@ -1,0 +1,22 @@
+"""Ridge regression with the penalty stated as in the textbook."""
+
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fit_ridge(examples: DataFrame, penalty: float, intercept: bool, tolerance: float) -> LinearRegressionModel:
+    """Minimise the summed squared errors of ``label`` plus ``penalty`` times the squared weights.
+
+    MLlib averages the errors and divides its penalty by the spread of the labels; both are undone here.
+    """
+    count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
+    learner = LinearRegression(
+        regParam=penalty * (spread or 0.0) / count,
+        fitIntercept=intercept,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=1_000,
+        tol=tolerance,
+    )
+    return learner.fit(examples)
