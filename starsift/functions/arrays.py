@@ -31,14 +31,19 @@ def indices(items: Column) -> Column:
     return F.transform(items, lambda _, index: index)
 
 
+def following(items: Column, steps: int = 1) -> Column:
+    """The array without its first ``steps`` items, to be zipped with the whole."""
+    return F.slice(items, steps + 1, F.size(items))
+
+
 def ngrams(words: Column, n: int) -> Column:
     """Every run of ``n`` consecutive words, joined by single spaces."""
 
     def runs(bound: Column) -> Column:
-        last_words = F.slice(bound, n, F.size(bound))
-        return F.transform(
-            last_words, lambda last, start: F.concat_ws(" ", *(bound[start + k] for k in range(n - 1)), last)
-        )
+        joined = bound
+        for steps in range(1, n):
+            joined = F.zip_with(joined, following(bound, steps), lambda run, word: F.concat(run, F.lit(" "), word))
+        return F.array_compact(joined)
 
     return let(words, runs)
 

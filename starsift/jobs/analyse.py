@@ -15,7 +15,7 @@ from starsift.operators.themes import built_in_themes
 from starsift.operators.totals import totals
 from starsift.sources import csv_files, scratch
 from starsift.sources.files import first_existing
-from starsift.sources.resources import load_cleaner, load_scorer
+from starsift.sources.resources import load_analyser, load_cleaner, load_scorer
 from starsift.sources.tables import read_table, spread
 
 
@@ -32,17 +32,22 @@ def export_analysed(analysed: DataFrame, path: str) -> DataFrame:
     return csv_files.read_analysed(analysed.sparkSession, path)
 
 
-def analyse_reviews(spark: SparkSession, clean_path: str, resources_dir: str, output: str) -> JobResult:
-    """Number and analyse the complete reviews, write them as CSV to ``output/reviews`` and report on them."""
+def analyse_reviews(
+    spark: SparkSession, clean_path: str, resources_dir: str, output: str, themes_path: str | None = None
+) -> JobResult:
+    """Number and analyse the complete reviews, write them as CSV to ``output/reviews`` and report on them.
+
+    Themes come from the built-in dictionary, unless one of priority, theme and keyword is given.
+    """
     records = csv_files.read_clean_records(spark, clean_path)
-    numbered, scorer = side_by_side(
+    numbered, analyser = side_by_side(
         spark,
         [
             lambda: number_rows(drop_incomplete(csv_files.parsed_reviews(records)), ["record_seq"]),
-            lambda: load_scorer(spark, resources_dir),
+            lambda: load_analyser(spark, resources_dir, themes_path),
         ],
     )
-    analysed = scratch.stage(Analyser(scorer).analyse(spread(numbered)).select(*schemas.ANALYSED_COLUMNS))
+    analysed = scratch.stage(analyser.analyse(spread(numbered)).select(*schemas.ANALYSED_COLUMNS))
     stopwords, nouns = (read_table(spark, resources_dir, name) for name in ("stopwords", "nouns"))
     return _publish(
         analysed,
@@ -94,6 +99,7 @@ def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports
             reviews_per_bank=reports.review_counts(cells, "bank"),
             label_distributions=reports.label_distributions(cells),
             theme_crosstab=reports.theme_crosstab(cells),
+            theme_frequency=reports.theme_frequency(cells),
             sentiment_by_bank=reports.mean_sentiment(cells, "bank", digits),
             sentiment_by_rating=reports.mean_sentiment(cells, "rating", digits),
             sentiment_coverage=quality.sentiment_coverage(analysed),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.jobs.load import replace_tables
 from starsift.jobs.results import JobResult
-from starsift.operators.analysis import Analyser
 from starsift.operators.cleaning import clean_reviews
 from starsift.operators.collection import DEFAULT_POLICY, CollectionPolicy, collect_reviews
 from starsift.operators.ordering import number_rows
@@ -15,8 +14,8 @@ from starsift.operators.reports import bank_summary
 from starsift.operators.star_schema import as_incoming
 from starsift.operators.verification import verification_reports
 from starsift.sources.csv_files import without_missing_text
-from starsift.sources.resources import load_scorer
-from starsift.sources.tables import read_parquet, spread
+from starsift.sources.resources import load_analyser
+from starsift.sources.tables import read_apps, read_landed, spread
 from starsift.sources.warehouse import Warehouse
 
 # The stages in order, each with the table that it writes.
@@ -42,7 +41,7 @@ class EndToEnd:
         self.spark = spark
         self.warehouse = Warehouse(spark, output)
         self._landed_path = landed_path
-        self._apps = read_parquet(spark, apps_path, schemas.APPS)
+        self._apps = read_apps(spark, apps_path)
         self._resources_dir = resources_dir
         self._policy = policy
         self._settings = {"landed": landed_path, "apps": apps_path, "resources": resources_dir, **asdict(policy)}
@@ -76,13 +75,13 @@ class EndToEnd:
         return self.spark.read.parquet(*self.warehouse.paths(STAGES[stage]))
 
     def _collect(self) -> DataFrame:
-        landed = read_parquet(self.spark, self._landed_path, schemas.LANDED_REVIEWS)
+        landed = read_landed(self.spark, self._landed_path)
         return clean_reviews(collect_reviews(landed, self._apps, self._policy), "collection_order")
 
     def _analyse(self) -> DataFrame:
         # Texts such as N/A are dropped here, as they are when the separate jobs hand over through CSV.
         numbered = number_rows(without_missing_text(self._table_of("collect")), ["collection_order"])
-        analyser = Analyser(load_scorer(self.spark, self._resources_dir))
+        analyser = load_analyser(self.spark, self._resources_dir)
         return analyser.analyse(spread(numbered)).select(*schemas.ANALYSED_COLUMNS)
 
     def _load(self) -> DataFrame:

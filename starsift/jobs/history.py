@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.jobs.results import JobResult
 from starsift.operators import history
 from starsift.sources.store import KeyedTable, TableStore
-from starsift.sources.tables import read_parquet, write_table
+from starsift.sources.tables import read_landed, write_table
 
 LATEST_REVIEWS = KeyedTable("latest_reviews", history.STATE_SCHEMA, history.merge_states)
 
@@ -40,11 +39,11 @@ def landing_batches(landed: DataFrame, count: int) -> dict[str, DataFrame]:
 
 def upsert_latest_reviews(spark: SparkSession, landed_path: str, output: str, batches: int = 3) -> JobResult:
     """Bring the table of current reviews under ``output`` up to date, in batches that survive a stop."""
-    landed = read_parquet(spark, landed_path, schemas.LANDED_REVIEWS)
+    landed = read_landed(spark, landed_path)
     return JobResult(merge_batches(TableStore(spark, output), landing_batches(landed, batches)))
 
 
 def write_edit_history(spark: SparkSession, landed_path: str, output: str) -> JobResult:
     """Write every version of every review to ``output/history``."""
-    landed = read_parquet(spark, landed_path, schemas.LANDED_REVIEWS)
+    landed = read_landed(spark, landed_path)
     return JobResult(write_table(history.edit_history(landed), f"{output}/history"))

@@ -11,15 +11,15 @@ from starsift.operators.collection import DEFAULT_POLICY, CollectionPolicy, coll
 from starsift.sources import scratch
 from starsift.sources.csv_files import write_csv
 from starsift.sources.dumps import parse_lines, read_dump_lines
-from starsift.sources.tables import read_parquet, write_by_month, write_table
+from starsift.sources.tables import read_apps, read_landed, write_by_month, write_table
 
 
 def ingest_reviews(
     spark: SparkSession, landed_path: str, apps_path: str, output: str, policy: CollectionPolicy = DEFAULT_POLICY
 ) -> JobResult:
     """Collect each registered app's newest reviews, clean them and write them as CSV to ``output/reviews``."""
-    landed = read_parquet(spark, landed_path, schemas.LANDED_REVIEWS)
-    raw = collect_reviews(landed, read_parquet(spark, apps_path, schemas.APPS), policy)
+    landed = read_landed(spark, landed_path)
+    raw = collect_reviews(landed, read_apps(spark, apps_path), policy)
     order = "collection_order"
     firsts = scratch.checkpoint(cleaning.first_copies(cleaning.canonical_columns(raw, order), order))
     clean = cleaning.drop_incomplete(firsts)
@@ -42,8 +42,8 @@ def backfill_reviews(
 
     The report ``dropped`` keeps every removed row with its reason.
     """
-    landed = read_parquet(spark, landed_path, schemas.LANDED_REVIEWS)
-    reviews = cleaning.canonical_columns(tag_provenance(landed, read_parquet(spark, apps_path, schemas.APPS), policy))
+    landed = read_landed(spark, landed_path)
+    reviews = cleaning.canonical_columns(tag_provenance(landed, read_apps(spark, apps_path), policy))
     firsts = scratch.stage(cleaning.first_copies(reviews))
     clean = cleaning.drop_incomplete(firsts).drop("copies")
     written, reports = side_by_side(
@@ -67,6 +67,6 @@ def ingest_dumps(
     lines = scratch.stage(parse_lines(raw).withColumn("payload", F.when(~F.col("is_good"), F.col("payload"))))
     quarantine = lines.where(~F.col("is_good")).select(*raw.columns)
     reports = publish_reports(spark, output, failed_dumps=dumps.failed_dumps(lines), quarantine=quarantine)
-    apps = read_parquet(spark, apps_path, schemas.APPS)
+    apps = read_apps(spark, apps_path)
     reviews = dumps.dump_reviews(lines, reports["failed_dumps"], apps, policy)
     return JobResult(write_table(reviews, f"{output}/reviews"), reports)

@@ -4,26 +4,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.concurrency import side_by_side
 from starsift.functions.dates import day_of
-from starsift.functions.numbers import is_star_rating
+from starsift.functions.numbers import STARS, is_star_rating
 from starsift.functions.sentiment import LABELS
 from starsift.jobs.results import JobResult, publish_reports
-from starsift.learning import classifier, clusters
+from starsift.learning import clusters, evaluation
 from starsift.learning.classifier import TextClassifier
-from starsift.learning.features import HELD_OUT_FROM
 from starsift.learning.lexicon import learn_lexicon
-from starsift.learning.ratings import RatingModel
 from starsift.operators.collection import current_reviews
 from starsift.operators.keywords import with_words
 from starsift.operators.themes import BUILT_IN_THEMES, GENERAL
 from starsift.sources import scratch
 from starsift.sources.csv_files import read_analysed
-from starsift.sources.tables import read_parquet, read_table, spread, write_table
+from starsift.sources.tables import read_landed, read_table, spread, write_table
+
+# Reviews from this day on are held out, so that quality is measured on what comes later.
+HELD_OUT_FROM = date(2025, 7, 1)
 
 
 @dataclass(frozen=True)
@@ -44,19 +44,19 @@ def train_classifier(
 ) -> JobResult:
     """Train on the earlier reviews, save the model to ``output/model`` and predict the later ones."""
     reviews = spread(read_analysed(spark, analysed_path))
-    training, held_out = classifier.split_by_date(reviews, target.label, target.classes, held_out_from)
+    training, held_out = evaluation.split_by_date(reviews, target.label, target.classes, held_out_from)
     model = TextClassifier.fit(training, target.label, target.classes)
 
     def evaluate() -> JobResult:
         predicted = model.predict(held_out, target.prediction).select("review_id", target.label, target.prediction)
         predictions = write_table(predicted, f"{output}/predictions")
-        confusion = scratch.checkpoint(classifier.confusion_counts(predictions, target.label, target.prediction))
+        confusion = scratch.checkpoint(evaluation.confusion_counts(predictions, target.label, target.prediction))
         reports = publish_reports(
             spark,
             output,
-            accuracy=classifier.accuracy(confusion),
+            accuracy=evaluation.accuracy(confusion),
             confusion=confusion,
-            precision_and_recall=classifier.precision_and_recall(confusion),
+            precision_and_recall=evaluation.precision_and_recall(confusion),
         )
         return JobResult(predictions, reports)
 
@@ -75,17 +75,19 @@ def impute_ratings(
 ) -> JobResult:
     """Learn stars from the earlier rated reviews, and predict them for all others that have a text."""
     current = current_reviews(
-        read_parquet(spark, landed_path, schemas.LANDED_REVIEWS), "record_id", "content", "score", "posted_at"
+        read_landed(spark, landed_path), "record_id", "content", "score", "posted_at"
     )
     rating = F.when(is_star_rating(F.col("score")), F.col("score"))
     trains = F.coalesce(rating.isNotNull() & (day_of(F.col("posted_at")) < F.lit(held_out_from)), F.lit(False))
     reviews = scratch.checkpoint(
         current.dropna(subset="content").select("record_id", "content", rating.alias("rating"), trains.alias("trains"))
     )
-    model = RatingModel.fit(reviews.where("trains"), "content")
-    predicted = model.predict(reviews.where(~F.col("trains")), "content")
+    training, others = reviews.where("trains"), reviews.where(~F.col("trains"))
+    model = TextClassifier.fit(training, "rating", [str(stars) for stars in STARS], "content")
+    predicted = model.predict_mean(others, "predicted_rating", "content")
     predictions = write_table(predicted.select("record_id", "rating", "predicted_rating"), f"{output}/predictions")
-    return JobResult(predictions, publish_reports(spark, output, errors=model.errors(predictions)))
+    errors = evaluation.rating_errors(predictions, baseline=training.agg(F.avg("rating")).first()[0])
+    return JobResult(predictions, publish_reports(spark, output, errors=errors))
 
 
 def write_learned_lexicon(spark: SparkSession, analysed_path: str, output: str) -> JobResult:

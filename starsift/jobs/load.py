@@ -8,12 +8,11 @@ from starsift.concurrency import side_by_side
 from starsift.functions.numbers import is_star_rating
 from starsift.jobs.results import JobResult, publish_reports
 from starsift.operators import constraints, quality, star_schema
-from starsift.operators.analysis import Analyser
 from starsift.operators.verification import verification_reports
 from starsift.sources import csv_files
 from starsift.sources.files import first_existing
-from starsift.sources.resources import load_scorer
-from starsift.sources.tables import empty_table, read_parquet, spread
+from starsift.sources.resources import load_analyser
+from starsift.sources.tables import empty_table, read_apps, spread
 from starsift.sources.warehouse import BANKS, REVIEWS, SET_ASIDE, Warehouse
 
 
@@ -55,7 +54,7 @@ def refresh_warehouse(
         clean = csv_files.parsed_reviews(csv_files.read_clean_records(spark, source))
         incoming = star_schema.as_incoming(clean, order="record_seq")
     with warehouse.transaction():
-        replace_tables(warehouse, incoming, read_parquet(spark, apps_path, schemas.APPS), block_on_rating)
+        replace_tables(warehouse, incoming, read_apps(spark, apps_path), block_on_rating)
     reports = publish_reports(
         spark,
         warehouse.root,
@@ -78,7 +77,7 @@ def _load_counts(loaded: DataFrame, set_aside: DataFrame) -> DataFrame:
 
 def seed_banks(warehouse: Warehouse, apps_path: str) -> JobResult:
     """Add the registry's new banks to the dimension. Returns all banks, marked by ``is_new``."""
-    apps = read_parquet(warehouse.spark, apps_path, schemas.APPS)
+    apps = read_apps(warehouse.spark, apps_path)
     with warehouse.transaction():
         existing = warehouse.banks
         added = warehouse.append(BANKS, star_schema.new_banks(apps, existing))
@@ -107,13 +106,11 @@ def merge_review_labels(warehouse: Warehouse, analysed_path: str) -> JobResult:
 def complete_analysis(warehouse: Warehouse, resources_dir: str) -> JobResult:
     """Score and theme the stored reviews that have no label, and return them as stored afterwards."""
     spark, unlabelled = warehouse.spark, F.col("sentiment_label").isNull()
+    analyser = load_analyser(spark, resources_dir)
     with warehouse.transaction():
         before = warehouse.reviews
-        _, scorer = side_by_side(
-            spark,
-            [lambda: warehouse.replace(REVIEWS, before.where(~unlabelled)), lambda: load_scorer(spark, resources_dir)],
-        )
-        completed = warehouse.append(REVIEWS, Analyser(scorer).analyse(spread(before.where(unlabelled)), "review_text"))
+        warehouse.replace(REVIEWS, before.where(~unlabelled))
+        completed = warehouse.append(REVIEWS, analyser.analyse(spread(before.where(unlabelled)), "review_text"))
     was, now = (
         quality.sentiment_coverage(fact).withColumn("when", F.lit(when))
         for when, fact in (("before", before), ("after", warehouse.reviews))

@@ -1,41 +1,53 @@
-"""Learning sentiment labels or themes from the reviews that people have labelled."""
+"""Learning sentiment labels, themes or stars from the reviews that have them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.learning.features import HELD_OUT_FROM, term_hasher, with_terms
-from starsift.operators.totals import review_day
+from starsift.functions.text import words_and_pairs
 
 FEATURES = 2**18
+SMOOTHING = 0.02
+
+_WORD_EMOJI_OR_EMOTICON = r"[\p{L}\p{N}]+(?:['’]t)?|\p{So}|[:;]-?[()]"
+
+
+def _with_terms(rows: DataFrame, text: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD_EMOJI_OR_EMOTICON), 0)
+    return rows.withColumn("terms", words_and_pairs(words))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes over hashed words and word pairs. Training is a single pass of summed counts."""
+    """Naive Bayes over words, emoji and their adjacent pairs, which capture negation.
+
+    Training is a single pass of summed counts, and hashing fixes the model's size whatever the vocabulary.
+    Every text is scaled to unit length, which keeps long ones from being over-confident (Rennie et al., 2003).
+    """
 
     model: PipelineModel
 
     @classmethod
     def fit(cls, rows: DataFrame, label: str, classes: Sequence[str], text: str = "review") -> "TextClassifier":
-        """Learn from the rows whose ``label`` is one of ``classes``."""
+        """Learn from the rows whose ``label``, as text, is one of ``classes``."""
         names = F.lit(list(classes))
-        examples = rows.where(F.col(label).isin(*classes)).select(text, label)
+        examples = rows.select(text, F.col(label).cast("string").alias("name")).where(F.col("name").isin(*classes))
         # One empty example per class smooths the priors, and keeps a class that has no rows in its place.
         padded = examples.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(names)))
-        training = with_terms(padded, text).select("terms", (F.array_position(names, F.col(label)) - 1).alias("label"))
+        number = F.array_position(names, F.col("name")) - 1
         stages = [
-            term_hasher(FEATURES),
-            NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
+            HashingTF(inputCol="terms", outputCol="held", numFeatures=FEATURES, binary=True),
+            Normalizer(inputCol="held", outputCol="features"),
+            NaiveBayes(smoothing=SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes)),
         ]
-        return cls(Pipeline(stages=stages).fit(training))
+        return cls(Pipeline(stages=stages).fit(_with_terms(padded, text).select("terms", number.alias("label"))))
 
     @classmethod
     def load(cls, path: str) -> "TextClassifier":
@@ -48,37 +60,14 @@ class TextClassifier:
 
     def predict(self, rows: DataFrame, into: str, text: str = "review") -> DataFrame:
         """Add the likeliest class. A text without words gets the commonest one."""
-        predicted = self.model.transform(with_terms(rows, text))
+        predicted = self.model.transform(_with_terms(rows, text))
         return predicted.select(*rows.columns, F.col("predicted").alias(into))
 
-
-def split_by_date(
-    reviews: DataFrame, label: str, classes: Sequence[str], held_out_from: date = HELD_OUT_FROM
-) -> tuple[DataFrame, DataFrame]:
-    """The dated reviews with a text and one of ``classes``: those to train on, and the later ones."""
-    usable = reviews.where(F.col("review").isNotNull() & F.col(label).isin(*classes))
-    is_earlier = review_day(reviews) < F.lit(held_out_from)
-    return usable.where(is_earlier), usable.where(~is_earlier)
-
-
-def confusion_counts(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """How many reviews of each ``actual`` class got each ``predicted`` one."""
-    pairs = predictions.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted"))
-    return pairs.agg(F.count("*").alias("reviews"))
-
-
-def accuracy(confusion: DataFrame) -> DataFrame:
-    """The share of right predictions, from confusion counts."""
-    right = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("reviews")).otherwise(0))
-    return confusion.agg(F.sum("reviews").alias("reviews"), (right / F.sum("reviews")).alias("accuracy"))
-
-
-def precision_and_recall(confusion: DataFrame) -> DataFrame:
-    """Per class, from confusion counts; null where the class was never predicted or never occurs."""
-    judged = confusion.withColumn("is_right", F.col("actual") == F.col("predicted"))
-    sides = judged.unpivot(["reviews", "is_right"], ["actual", "predicted"], "side", "category")
-    measures = (
-        F.expr(f"sum(IF(side = '{side}' AND is_right, reviews, 0)) / sum(IF(side = '{side}', reviews, NULL)) AS {name}")
-        for name, side in (("precision", "predicted"), ("recall", "actual"))
-    )
-    return sides.groupBy("category").agg(*measures)
+    def predict_mean(self, rows: DataFrame, into: str, text: str = "review") -> DataFrame:
+        """For classes that are numbers, such as stars: add their mean, each weighed by its probability."""
+        values = [float(name) for name in self.model.stages[-1].getLabels()]
+        chances = vector_to_array(F.col("probability"))
+        mean = sum(F.col("chances")[at] * value for at, value in enumerate(values))
+        in_range = F.greatest(F.least(mean, F.lit(max(values))), F.lit(min(values)))
+        predicted = self.model.transform(_with_terms(rows, text)).withColumn("chances", chances)
+        return predicted.select(*rows.columns, in_range.alias(into))

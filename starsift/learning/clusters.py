@@ -1,13 +1,14 @@
 """Grouping reviews by their words, to reveal themes that a dictionary lacks."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
+from starsift.learning.vocabulary import common_words, restrict_to, word_encoder
 from starsift.operators.groups import top_per_group
-from starsift.operators.lookup import WordLookup
 from starsift.sources import scratch
 
 _SEEDS_TO_TRY = 10
@@ -20,12 +21,8 @@ def cluster_documents(documents: DataFrame, clusters: int = 8, vocabulary_size:
     counted first and clustered as one weighted point, so repeated short reviews cost nothing.
     """
     documents = scratch.checkpoint(documents.withColumn("words", F.sort_array(F.array_distinct("words"))))
-    holders = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = scratch.checkpoint(holders.orderBy(F.desc("count"), "word").limit(vocabulary_size))
-    reduced = WordLookup(common.select("word", "word")).apply(
-        documents, F.col("words"), "words", lambda _, kept: F.array_compact(kept)
-    )
-    reduced = reduced.where(F.size("words") > 0)
+    common = common_words(documents, vocabulary_size)
+    reduced = restrict_to(documents, common)
     points = scratch.checkpoint(reduced.groupBy("words").count())
 
     few = sorted(point["words"] for point in points.take(clusters + 1))
@@ -33,18 +30,17 @@ def cluster_documents(documents: DataFrame, clusters: int = 8, vocabulary_size:
         own_cluster = F.array_position(constant(few, "ARRAY<ARRAY<STRING>>"), F.col("words")) - 1
         return reduced.withColumn("cluster", own_cluster.cast("int"))
 
-    vocabulary = sorted(row["word"] for row in common.take(vocabulary_size))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="held")
-    scaler = Normalizer(inputCol="held", outputCol="features")
-    model = _fit_k_means(scaler.transform(encoder.transform(points)), clusters)
-    return model.transform(scaler.transform(encoder.transform(reduced))).select(*documents.columns, "cluster")
+    to_vectors = PipelineModel([word_encoder(common), Normalizer(inputCol="features", outputCol="vector")])
+    model = _fit_k_means(to_vectors.transform(points), clusters)
+    return model.transform(to_vectors.transform(reduced)).select(*documents.columns, "cluster")
 
 
 def _fit_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     """Fit, and start again from other centres in the rare case that a cluster ends up empty."""
+    learner = KMeans(k=clusters, featuresCol="vector", weightCol="count", predictionCol="cluster", tol=5e-3)
+    learner.setMaxIter(50)
     for seed in range(_SEEDS_TO_TRY):
-        learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=50, tol=5e-3, seed=seed)
-        model = learner.fit(points)
+        model = learner.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model

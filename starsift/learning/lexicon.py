@@ -3,19 +3,18 @@
 import math
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import is_finite
 from starsift.functions.text import letter_words
-from starsift.learning.ridge import fit_ridge
+from starsift.learning.vocabulary import word_encoder
 from starsift.operators.cleaning import union_batches
 from starsift.sources import scratch
 
 MAX_WORDS_PER_FIT = 500_000
-_FIT_TOLERANCE = 1e-4
+_FIT_TOLERANCE = 1e-3
 # The relative fall in loss over a sweep of all blocks at which they count as settled.
 _SETTLED = 1e-4
 
@@ -49,12 +48,25 @@ def learn_lexicon(
     return vocabulary.join(weights, "word")
 
 
+def _fit_ridge(examples: DataFrame, penalty: float) -> LinearRegressionModel:
+    # MLlib averages the errors and divides its penalty by the spread of the labels; both are undone here.
+    count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
+    learner = LinearRegression(
+        regParam=penalty * spread / count,
+        fitIntercept=False,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=1_000,
+        tol=_FIT_TOLERANCE,
+    )
+    return learner.fit(examples)
+
+
 def _fit_block(examples: DataFrame, words: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame, float]:
     """Fit ``label`` by the given words: their weights, the examples with a ``prediction``, and the penalty."""
-    indexer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1)
-    encoder: CountVectorizerModel = indexer.fit(words.select(F.array("word").alias("words")))
+    encoder = word_encoder(words)
     encoded = encoder.transform(examples)
-    model: LinearRegressionModel = fit_ridge(encoded, penalty, intercept=False, tolerance=_FIT_TOLERANCE)
+    model = _fit_ridge(encoded, penalty)
     coefficients = model.coefficients.toArray()
     weights = examples.sparkSession.createDataFrame(pa.table({"word": encoder.vocabulary, "weight": coefficients}))
     return weights, model.transform(encoded).drop("features"), penalty * float(coefficients @ coefficients)

@@ -13,21 +13,21 @@ from starsift.operators.groups import first_per_key, top_per_group
 from starsift.operators.lookup import WordLookup
 from starsift.sources import scratch
 
+MIN_SIMILARITY = 0.05
+MIN_SYNONYM_OCCURRENCES = 5
 _CONTEXT_SMOOTHING = 0.75
-_MIN_LENGTH_OF_MISSPELT = 4
+_MIN_LENGTH_FOR_SLIPS = 4
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*+"), 0)
 
 
-def keyword_neighbours(
-    rows: DataFrame, themes: DataFrame, text: str = "review", top: int = 5, min_occurrences: int = 5
-) -> DataFrame:
+def keyword_neighbours(rows: DataFrame, themes: DataFrame, text: str = "review", top: int = 5) -> DataFrame:
     """For each theme keyword, the words used most like it, ranked within each ``relation``.
 
     A ``variant`` contains the keyword, so the dictionary already matches it. A ``misspelling`` is a rarer
-    word one typing slip away. A ``synonym`` is any other word that occurs ``min_occurrences`` times.
+    word one typing slip away, or with letters stretched. A ``synonym`` is any other word that is not rare.
     A keyword that is only a stem borrows the meaning of the commonest word that starts with it.
     """
     keywords = themes.select("keyword").distinct().withColumn("words", _words(F.col("keyword")))
@@ -47,8 +47,8 @@ def keyword_neighbours(
         .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("product"))
     )
     compared = products.where(F.col("unit") != F.col("keyword")).join(units, "unit")
-    compared = compared.withColumns({"similarity": F.round(F.col("product") / F.col("norm"), 6), "relation": _relation()})
-    credible = compared.where((F.col("relation") != "synonym") | (F.col("occurrences") >= min_occurrences))
+    similar = compared.withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
+    credible = similar.where(F.col("similarity") >= MIN_SIMILARITY).withColumn("relation", _relation()).dropna()
     leading = top_per_group(credible, ["keyword", "relation"], [F.desc("similarity"), "unit"], top)
     return leading.join(themes.select("theme", "keyword").distinct(), "keyword").select(
         "theme", "keyword", "relation", "position", F.col("unit").alias("suggestion"), "similarity", "occurrences"
@@ -82,9 +82,10 @@ def _weighted_contexts(counts: DataFrame) -> DataFrame:
     per_context = scratch.stage(counts.groupBy("context").agg((F.sum("count") ** _CONTEXT_SMOOTHING).alias("mass")))
     all_mass = per_context.agg(F.sum("mass")).scalar()
     information = F.log(F.col("count") / F.col("unit_count") / F.col("mass") * all_mass)
-    weighted = counts.join(per_unit, "unit").join(per_context, "context")
-    occurrences = (F.col("unit_count") / 2).cast("bigint")
-    return weighted.select("unit", "context", information.alias("weight"), occurrences.alias("occurrences")).where("weight > 0")
+    weighted = counts.join(per_unit, "unit").join(per_context, "context").withColumn("weight", information)
+    # Every occurrence has two contexts.
+    occurrences = (F.col("unit_count") / 2).cast("bigint").alias("occurrences")
+    return weighted.where(F.col("weight") > 0).select("unit", "context", "weight", occurrences)
 
 
 def _anchors(keywords: DataFrame, units: DataFrame) -> DataFrame:
@@ -99,12 +100,23 @@ def _anchors(keywords: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def _relation() -> Column:
+    """How the word ``unit`` relates to ``keyword``; null if it is not worth suggesting."""
     keyword, word = F.col("keyword"), F.col("unit")
+
+    def letters(text: Column) -> Column:
+        return F.sort_array(F.split(text, ""))
+
+    def unstretched(text: Column) -> Column:
+        return F.regexp_replace(text, r"(.)\1++", "$1")
+
     edits = F.levenshtein(keyword, word, 2)
-    letters_swapped = (edits == 2) & (F.sort_array(F.split(keyword, "")) == F.sort_array(F.split(word, "")))
-    could_be_slip = (F.length(keyword) >= _MIN_LENGTH_OF_MISSPELT) & (F.col("occurrences") < F.col("anchor_occurrences"))
+    is_slip = (edits == 1) | ((edits == 2) & (letters(keyword) == letters(word)))
+    looks_alike = F.when(F.length(keyword) >= _MIN_LENGTH_FOR_SLIPS, is_slip) | (
+        word.startswith(F.left(keyword, F.lit(1))) & (unstretched(keyword) == unstretched(word))
+    )
+    is_part = F.array_contains(F.split(keyword, " "), word)
     return (
         F.when(word.contains(keyword), "variant")
-        .when(could_be_slip & ((edits == 1) | letters_swapped), "misspelling")
-        .otherwise("synonym")
+        .when(looks_alike & (F.col("occurrences") < F.col("anchor_occurrences")), "misspelling")
+        .when(~is_part & (F.col("occurrences") >= MIN_SYNONYM_OCCURRENCES), "synonym")
     )

@@ -1,13 +1,12 @@
 """Topics found without a dictionary, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
-from starsift.operators.lookup import WordLookup
+from starsift.learning.vocabulary import common_words, restrict_to, word_encoder
 from starsift.sources import scratch
 from starsift.sources.tables import empty_table
 
@@ -28,18 +27,14 @@ def topic_shares(
     counts the documents in which it is the strongest. Documents without a vocabulary word have no topic.
     """
     documents = scratch.checkpoint(documents.select("bank", "words"))
-    holders = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = holders.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    common = scratch.checkpoint(common.select("word"))
+    common = common_words(documents, vocabulary_size, min_documents)
     if common.isEmpty():
         return empty_table(documents.sparkSession, _TOPIC_SHARES)
 
-    encoder = CountVectorizer(inputCol="words", outputCol="features").fit(common.select(F.array("word").alias("words")))
-    reduced = WordLookup(common.select("word", "word")).apply(
-        documents, F.col("words"), "words", lambda _, kept: F.array_compact(kept)
-    )
-    encoded = scratch.checkpoint(encoder.transform(reduced.where(F.size("words") > 0)).drop("words"))
+    encoder = word_encoder(common)
+    encoded = scratch.checkpoint(encoder.transform(restrict_to(documents, common)).drop("words"))
     # Reviews are short and mostly about one thing, hence the small prior on topics per document.
+    # The mini-batches add up to two passes over the documents.
     model = LDA(
         k=topics,
         docConcentration=[0.1],

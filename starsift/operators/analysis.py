@@ -1,19 +1,19 @@
 """The analysis that batch, streaming and warehouse jobs all give a review."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from starsift.operators.sentiment import SentimentScorer
-from starsift.operators.themes import ThemeDictionary, built_in_themes
+from starsift.operators.themes import ThemeDictionary
 
 
 @dataclass(frozen=True)
 class Analyser:
-    """Sentiment and theme, both taken from the unaltered text. By default themes are the built-in ones."""
+    """Sentiment and theme, both taken from the unaltered text."""
 
     scorer: SentimentScorer
-    themes: ThemeDictionary = field(default_factory=built_in_themes)
+    themes: ThemeDictionary
 
     def analyse(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Add or replace ``sentiment_score``, ``sentiment_label`` and ``identified_theme``."""

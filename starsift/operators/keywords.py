@@ -8,7 +8,7 @@ so only partial sums per bank and term are ever shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let, value_counts
+from starsift.functions.arrays import following, let, value_counts
 from starsift.functions.dates import month_number
 from starsift.functions.numbers import wide
 from starsift.functions.text import has_text, keyword_words, words_and_pairs
@@ -39,14 +39,10 @@ def with_words(rows: DataFrame, stopwords: DataFrame, text: str = "review") -> D
     return lookup.apply(rows, keyword_words(F.col(text)), "words", remaining).drop(text)
 
 
-def _term_counts() -> Column:
-    return value_counts(words_and_pairs(F.col("words")))
-
-
 def ngram_counts(documents: DataFrame) -> DataFrame:
     """One row per document and distinct term, with its length ``n`` in words and its count ``tf``."""
     others = [name for name in documents.columns if name != "words"]
-    counts = documents.select(*others, F.inline(_term_counts()).alias("term", "tf"))
+    counts = documents.select(*others, F.inline(value_counts(words_and_pairs(F.col("words")))).alias("term", "tf"))
     length = F.when(F.col("term").contains(" "), 2).otherwise(1)
     return counts.select(*others, "term", length.alias("n"), F.col("tf").cast("bigint"))
 
@@ -56,9 +52,13 @@ def bank_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE, min_docum
 
     Documents without terms count toward a bank's size. Banks smaller than ``min_documents`` are left out.
     """
-    marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("value"), F.lit(0).alias("times"))
-    terms = documents.select("bank", F.inline(F.concat(F.array(marker), _term_counts())).alias("term", "tf"))
-    counts = terms.groupBy("bank", "term").agg(F.sum("tf").alias("total_count"), F.count("*").alias("doc_count"))
+    terms = F.sort_array(F.array_append(words_and_pairs(F.col("words")), _EVERY_DOCUMENT))
+    with_next = F.inline(F.arrays_zip("terms", following(F.col("terms")))).alias("term", "next_term")
+    occurrences = documents.withColumn("terms", terms).select("bank", with_next)
+    last_in_document = ~F.col("term").eqNullSafe(F.col("next_term"))
+    counts = occurrences.groupBy("bank", "term").agg(
+        F.count("*").alias("total_count"), F.count_if(last_in_document).alias("doc_count")
+    )
     counts = counts.withColumn("is_term", F.col("term") != _EVERY_DOCUMENT)
     leading = top_per_group(counts, ["bank"], ["is_term", F.desc("total_count"), "term"], size + 1)
     sized = leading.withColumn("documents", F.max("doc_count").over(Window.partitionBy("bank")))
@@ -72,10 +72,13 @@ def tfidf_matrix(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per document and vocabulary term that it holds. A document's weights have Euclidean norm 1."""
     idf_by_term = F.map_from_entries(F.collect_list(F.struct("term", "idf")))
     fitted = scratch.stage(vocabulary.groupBy("bank").agg(idf_by_term.alias("idf")))
-    idf = F.col("idf")
 
-    def weigh(count: Column) -> Column:
-        return F.struct(count["value"].alias("term"), (count["times"] * idf[count["value"]]).alias("weight"))
+    def weighed(terms: Column) -> Column:
+        def cell(term: Column) -> Column:
+            count = F.size(terms) - F.size(F.array_remove(terms, term))
+            return F.struct(term.alias("term"), (count * F.col("idf")[term]).alias("weight"))
+
+        return F.transform(F.array_intersect(F.map_keys("idf"), terms), cell)
 
     def normalised(cells: Column) -> Column:
         squares = F.aggregate(cells, F.lit(0.0), lambda total, cell: total + cell["weight"] * cell["weight"])
@@ -84,8 +87,7 @@ def tfidf_matrix(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
             lambda norm: F.transform(cells, lambda cell: cell.withField("weight", cell["weight"] / norm)),
         )
 
-    kept = F.filter(words_and_pairs(F.col("words")), lambda term: idf[term].isNotNull())
-    weights = let(F.transform(value_counts(kept), weigh), normalised)
+    weights = let(let(words_and_pairs(F.col("words")), weighed), normalised)
     others = [name for name in documents.columns if name != "words"]
     return documents.join(fitted, "bank").select(*others, F.inline(weights))
 

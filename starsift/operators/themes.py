@@ -49,8 +49,7 @@ class ThemeDictionary(ABC):
 
     def assign(self, rows: DataFrame, text: str = "review", into: str = "identified_theme") -> DataFrame:
         """Add each text's one theme: that with the most keywords in it, or ``General``."""
-        theme = F.coalesce(leading_theme(F.col("hits"))["theme"], F.lit(GENERAL))
-        return self.with_hits(rows, text).withColumn(into, theme).drop("hits")
+        return self.with_hits(rows, text).withColumn(into, _theme_name(F.col("hits"))).drop("hits")
 
 
 class _ScannedKeywords(ThemeDictionary):
@@ -129,6 +128,18 @@ def leading_theme(votes: Column) -> Column:
     return F.when(F.size(votes) > 0, F.get(ranked_themes(votes), 0))
 
 
+def _theme_name(hits: Column) -> Column:
+    return F.coalesce(leading_theme(hits)["theme"], F.lit(GENERAL))
+
+
+def assign_built_in_themes(rows: DataFrame, text: str = "review") -> DataFrame:
+    """Add ``identified_theme`` by the full dictionary and ``core_theme`` by the core, from one search."""
+    extra = " ".join(EXTRA_KEYWORDS.values()).split()
+    core_hits = F.filter("hits", lambda hit: ~hit["keyword"].isin(extra))
+    both = {"identified_theme": _theme_name(F.col("hits")), "core_theme": let(core_hits, _theme_name)}
+    return built_in_themes().with_hits(rows, text).withColumns(both).drop("hits")
+
+
 def theme_scores(rows: DataFrame, dictionary: ThemeDictionary, text: str = "review") -> DataFrame:
     """One row per text and theme that it touches, with ``hits`` and ``is_best`` in place of the text."""
     others = [name for name in rows.columns if name != text]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import following
 from starsift.operators.keywords import TOP_KEYWORDS, top_keywords
 from starsift.sources import scratch
 
@@ -47,7 +48,7 @@ def central_keywords(
 def _links(documents: DataFrame) -> DataFrame:
     """How often two different words are adjacent, listed under each of the two."""
     words, one, other = F.col("words"), F.col("one"), F.col("other")
-    adjacent = F.inline(F.arrays_zip(words, F.slice(words, 2, F.size(words)))).alias("one", "other")
+    adjacent = F.inline(F.arrays_zip(words, following(words))).alias("one", "other")
     pairs = documents.select("bank", adjacent).where(one != other)
     counts = pairs.groupBy("bank", F.least(one, other).alias("one"), F.greatest(one, other).alias("other")).count()
     both_ways = F.stack(F.lit(2), one, other, other, one).alias("word", "neighbour")

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.analysis import Analyser
-from starsift.sources.resources import load_scorer
+from starsift.sources.resources import load_analyser
 from starsift.sources.scratch import new_folder
 from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table, table_path
@@ -29,8 +28,7 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment and theme that each review was given on arrival."""
-    analyser = Analyser(load_scorer(spark, data_dir))
-    job = reviews.ScoreReviews(_store(spark), read_table(spark, data_dir, "apps"), analyser)
+    job = reviews.ScoreReviews(_store(spark), read_table(spark, data_dir, "apps"), load_analyser(spark, data_dir))
     return job.catch_up(table_path(data_dir, "landed_reviews")).drop("review", "source")
 
 

@@ -53,8 +53,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's theme by the built-in dictionary, in its full and its core form."""
-    themed = themes.built_in_themes().assign(_texts(spark, data_dir, "ingest_seq"), "content")
-    return themes.built_in_themes(core_only=True).assign(themed, "content", "core_theme").drop("content")
+    return themes.assign_built_in_themes(_texts(spark, data_dir, "ingest_seq"), "content").drop("content")
 
 
 def theme_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ WITH entries AS (
         count(*) OVER (PARTITION BY ingest_seq, theme) = 1 AS sole
     FROM landed_reviews JOIN entries ON contains(lower(content), keyword)
 ), judged AS (
-    SELECT *, len([start FOR start IN generate_series(1, length(text))
-        IF substr(text, start, length(keyword)) = keyword AND NOT regexp_matches(
-            substr(' ' || text, start, 1) || substr(text, start + length(keyword), 1), '[\p{L}\p{N}]')]) > 0 AS whole
+    SELECT *, regexp_matches(text, '(^|[^\p{L}\p{N}])' || regexp_escape(keyword) || '($|[^\p{L}\p{N}])') AS whole
     FROM matches
 )
 SELECT theme, keyword, count(ingest_seq) AS matched_reviews, count(*) FILTER (whole) AS whole_word_reviews,

@@ -49,7 +49,8 @@ def without_missing_text(reviews: DataFrame) -> DataFrame:
 
 
 def _typed_records(fields: DataFrame, is_header: Column) -> DataFrame:
-    kind = F.when(is_header, HEADER).when(F.col("malformed").isNotNull(), REJECTED).otherwise(PARSED)
+    is_malformed = F.col("malformed").isNotNull() | (F.col("record_text") == "")
+    kind = F.when(is_header, HEADER).when(is_malformed, REJECTED).otherwise(PARSED)
     return fields.select(
         "record_seq",
         "file_name",
@@ -84,7 +85,7 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``record_seq`` gives the order of the records: for files, by path and then by place in the file.
     """
-    if files.holds_parquet(spark, files.first_existing(spark, path)):
+    if files.holds_parquet(spark, path):
         return parse_records(read_parquet(spark, path, schemas.CSV_RECORDS))
     file_name = F.col("_metadata.file_path").alias("file_name")
     listing = number_rows(spark.read.format("binaryFile").load(path).select(file_name), ["file_name"], "file")
@@ -115,7 +116,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def read_analysed(spark: SparkSession, path: str) -> DataFrame:
     """The nine-column analysed dataset, from CSV or Parquet. Its date stays text, as ``review_date``."""
-    if files.holds_parquet(spark, files.first_existing(spark, path)):
+    if files.holds_parquet(spark, path):
         return read_parquet(spark, path, schemas.LABELLED_REVIEWS)
     reader = spark.read.options(mode="FAILFAST", **_FILE_OPTIONS)
     fields = reader.schema(", ".join(f"{name} STRING" for name in schemas.ANALYSED_COLUMNS)).csv(path)

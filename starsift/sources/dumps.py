@@ -17,7 +17,7 @@ _END_MARK = "\N{SYMBOL FOR END OF TEXT}"
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Unparsed dump lines, from a Parquet table or from files under ``app_id=…/lang=…/country=…/``."""
-    if files.holds_parquet(spark, files.first_existing(spark, path)):
+    if files.holds_parquet(spark, path):
         return read_parquet(spark, path, schemas.DUMP_LINES)
     text = spark.read.schema("value STRING, app_id STRING, lang STRING, country STRING").text(path)
     lines = text.select(

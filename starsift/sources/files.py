@@ -54,8 +54,11 @@ def first_existing(spark: SparkSession, paths: str | Sequence[str]) -> str:
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is a Parquet table, judging by its name or that of its first data file."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Whether a file or folder is a Parquet table, judging by its name or that of its first data file.
+
+    It is an error if it does not exist.
+    """
+    if first_existing(spark, path).rstrip("/").endswith(".parquet"):
         return True
     system, location = locate(spark, path)
     children = system.listStatusIterator(location)

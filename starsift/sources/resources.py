@@ -2,9 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+from starsift import schemas
+from starsift.operators.analysis import Analyser
 from starsift.operators.lemmas import TextCleaner
 from starsift.operators.sentiment import SentimentScorer
-from starsift.sources.tables import read_table
+from starsift.operators.themes import built_in_themes, themes_from_table
+from starsift.sources.tables import read_hand_kept, read_table
 
 
 def load_scorer(spark: SparkSession, resources_dir: str) -> SentimentScorer:
@@ -12,6 +15,12 @@ def load_scorer(spark: SparkSession, resources_dir: str) -> SentimentScorer:
     return SentimentScorer(*(read_table(spark, resources_dir, name) for name in ("lexicon", "modifiers")))
 
 
+def load_analyser(spark: SparkSession, resources_dir: str, themes_path: str | None = None) -> Analyser:
+    """The folder's scorer, with the theme dictionary at ``themes_path`` or else the built-in one."""
+    themes = themes_from_table(read_hand_kept(spark, themes_path, schemas.THEMES)) if themes_path else built_in_themes()
+    return Analyser(load_scorer(spark, resources_dir), themes)
+
+
 def load_cleaner(spark: SparkSession, resources_dir: str) -> TextCleaner:
     """A text cleaner from the folder's stop words and noun index."""
     return TextCleaner(*(read_table(spark, resources_dir, name) for name in ("stopwords", "nouns")))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.functions.dates import month_label
+from starsift.sources import files
 
 UNDATED = "undated"
 
@@ -28,6 +29,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Every fetch of every review."""
+    return read_parquet(spark, path, schemas.LANDED_REVIEWS)
+
+
+def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that people maintain, such as a theme dictionary: Parquet, or CSV with a matching header."""
+    if files.holds_parquet(spark, path):
+        return read_parquet(spark, path, schema)
+    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
+def read_apps(spark: SparkSession, path: str) -> DataFrame:
+    """The registry of apps to collect, from Parquet or CSV."""
+    return read_hand_kept(spark, path, schemas.APPS)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from any plan."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -68,7 +68,9 @@ class CleanReviews(_RegistryJob):
     name = "clean_reviews"
     input_schema = schemas.LANDED_REVIEWS
     _FIRST_COPIES = KeyedTable(
-        name, "ingest_seq BIGINT, bank STRING, review STRING, rating INT, date DATE, copies BIGINT", cleaning.first_copies
+        name,
+        "ingest_seq BIGINT, bank STRING, review STRING, rating INT, date DATE, copies BIGINT",
+        cleaning.first_copies,
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:

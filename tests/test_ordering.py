@@ -1,0 +1,47 @@
+"""Numbering, running totals and top rows, which must not depend on how the input is split."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from starsift.operators.groups import first_per_key, last_per_key, top_per_group
+from starsift.operators.ordering import SLICE, number_rows, sorted_slices, total_before
+from tests.building import frame
+from tests.comparing import assert_rows
+
+
+@pytest.fixture(autouse=True)
+def many_slices(configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_numbers_have_no_gaps_however_uneven_the_keys(spark, partitions):
+    keys = [-(2**63), *range(300), *(2**power for power in range(10, 63)), 2**63 - 1]
+    rows = frame(spark, [(key,) for key in random.Random(0).sample(keys, len(keys))], "key BIGINT")
+    assert_rows(number_rows(rows.repartition(partitions), ["key"], start=10), enumerate(keys, start=10))
+
+
+def test_a_key_with_most_of_the_rows_is_spread_over_the_slices(spark):
+    rows = spark.range(8_000).withColumn("key", F.when(F.col("id") < 7_000, 0).otherwise(F.col("id")))
+    assert sorted_slices(rows, ["key", "id"]).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 2_000
+
+
+def test_running_totals_carry_over_from_slice_to_slice(spark):
+    rows = [(key, place, place + 1) for key, size in (("a", 3), ("hot", 200), ("z", 30)) for place in range(size)]
+    totals = total_before(frame(spark, rows, "key STRING, place INT, amount INT"), "key", "place", "amount", "before")
+    assert_rows(totals, [(key, place, amount, place * amount // 2) for key, place, amount in rows])
+
+
+@pytest.mark.parametrize("k", [3, 1_500])
+def test_top_rows_are_exact_for_small_and_large_k(spark, k):
+    rows = spark.range(4_000).withColumn("is_few", F.col("id") < 2)
+    expected = [(3_999 - n, False, n + 1) for n in range(k)] + [(1, True, 1), (0, True, 2)]
+    assert_rows(top_per_group(rows, ["is_few"], [F.desc("id")], k), expected)
+
+
+def test_null_keys_are_equal_and_the_chosen_row_keeps_its_nulls(spark):
+    rows = frame(spark, [(None, 2, "late"), (None, 1, None), ("k", 3, "only")], "key STRING, seq INT, value STRING")
+    assert_rows(first_per_key(rows, ["key"], ["seq"], n=F.count("*")), [(None, 1, None, 2), ("k", 3, "only", 1)])
+    assert_rows(last_per_key(rows, ["key"], ["seq"]), [(None, 2, "late"), ("k", 3, "only")])
