@@ -33,10 +33,6 @@ SHOWN_ROWS = 20
 SHOWN_WIDTH = 60
 
 
-class UsageError(Exception):
-    """The options do not fit together."""
-
-
 def run_all(
     spark: SparkSession,
     landed_path: str,
@@ -100,7 +96,7 @@ def stream(
     load, the output is the warehouse.
     """
     if (job in ("dumps", "clean", "score") and not apps_path) or (job == "score" and not resources_dir):
-        raise UsageError(f"The job {job} needs --apps" + (" and --resources" if job == "score" else ""))
+        raise ValueError(f"The job {job} needs --apps" + (" and --resources" if job == "score" else ""))
     store = TableStore(spark, output)
     chosen = {
         "dumps": lambda: reviews.DumpIngest(store, read_apps(spark, apps_path)),
@@ -120,7 +116,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     """Run a ready-made query on a data folder, and write its result as Parquet if an output is given."""
     queries = all_queries()
     if name not in queries:
-        raise UsageError(f"There is no query {name}. There are: {', '.join(sorted(queries))}")
+        raise ValueError(f"There is no query {name}. There are: {', '.join(sorted(queries))}")
     rows = queries[name](spark, data_dir)
     return JobResult(write_table(rows, output) if output else rows)
 
@@ -215,5 +211,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         parameters = inspect.signature(function).parameters.values()
         show(function(*(_argument(spark, parameter, options) for parameter in parameters)))
-    except (FileNotFoundError, ConstraintError, UsageError) as problem:
+    except (FileNotFoundError, ValueError) as problem:
         sys.exit(f"starsift: {problem}")

@@ -38,9 +38,14 @@ def landing_batches(landed: DataFrame, count: int) -> dict[str, DataFrame]:
 
 
 def upsert_latest_reviews(spark: SparkSession, landed_path: str, output: str, batches: int = 3) -> JobResult:
-    """Bring the table of current reviews under ``output`` up to date, in batches that survive a stop."""
-    landed = read_landed(spark, landed_path)
-    return JobResult(merge_batches(TableStore(spark, output), landing_batches(landed, batches)))
+    """Bring the table of current reviews under ``output`` up to date, in batches that survive a stop.
+
+    Landing numbers only grow, so a run reads just the fetches beyond the last batch that was merged.
+    """
+    store, landed = TableStore(spark, output), read_landed(spark, landed_path)
+    if merged := store.notes.get("merged_batches"):
+        landed = landed.where(F.col("ingest_seq") > int(merged[-1].partition("..")[2]))
+    return JobResult(merge_batches(store, landing_batches(landed, batches)))
 
 
 def write_edit_history(spark: SparkSession, landed_path: str, output: str) -> JobResult:

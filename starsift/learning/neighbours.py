@@ -8,7 +8,7 @@ any size, and only keywords are compared with words: the work is linear in that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
+from starsift.functions.arrays import constant, following, indices
 from starsift.operators.groups import first_per_key, top_per_group
 from starsift.operators.lookup import WordLookup
 from starsift.sources import scratch
@@ -17,6 +17,7 @@ MIN_SIMILARITY = 0.05
 MIN_SYNONYM_OCCURRENCES = 5
 _CONTEXT_SMOOTHING = 0.75
 _MIN_LENGTH_FOR_SLIPS = 4
+_USES = "ARRAY<STRUCT<before: STRING, unit: STRING, after: STRING>>"
 
 
 def _words(text: Column) -> Column:
@@ -59,21 +60,25 @@ def _context_counts(texts: DataFrame, text: str, keywords: DataFrame) -> DataFra
     """How often each unit, a word or a keyword of several words, has each word before it and after it."""
     phrases = keywords.where(F.size("words") > 1).groupBy(F.col("words")[0]).agg(F.collect_set("words"))
 
-    def uses(words: Column, phrases_at: Column) -> Column:
-        def use(start: Column, unit: Column, length: Column | int) -> Column:
-            before = F.concat_ws(" ", F.get(words, start - 1), F.lit("_"))
-            after = F.concat_ws(" ", F.lit("_"), F.get(words, start + length))
-            return F.struct(unit.alias("unit"), F.array(before, after).alias("contexts"))
-
-        def uses_at(word: Column, start: Column) -> Column:
+    def phrase_uses(words: Column, phrases_at: Column) -> Column:
+        def starting_at(start: Column) -> Column:
             present = F.filter(phrases_at[start], lambda phrase: F.slice(words, start + 1, F.size(phrase)) == phrase)
-            longer = F.transform(present, lambda phrase: use(start, F.array_join(phrase, " "), F.size(phrase)))
-            return F.concat(F.array(use(start, word, 1)), F.coalesce(longer, F.array()))
+            return F.transform(
+                present,
+                lambda phrase: F.struct(
+                    F.get(words, start - 1), F.array_join(phrase, " "), F.get(words, start + F.size(phrase))
+                ),
+            )
 
-        return F.flatten(F.transform(words, uses_at))
+        return F.flatten(F.transform(F.filter(indices(words), lambda at: phrases_at[at].isNotNull()), starting_at))
+
+    def uses(words: Column, phrases_at: Column) -> Column:
+        word_uses = F.arrays_zip(F.array_prepend(words, F.lit(None).cast("string")), words, following(words))
+        return F.concat(word_uses.cast(_USES), phrase_uses(words, phrases_at).cast(_USES))
 
-    found = WordLookup(phrases).apply(texts, _words(F.col(text)), "uses", uses)
-    pairs = found.select(F.inline("uses")).select("unit", F.explode("contexts").alias("context"))
+    found = WordLookup(phrases).apply(texts, _words(F.col(text)), "uses", uses).select(F.inline("uses"))
+    before, after = F.concat_ws("", "before", F.lit("<")), F.concat_ws("", F.lit(">"), "after")
+    pairs = found.dropna(subset="unit").select("unit", F.explode(F.array(before, after)).alias("context"))
     return pairs.groupBy("unit", "context").count()
 
 

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from starsift.operators.sentiment import SentimentScorer
 from starsift.operators.themes import ThemeDictionary
@@ -18,3 +19,21 @@ class Analyser:
     def analyse(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Add or replace ``sentiment_score``, ``sentiment_label`` and ``identified_theme``."""
         return self.themes.assign(self.scorer.score(rows, text), text)
+
+
+def compare_with_raters(reviews: DataFrame, analyser: Analyser) -> DataFrame:
+    """For each label and theme that raters gave, how the analyser classes the same texts.
+
+    ``share`` is a pair's part of the reviews that were ``rated`` so. Where ``computed`` is the same, that
+    is the analyser's recall; the other rows show what a better lexicon or dictionary would have to fix.
+    """
+    dimensions = ("sentiment_label", "identified_theme")
+    texts = reviews.dropna(subset="review").select("review", F.struct(*dimensions).alias("given"))
+    pairs = (
+        F.struct(F.lit(name).alias("dimension"), F.col("given")[name].alias("rated"), F.col(name).alias("computed"))
+        for name in dimensions
+    )
+    compared = analyser.analyse(texts).select(F.inline(F.array(*pairs))).dropna(subset="rated")
+    counts = compared.groupBy("dimension", "rated", "computed").agg(F.count("*").alias("reviews"))
+    rated_so = F.sum("reviews").over(Window.partitionBy("dimension", "rated"))
+    return counts.withColumn("share", F.col("reviews") / rated_so)

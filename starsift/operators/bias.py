@@ -1,12 +1,14 @@
 """Measuring, and allowing for, the ways in which collected reviews misrepresent customers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import day_of
 from starsift.functions.numbers import is_star_rating
 from starsift.operators.collection import DEFAULT_POLICY, current_reviews, with_bank
 from starsift.operators.groups import top_per_group
 from starsift.operators.lookup import max_inline_entries
+from starsift.operators.totals import known_totals
 from starsift.sources import scratch
 
 
@@ -47,6 +49,36 @@ def dedup_rating_bias(landed: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+def recency_bias(landed: DataFrame, apps: DataFrame, newest: int = DEFAULT_POLICY.per_storefront) -> DataFrame:
+    """Per bank, how far the mean rating of each app's ``newest`` reviews lies from that of all its reviews."""
+    reviews = scratch.checkpoint(with_bank(_rated_reviews(landed, "record_id", "posted_at"), apps))
+    recent = top_per_group(reviews, ["app_id"], [F.desc_nulls_last("posted_at"), "record_id"], newest)
+    overall = reviews.groupBy("bank").agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_rating"))
+    lately = recent.groupBy("bank").agg(
+        F.count("*").alias("newest_reviews"),
+        day_of(F.min("posted_at")).alias("newest_since"),
+        F.avg("score").alias("newest_rating"),
+    )
+    return overall.join(lately, "bank").withColumn("bias", F.col("newest_rating") - F.col("avg_rating"))
+
+
+def channel_bias(reviews: DataFrame) -> DataFrame:
+    """Per bank and ``source``, how far the mean rating and sentiment there lie from those of all sources."""
+
+    def bank_mean(total: str, count: str) -> Column:
+        return F.try_divide(*(F.sum(measure).over(Window.partitionBy("bank")) for measure in (total, count)))
+
+    return known_totals(reviews, "bank", "source").select(
+        "bank",
+        "source",
+        "reviews",
+        "avg_rating",
+        (F.col("avg_rating") - bank_mean("rating_sum", "rated")).alias("rating_bias"),
+        "avg_sentiment",
+        (F.col("avg_sentiment") - bank_mean("score_sum", "scored")).alias("sentiment_bias"),
+    )
+
+
 def balanced_bank_sample(reviews: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """Up to ``size`` random complete reviews of each bank, each with the ``weight`` of those it stands for.
 

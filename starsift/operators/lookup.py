@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from starsift.functions.arrays import let, with_column_once
+from starsift.operators.joins import salted_left_join
 from starsift.sources import scratch
 
 INLINE_ENTRIES_SETTING = "spark.starsift.maxInlineEntries"
@@ -79,11 +80,12 @@ def _inline(entries: DataFrame) -> Callable[[Column], Column] | None:
 
 
 def _join_values(rows: DataFrame, words: Column, entries: DataFrame) -> DataFrame:
-    """Add ``_values`` by a join. Both sides are plain tables, so Spark can split a very common word."""
+    """Add ``_values`` by a join, which is salted because a few words make up much of any text."""
     numbered = scratch.stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     occurrences = numbered.select("_row", F.posexplode(words).alias("place", "word"))
     in_order = F.array_sort(
         F.collect_list(F.struct("place", "value")), lambda one, other: one["place"] - other["place"]
     )
-    values = occurrences.join(entries, "word", "left").groupBy("_row").agg(in_order["value"].alias("_values"))
+    found = salted_left_join(occurrences, entries, ["word"])
+    values = found.groupBy("_row").agg(in_order["value"].alias("_values"))
     return numbered.join(values, "_row", "left").drop("_row")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import percentage, round_half_even
-from starsift.sources.csv_files import BOM, HEADER, PARSED, REJECTED
 
 
 def _missing_measures(columns: Sequence[str]) -> list[Column]:
@@ -42,19 +41,3 @@ def completeness(reviews: DataFrame, columns: Sequence[str]) -> DataFrame:
 def preview(rows: DataFrame, order: str, count: int = 5) -> DataFrame:
     """The first few rows by ``order``, for a person to look at."""
     return rows.orderBy(order).limit(count)
-
-
-def csv_file_audit(records: DataFrame) -> DataFrame:
-    """Per CSV file: its headers, its rejected records, and the parsed ones that analysis would lose."""
-    parsed = F.col("kind") == PARSED
-    return records.groupBy("file_name").agg(
-        F.min_by(F.col("record_text").startswith(BOM), "record_seq").alias("has_bom"),
-        F.count("*").alias("records"),
-        F.count_if(F.col("kind") == HEADER).alias("headers"),
-        F.count_if(F.col("kind") == REJECTED).alias("rejected"),
-        F.count_if(parsed).alias("parsed"),
-        F.count_if(parsed & F.col("review").isNull()).alias("null_reviews"),
-        F.count_if(parsed & F.col("rating").isNull()).alias("null_ratings"),
-        F.count_if(parsed & F.col("date").isNull()).alias("null_dates"),
-        F.count_if(parsed & F.col("review").isNotNull() & F.col("rating").isNotNull()).alias("usable"),
-    )

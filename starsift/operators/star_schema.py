@@ -8,6 +8,7 @@ from starsift.functions.dates import parse_date
 from starsift.functions.numbers import nan_to_null
 from starsift.operators.constraints import length_rules
 from starsift.operators.groups import first_per_key, last_per_key
+from starsift.operators.joins import salted_left_join
 from starsift.operators.ordering import number_rows
 from starsift.sources import scratch
 
@@ -94,13 +95,12 @@ def new_reviews(facts: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_labels(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """The fact after the last labelled copy of each incoming review is upserted, with each row's ``action``.
 
-    The changes are reduced to one per review and written down first. They can then be broadcast if they
-    are few, and otherwise Spark can split a text that the fact holds very often.
+    The changes are first reduced to one per review. The fact may hold a text very often, so it is salted.
     """
     labelled = facts.dropna(subset=["review_text", "sentiment_label"])
     changes = scratch.stage(last_per_key(labelled, _REVIEW_KEY, ["review_id"]))
     analysis = F.struct(*schemas.ANALYSIS_COLUMNS)
-    matched = stored.join(changes.select(*_REVIEW_KEY, analysis.alias("change")), _REVIEW_KEY, "left")
+    matched = salted_left_join(stored, changes.select(*_REVIEW_KEY, analysis.alias("change")), _REVIEW_KEY)
     updated = (
         matched.withColumns({name: F.coalesce("change", analysis)[name] for name in schemas.ANALYSIS_COLUMNS})
         .withColumn("sentiment_score", nan_to_null(F.col("sentiment_score")))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import analyse
 from starsift.jobs.end_to_end import EndToEnd
-from starsift.operators import quality
-from starsift.sources.csv_files import parse_records
+from starsift.sources.csv_files import audit_files, parse_records
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import read_table, table_path
 
@@ -17,7 +16,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, its headers, its rejected records and the reviews that analysis would lose."""
-    return quality.csv_file_audit(parse_records(read_table(spark, data_dir, "csv_records")))
+    return audit_files(parse_records(read_table(spark, data_dir, "csv_records")))
 
 
 def analysis_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

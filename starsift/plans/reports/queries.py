@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import insights
 from starsift.operators import agreement, bias, findings, quality, reports, sketches
+from starsift.operators.analysis import compare_with_raters
+from starsift.sources.resources import load_analyser
 from starsift.sources.scratch import new_folder
-from starsift.sources.tables import read_table, table_path
+from starsift.sources.tables import read_table, spread, table_path
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +131,16 @@ def theme_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.theme_monthly_trend(_reviews(spark, data_dir))
 
 
+def channel_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How listening to one channel alone, such as one app store, shifts each bank's rating and sentiment."""
+    return bias.channel_bias(_reviews(spark, data_dir))
+
+
+def analysis_against_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rule-based label and the dictionary's theme compare with those that raters gave."""
+    return compare_with_raters(spread(_reviews(spark, data_dir)), load_analyser(spark, data_dir))
+
+
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the sentiment score for each bank and theme."""
     return sketches.sentiment_quantiles(_reviews(spark, data_dir))

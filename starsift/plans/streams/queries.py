@@ -6,7 +6,7 @@ from starsift.sources.resources import load_analyser
 from starsift.sources.scratch import new_folder
 from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table, table_path
-from starsift.sources.warehouse import BANKS, Warehouse
+from starsift.sources.warehouse import BANKS, REVIEWS, Warehouse
 from starsift.streaming import monitors, reviews
 
 
@@ -37,6 +37,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     with warehouse.transaction():
         warehouse.link(BANKS, table_path(data_dir, "banks"))
+        warehouse.create(REVIEWS)
     return reviews.WarehouseLoad(warehouse).catch_up(table_path(data_dir, "labelled_reviews"))
 
 

@@ -35,6 +35,11 @@ def dedup_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.dedup_rating_bias(_landed(spark, data_dir), read_table(spark, data_dir, "apps"))
 
 
+def recency_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How collecting only the 500 newest reviews of each app shifts each bank's mean rating."""
+    return bias.recency_bias(_landed(spark, data_dir), read_table(spark, data_dir, "apps"))
+
+
 def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's rating after allowing for habitually harsh or lenient customers."""
     return bias.reviewer_adjusted_ratings(_landed(spark, data_dir))

@@ -114,6 +114,22 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == REJECTED).drop("kind")
 
 
+def audit_files(records: DataFrame) -> DataFrame:
+    """From ``parse_records``, each file's headers, its rejected records, and those that analysis would lose."""
+    parsed = F.col("kind") == PARSED
+    return records.groupBy("file_name").agg(
+        F.min_by(F.col("record_text").startswith(BOM), "record_seq").alias("has_bom"),
+        F.count("*").alias("records"),
+        F.count_if(F.col("kind") == HEADER).alias("headers"),
+        F.count_if(F.col("kind") == REJECTED).alias("rejected"),
+        F.count_if(parsed).alias("parsed"),
+        F.count_if(parsed & F.col("review").isNull()).alias("null_reviews"),
+        F.count_if(parsed & F.col("rating").isNull()).alias("null_ratings"),
+        F.count_if(parsed & F.col("date").isNull()).alias("null_dates"),
+        F.count_if(parsed & F.col("review").isNotNull() & F.col("rating").isNotNull()).alias("usable"),
+    )
+
+
 def read_analysed(spark: SparkSession, path: str) -> DataFrame:
     """The nine-column analysed dataset, from CSV or Parquet. Its date stays text, as ``review_date``."""
     if files.holds_parquet(spark, path):

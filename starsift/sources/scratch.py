@@ -4,8 +4,8 @@ They are on reliable storage, so losing an executor loses none of them.
 """
 
 import tempfile
+import threading
 import uuid
-from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from starsift.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[SparkContext, str | None], str] = {}
+_lock = threading.Lock()
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage."""
@@ -37,20 +40,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    return _make_run_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None))
-
-
-@cache
-def _make_run_folder(context: SparkContext, configured: str | None) -> str:
-    """Make this run's own, uniquely named folder. It alone is removed when the application ends."""
-    shared = configured or context.getCheckpointDir() or _local_fallback(context.master)
-    folder = f"{shared.rstrip('/')}/starsift-{uuid.uuid4().hex}"
-    system, location = files.locate(SparkSession.builder.getOrCreate(), folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    """This run's own, uniquely named folder. It alone is removed when the application ends."""
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    with _lock:
+        if (context, configured) not in _run_folders:
+            current = context.getCheckpointDir()
+            shared = files.qualified(spark, configured or current or _local_fallback(context.master))
+            folder = f"{shared}/starsift-{uuid.uuid4().hex}"
+            system, location = files.locate(spark, folder)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            if not (current or "").startswith(shared):
+                context.setCheckpointDir(folder)
+            _run_folders[context, configured] = folder
+        return _run_folders[context, configured]
 
 
 def _local_fallback(master: str) -> str:

@@ -20,8 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A Parquet file or folder, read with a declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """A Parquet file or folder, read with a declared schema. It is an error if it does not exist."""
+    return spark.read.schema(schema).parquet(files.first_existing(spark, path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sources import files, scratch
-from starsift.sources.store import TableStore
+from starsift.sources.store import KeyedTable, TableStore
 
 FILES_PER_BATCH = 1_000
 
@@ -75,10 +75,11 @@ def first_sightings(store: TableStore, table: str, events: DataFrame, time: str)
     Unlike streaming de-duplication this reduces copies before the shuffle and keeps nothing in memory.
     Only the part of the table within the batch's span of ``time`` is read.
     """
+    seen = KeyedTable(table, events.schema.toDDL(), lambda rows: rows.distinct().sortWithinPartitions(time))
     if not store.has(table):
-        return store.append(table, events.distinct())
+        return seen.upsert(store, events)
     distinct = scratch.stage(events.distinct())
-    earliest, latest = distinct.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    in_span = F.col(time).between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz"))
-    repeated = store.read(table, events.schema).where(in_span).join(distinct, events.columns, "left_semi")
-    return store.append(table, distinct.join(repeated, events.columns, "left_anti"))
+    span = distinct.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    in_span = F.col(time).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+    repeated = seen.unmerged(store).where(in_span).join(distinct, events.columns, "left_semi")
+    return seen.upsert(store, distinct.join(repeated, events.columns, "left_anti"))

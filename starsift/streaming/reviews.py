@@ -118,15 +118,22 @@ class WarehouseLoad(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         resolved = star_schema.with_bank_id(batch, self.store.banks)
-        first_id = star_schema.next_id(self.store.reviews, "review_id")
         side_by_side(
             self.store.spark,
             [
-                lambda: self.store.append(REVIEWS, star_schema.renumber(star_schema.as_facts(resolved), first_id)),
+                lambda: self._append(star_schema.as_facts(resolved)),
                 lambda: self.store.append(SET_ASIDE, star_schema.of_unknown_banks(resolved)),
             ],
         )
 
+    def _append(self, facts: DataFrame) -> None:
+        # The next id is noted with the fact's newest folder, so the fact is scanned only after another load.
+        newest, first_id = self.store.notes.get("next_review_id", (None, None))
+        if newest != self.store.paths(REVIEWS)[-1:]:
+            first_id = star_schema.next_id(self.store.reviews, "review_id")
+        added = self.store.append(REVIEWS, star_schema.renumber(facts, first_id))
+        self.store.notes["next_review_id"] = (self.store.paths(REVIEWS)[-1:], first_id + added.count())
+
     def result(self) -> DataFrame:
         """The fact, with the id under which each streamed row came in."""
         return self.store.read(REVIEWS, f"input_review_id BIGINT, {schemas.STORED_REVIEWS}")

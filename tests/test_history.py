@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.history import landing_batches, merge_batches
+from starsift.jobs.history import landing_batches, merge_batches, upsert_latest_reviews
 from starsift.operators.history import edit_history
 from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table
+from tests.awkward import write_rows
 from tests.building import NEW_YEAR, fetch, frame
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -58,3 +59,15 @@ def test_landing_batches_cover_every_fetch_once(spark):
     landed = frame(spark, [fetch(n) for n in (-3, 0, 1, 7)], schemas.LANDED_REVIEWS)
     sizes = {name: batch.count() for name, batch in landing_batches(landed, 3).items()}
     assert sizes == {"-3..0": 2, "1..4": 1, "5..7": 1}
+
+
+def test_a_later_run_merges_only_what_has_landed_since(spark, tmp_path):
+    landed, output = tmp_path / "landed", str(tmp_path / "out")
+    write_rows(landed / "1.parquet", "landed_reviews", [fetch(1, record_id="r", score=1), fetch(2)])
+    upsert_latest_reviews(spark, str(landed), output)
+    write_rows(landed / "2.parquet", "landed_reviews", [fetch(9, record_id="r", score=None)])
+
+    latest = upsert_latest_reviews(spark, str(landed), output).rows
+
+    assert_rows(latest.select("record_id", "score"), [("r", None), ("r2", 5)])
+    assert TableStore(spark, output).notes["merged_batches"] == ["1..1", "2..2", "9..9"]

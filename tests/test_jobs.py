@@ -1,10 +1,8 @@
 """The analysis, insight and end-to-end jobs: what they publish, and how they resume."""
 
 import codecs
-from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from starsift.jobs import analyse, insights
 from starsift.jobs.end_to_end import EndToEnd
@@ -74,12 +72,12 @@ def test_end_to_end_resumes_with_the_stage_that_failed(spark, awkward_dir, tmp_p
 
     with pytest.raises(ValueError, match="collect"):
         job().run("analyse")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         job().run()
     assert job().finished == ["collect"]
     clean = job().warehouse.paths("clean")
 
-    write_data_folder(Path(tmp_path / "resources"), awkward_tables())
+    write_data_folder(tmp_path / "resources", awkward_tables())
     result = job().run()
 
     assert_matches_sql(result.rows, "end_to_end_job", awkward_dir)
