@@ -113,12 +113,12 @@ def stream(
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> JobResult:
-    """Run a ready-made query on a data folder, and write its result as Parquet if an output is given."""
+    """Run a ready-made query on a data folder, and write its result to ``output/<name>`` if that is given."""
     queries = all_queries()
     if name not in queries:
-        raise ValueError(f"There is no query {name}. There are: {', '.join(sorted(queries))}")
+        raise ValueError(f"There is no query {name}; 'starsift queries' lists them")
     rows = queries[name](spark, data_dir)
-    return JobResult(write_table(rows, output) if output else rows)
+    return JobResult(write_table(rows, f"{output}/{name}") if output else rows)
 
 
 COMMANDS: dict[str, Callable[..., JobResult]] = {
@@ -151,14 +151,36 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "query": query,
 }
 
+OPTION_HELP = {
+    "analysed_path": "the nine-column analysed dataset, as CSV or Parquet",
+    "analysed_paths": "locations of the analysed dataset; the first that exists is read",
+    "apps_path": "the registry of apps, as CSV or Parquet",
+    "arrivals": "the folder in which Parquet files arrive",
+    "block_on_rating": "also fail on ratings outside 1 to 5",
+    "clean_path": "the five-column clean dataset, as CSV files or a Parquet table of records",
+    "clean_paths": "locations of the clean dataset; the first that exists is read",
+    "data_dir": "the folder that holds the tables as <name>.parquet",
+    "dumps_path": "JSON dump files, or a Parquet table of their lines",
+    "enough": "the fallback storefront is used if the primary gives fewer reviews than this",
+    "every": "keep watching at this interval, such as '1 minute'",
+    "held_out_from": "reviews from this day on are not trained on",
+    "landed_path": "the Parquet table of fetched reviews",
+    "month": "reload only this month, as yyyy-MM or 'undated'",
+    "output": "the folder to write to",
+    "per_storefront": "the most reviews to take from one storefront of an app",
+    "resources_dir": "the folder of language resources; see import-resources",
+    "themes_path": "your own theme dictionary, as CSV or Parquet",
+    "warehouse": "the warehouse's folder",
+}
+
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
-    flag = "--" + name.removesuffix("_paths").removesuffix("_path").removesuffix("_dir").replace("_", "-")
-    settings: dict[str, Any] = {"dest": name}
+    short_name = name.removesuffix("_paths").removesuffix("_path").removesuffix("_dir")
+    settings: dict[str, Any] = {"dest": name, "help": OPTION_HELP.get(name, "")}
     if default is inspect.Parameter.empty:
         settings["required"] = True
-    elif default not in (None, False):
-        settings |= {"default": default, "help": "default: %(default)s"}
+    elif default is not None and annotation is not bool:
+        settings |= {"default": default, "help": settings["help"] + " (default: %(default)s)"}
     if annotation is bool:
         settings["action"] = "store_true"
     elif get_origin(annotation) is Literal:
@@ -167,7 +189,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
         settings["nargs"] = "+"
     else:
         settings["type"] = {int: int, date: date.fromisoformat}.get(annotation, str)
-    parser.add_argument(flag, **settings)
+    parser.add_argument("--" + short_name.replace("_", "-"), **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -183,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_option(command, field.name, field.type, field.default)
             elif parameter.annotation is not SparkSession:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+    commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
 
@@ -206,6 +229,9 @@ def show(result: JobResult) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A missing input, a failed check or a usage error ends it with a message and status 1."""
     options = vars(build_parser().parse_args(arguments))
+    if options["command"] == "queries":
+        print("\n".join(f"{name:28} {function.__doc__}" for name, function in all_queries().items()))
+        return
     function = COMMANDS[options["command"]]
     spark = SparkSession.getActiveSession() or build_session()
     try:

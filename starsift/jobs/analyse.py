@@ -84,6 +84,7 @@ def explore_reviews(
         digits=None,
         rejected_records=csv_files.rejected_records(records),
         keywords=lambda: keywords.tfidf_keywords(keywords.cleaned_documents(analysed, stopwords)),
+        first_rows=quality.preview(analysed, "review_id"),
         shape=quality.table_shape(analysed.select(*schemas.ANALYSED_COLUMNS)),
     )
 

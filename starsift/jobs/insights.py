@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
 from starsift.jobs.results import JobResult, publish_reports
@@ -16,13 +17,15 @@ from starsift.sources.tables import read_table, spread, write_table
 
 
 def build_insights(
-    spark: SparkSession, analysed_paths: str | Sequence[str], resources_dir: str, output: str
+    spark: SparkSession, analysed_paths: str | Sequence[str], resources_dir: str, output: str, bank: str | None = None
 ) -> JobResult:
     """Publish the bank summary and the data behind each chart, from the first dataset that exists.
 
-    All reports but the keywords are derived from one pass over the reviews.
+    They cover all banks, or only ``bank``. All but the keywords come from one pass over the reviews.
     """
     analysed = read_analysed(spark, first_existing(spark, analysed_paths))
+    if bank is not None:
+        analysed = analysed.where(F.col("bank") == bank)
 
     def keywords() -> DataFrame:
         return raw_text_keywords(spread(analysed), read_table(spark, resources_dir, "stopwords"))

@@ -47,7 +47,9 @@ class TextClassifier:
             NaiveBayes(smoothing=SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes)),
         ]
-        return cls(Pipeline(stages=stages).fit(_with_terms(padded, text).select("terms", number.alias("label"))))
+        training = _with_terms(padded, text).select("terms", number.alias("label"))
+        # Every task hands on a dense vector per class, so there should be no more tasks than cores.
+        return cls(Pipeline(stages=stages).fit(training.coalesce(rows.sparkSession.sparkContext.defaultParallelism)))
 
     @classmethod
     def load(cls, path: str) -> "TextClassifier":

@@ -34,21 +34,7 @@ def keyword_neighbours(rows: DataFrame, themes: DataFrame, text: str = "review",
     keywords = themes.select("keyword").distinct().withColumn("words", _words(F.col("keyword")))
     keywords = scratch.checkpoint(keywords.where(F.size("words") > 0).withColumn("unit", F.array_join("words", " ")))
     counts = scratch.stage(_context_counts(rows.select(text).dropna(), text, keywords))
-    vectors = scratch.stage(_weighted_contexts(counts))
-    norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-    units = scratch.stage(vectors.groupBy("unit").agg(norm, F.max("occurrences").alias("occurrences")))
-
-    anchors = _anchors(keywords, units)
-    keyword_vectors = anchors.join(vectors.drop("occurrences"), "unit").select(
-        "keyword", "anchor_occurrences", "context", (F.col("weight") / F.col("norm")).alias("keyword_weight")
-    )
-    products = (
-        vectors.join(scratch.stage(keyword_vectors), "context")
-        .groupBy("keyword", "anchor_occurrences", "unit")
-        .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("product"))
-    )
-    compared = products.where(F.col("unit") != F.col("keyword")).join(units, "unit")
-    similar = compared.withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
+    similar = _similarities(keywords, scratch.stage(_weighted_contexts(counts)))
     credible = similar.where(F.col("similarity") >= MIN_SIMILARITY).withColumn("relation", _relation()).dropna()
     leading = top_per_group(credible, ["keyword", "relation"], [F.desc("similarity"), "unit"], top)
     return leading.join(themes.select("theme", "keyword").distinct(), "keyword").select(
@@ -83,6 +69,7 @@ def _context_counts(texts: DataFrame, text: str, keywords: DataFrame) -> DataFra
 
 
 def _weighted_contexts(counts: DataFrame) -> DataFrame:
+    """The contexts that each unit has more often than chance would give, weighed by the log of that ratio."""
     per_unit = scratch.stage(counts.groupBy("unit").agg(F.sum("count").alias("unit_count")))
     per_context = scratch.stage(counts.groupBy("context").agg((F.sum("count") ** _CONTEXT_SMOOTHING).alias("mass")))
     all_mass = per_context.agg(F.sum("mass")).scalar()
@@ -93,6 +80,22 @@ def _weighted_contexts(counts: DataFrame) -> DataFrame:
     return weighted.where(F.col("weight") > 0).select("unit", "context", "weight", occurrences)
 
 
+def _similarities(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cosine ``similarity`` of each keyword to every other unit with which it shares a context."""
+    norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
+    units = scratch.stage(vectors.groupBy("unit").agg(norm, F.max("occurrences").alias("occurrences")))
+    anchored = _anchors(keywords, units).join(vectors, "unit")
+    keyword_weight = (F.col("weight") / F.col("norm")).alias("keyword_weight")
+    keyword_vectors = scratch.stage(anchored.select("keyword", "anchor_occurrences", "context", keyword_weight))
+    products = (
+        vectors.join(keyword_vectors, "context")
+        .groupBy("keyword", "anchor_occurrences", "unit")
+        .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("product"))
+    )
+    compared = products.where(F.col("unit") != F.col("keyword")).join(units, "unit")
+    return compared.withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
+
+
 def _anchors(keywords: DataFrame, units: DataFrame) -> DataFrame:
     """The unit that stands for each keyword: the keyword itself, or else the commonest that starts with it."""
     lengths = constant(keywords.agg(F.collect_set(F.length("unit"))).first()[0], "ARRAY<INT>")

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_SALTS = 64
+_MIN_SALTS = 128
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts to split a hot group, so that it can reach every shuffle partition."""
+    return max(_MIN_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column, measures: dict[str, Column]) -> DataFrame:
@@ -45,5 +50,5 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         return candidates.withColumn("position", position).where(F.col("position") <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = leading(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        rows = leading(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(salt_count(rows.sparkSession))))
     return leading(rows, *keys)

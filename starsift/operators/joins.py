@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
+from starsift.operators.groups import salt_count
 
 HOT_SHARE = 0.005
-SALTS = 128
 
 
 def salted_left_join(table: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a stored ``table`` to a ``lookup`` that has one row per key but may be too large to broadcast.
 
     One pass without a shuffle finds at most ``1 / HOT_SHARE`` candidates, among them every key with that
-    share of the table. Their rows are spread over ``SALTS`` tasks, and their lookup rows repeated as often.
+    share of the table. Their rows are spread over many salts, and their lookup rows repeated for each.
     The salt is the input split, which tells even equal rows apart and is the same when a task is retried.
     """
     key_hash = F.xxhash64(*keys)
     candidates = table.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(F.array_contains(constant(candidates, "ARRAY<BIGINT>"), key_hash), SALTS).otherwise(1)
+    is_hot = F.array_contains(constant(candidates, "ARRAY<BIGINT>"), key_hash)
+    salts = F.when(is_hot, salt_count(table.sparkSession)).otherwise(1)
     salted = table.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")

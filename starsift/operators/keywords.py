@@ -52,6 +52,7 @@ def bank_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE, min_docum
 
     Documents without terms count toward a bank's size. Banks smaller than ``min_documents`` are left out.
     """
+    # Sorting puts a document's repeats of a term side by side, and only the last of them counts the document.
     terms = F.sort_array(F.array_append(words_and_pairs(F.col("words")), _EVERY_DOCUMENT))
     with_next = F.inline(F.arrays_zip("terms", following(F.col("terms")))).alias("term", "next_term")
     occurrences = documents.withColumn("terms", terms).select("bank", with_next)
@@ -59,6 +60,7 @@ def bank_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE, min_docum
     counts = occurrences.groupBy("bank", "term").agg(
         F.count("*").alias("total_count"), F.count_if(last_in_document).alias("doc_count")
     )
+    # The pseudo-term is ranked first, ahead of the real ones.
     counts = counts.withColumn("is_term", F.col("term") != _EVERY_DOCUMENT)
     leading = top_per_group(counts, ["bank"], ["is_term", F.desc("total_count"), "term"], size + 1)
     sized = leading.withColumn("documents", F.max("doc_count").over(Window.partitionBy("bank")))

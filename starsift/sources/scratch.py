@@ -6,6 +6,9 @@ They are on reliable storage, so losing an executor loses none of them.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[SparkContext, str | None], str] = {}
 _lock = threading.Lock()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,8 +39,21 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts until the application ends."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused location that lasts until the application ends, or the enclosing ``short_lived`` block."""
+    return f"{_short_lived_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Stage the block's tables in a new folder and remove it afterwards, so a long stream leaves no trail."""
+    folder = new_folder(spark, "short-lived")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -64,7 +64,7 @@ class StreamJob(ABC):
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.transaction():
+        with scratch.short_lived(self.store.spark), self.store.transaction():
             self.apply(batch)
             self.store.notes[note] = batch_id
 

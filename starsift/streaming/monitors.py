@@ -48,7 +48,7 @@ class CurrentRatings(StreamJob):
         """Withdraw the stars that the batch's reviews had, and add those they have now."""
         standing = self._STANDING.unmerged(self.store)
         arrived = self._STANDING.upsert(self.store, batch)
-        before = scratch.checkpoint(_latest_fetches(standing.join(arrived, "record_id", "left_semi")))
+        before = scratch.stage(_latest_fetches(standing.join(arrived, "record_id", "left_semi")))
         after = _latest_fetches(before.unionByName(arrived))
         changes = self._star_counts(after, 1).union(self._star_counts(before, -1))
         counts = self.result().select(*changes.columns).union(changes)

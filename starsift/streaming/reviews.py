@@ -42,7 +42,8 @@ class DumpIngest(_RegistryJob):
         return dumps.with_status(parse_lines(stream), self.apps, self.policy)
 
     def apply(self, batch: DataFrame) -> None:
-        lines, is_accepted = scratch.checkpoint(batch.drop("is_good", "is_error")), F.col("status") == dumps.ACCEPTED
+        lines = scratch.stage(batch.drop("is_good", "is_error"))
+        is_accepted = F.col("status") == dumps.ACCEPTED
         refused = lines.where(~is_accepted).select(*self.quarantine().columns)
         side_by_side(
             self.store.spark,

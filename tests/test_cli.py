@@ -22,6 +22,13 @@ def test_every_command_explains_itself(command, capsys):
     assert f"starsift {command}" in capsys.readouterr().out
 
 
+def test_queries_are_listed_and_one_can_be_written_out(spark, small_dir, tmp_path, capsys):
+    run("queries")
+    assert "bank_summary" in capsys.readouterr().out
+    run("query", name="bank_summary", data=small_dir, output=tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "bank_summary")), "bank_summary", small_dir)
+
+
 def test_four_jobs_handing_over_through_files_equal_the_end_to_end_run(spark, small_dir, tmp_path):
     apps, analysed = table_path(small_dir, "apps"), tmp_path / "analysed" / "reviews"
     run("ingest", landed=table_path(small_dir, "landed_reviews"), apps=apps, output=tmp_path / "clean")
@@ -38,7 +45,7 @@ def test_four_jobs_handing_over_through_files_equal_the_end_to_end_run(spark, sm
 def test_problems_end_the_command_with_a_message(spark, small_dir, tmp_path):
     with pytest.raises(SystemExit, match="No input found"):
         run("analyse", clean=tmp_path / "absent", resources=small_dir, output=tmp_path)
-    with pytest.raises(SystemExit, match="bank_summary"):
+    with pytest.raises(SystemExit, match="no query misspelt"):
         run("query", name="misspelt", data=small_dir)
     with pytest.raises(SystemExit, match="needs --apps"):
         run("stream", job="clean", arrivals=tmp_path, output=tmp_path)

@@ -47,6 +47,17 @@ def test_analysis_publishes_the_dataset_and_its_reports(spark, clean_path, awkwa
     assert {folder.name for folder in (tmp_path / "out" / "reports").iterdir()} == set(result.reports)
 
 
+def test_analysis_takes_a_dictionary_of_ones_own_and_insights_one_bank(spark, awkward_dir, tmp_path):
+    (tmp_path / "themes.csv").write_text("priority,theme,keyword\n1,Prices,fee\n")
+    (tmp_path / "clean.csv").write_text("review,rating,date,bank,source\nlogin,5,,A,S\nfees,1,,B,S\n")
+    clean, themes, output = (str(tmp_path / name) for name in ("clean.csv", "themes.csv", "out"))
+
+    analyse.analyse_reviews(spark, clean, awkward_dir, output, themes)
+    summary = insights.build_insights(spark, f"{output}/reviews", awkward_dir, output, bank="B").rows
+
+    assert_rows(summary, [("B", 1, 1.0, 0.0, 0.0, 0.0, "Prices")])
+
+
 def test_exploration_keeps_incomplete_reviews_and_small_banks(spark, clean_path, awkward_dir, tmp_path):
     result = analyse.explore_reviews(spark, [str(tmp_path / "absent"), clean_path], awkward_dir, str(tmp_path / "out"))
 

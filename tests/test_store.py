@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.concurrency import side_by_side
 from starsift.sources import scratch
 from starsift.sources.store import KeyedTable, TableStore
 from tests.building import frame
@@ -73,6 +75,18 @@ def test_scratch_results_go_to_the_folder_that_the_session_names(spark):
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_short_lived_block_removes_only_what_was_staged_in_it(spark):
+    def is_there(staged) -> bool:
+        return Path(urlparse(staged.inputFiles()[0]).path).exists()
+
+    before = scratch.stage(spark.range(3))
+    with scratch.short_lived(spark):
+        (inside,) = side_by_side(spark, [lambda: scratch.stage(spark.range(3))])
+        assert is_there(inside)
+    assert is_there(before) and not is_there(inside)
+    assert is_there(scratch.stage(spark.range(3)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     class ClusterContext:
         master = "yarn"
