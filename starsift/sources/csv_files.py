@@ -1,7 +1,7 @@
 """The two CSV datasets that jobs hand to each other and to spreadsheets: clean and analysed reviews.
 
 Both are headed UTF-8 with doubled inner quotes. Nothing is trimmed, and backslashes are ordinary text.
-Quoted fields may hold line breaks, so a file is the unit of parallel reading; the writer keeps files small.
+Quoted fields may hold line breaks. The writer keeps files small, so that each can be read by one task.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from starsift.functions.arrays import with_column_once
 from starsift.functions.dates import parse_date
 from starsift.functions.numbers import parse_rating
 from starsift.operators.ordering import number_rows
-from starsift.sources import files
+from starsift.sources import files, huge_csv
 from starsift.sources.tables import read_parquet
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -87,6 +87,12 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
     """
     if files.holds_parquet(spark, path):
         return parse_records(read_parquet(spark, path, schemas.CSV_RECORDS))
+    if huge_csv.has_huge_file(spark, path):
+        return parse_records(huge_csv.read_records(spark, path))
+    return _read_clean_files(spark, path)
+
+
+def _read_clean_files(spark: SparkSession, path: str) -> DataFrame:
     file_name = F.col("_metadata.file_path").alias("file_name")
     listing = number_rows(spark.read.format("binaryFile").load(path).select(file_name), ["file_name"], "file")
     reader = spark.read.options(**_FILE_OPTIONS, **_LENIENT).schema(_text_schema(schemas.CLEAN_COLUMNS))
@@ -134,9 +140,7 @@ def read_analysed(spark: SparkSession, path: str) -> DataFrame:
     """The nine-column analysed dataset, from CSV or Parquet. Its date stays text, as ``review_date``."""
     if files.holds_parquet(spark, path):
         return read_parquet(spark, path, schemas.LABELLED_REVIEWS)
-    reader = spark.read.options(mode="FAILFAST", **_FILE_OPTIONS)
-    fields = reader.schema(", ".join(f"{name} STRING" for name in schemas.ANALYSED_COLUMNS)).csv(path)
-    return fields.select(
+    return _read_analysed_fields(spark, path).select(
         F.col("review_id").try_cast("bigint").alias("review_id"),
         _field("review").alias("review"),
         F.col("rating").try_cast("double").try_cast("int").alias("rating"),
@@ -149,6 +153,15 @@ def read_analysed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_analysed_fields(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f"{name} STRING" for name in schemas.ANALYSED_COLUMNS)
+    if not huge_csv.has_huge_file(spark, path):
+        return spark.read.options(mode="FAILFAST", **_FILE_OPTIONS).schema(schema).csv(path)
+    parsed = F.from_csv("record_text", schema, {**_DIALECT, "mode": "FAILFAST"})
+    fields = with_column_once(huge_csv.read_records(spark, path), "fields", parsed).select("fields.*")
+    return fields.where(~F.col("review_id").eqNullSafe("review_id"))
+
+
 def write_csv(rows: DataFrame, path: str, bom: bool = False) -> None:
     """Overwrite a folder of headed CSV files. Read in name order, they keep the order of sorted rows.
 

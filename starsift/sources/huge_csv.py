@@ -1,0 +1,54 @@
+"""CSV files that are too large for one task.
+
+Spark reads a file with quoted line breaks from start to end, because a task that began in the middle could not
+tell whether it is inside quotes. Here such a file is read as plain lines, in parallel, and only the lines that
+belong to one record are put together again. This relies on quotes being balanced, as any CSV writer leaves them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsift.operators.ordering import number_rows, total_before
+from starsift.sources import scratch
+
+MAX_BYTES_SETTING = "spark.starsift.maxCsvBytesPerTask"
+DEFAULT_MAX_BYTES = 2**30
+
+
+def has_huge_file(spark: SparkSession, path: str) -> bool:
+    """Whether any file is larger than one task should read. No content is read to find out."""
+    limit = int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The files' records, unparsed, as in the ``csv_records`` table. BOMs and blank lines are left out."""
+    text = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    lines = number_rows(text, ["file_name", "file_block_start", "place"], into="line")
+    lines = lines.join(scratch.stage(_lines_of_long_records(lines)), "line", "left")
+
+    whole = lines.where(F.col("first_line").isNull()).select("line", "file_name", "value")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = lines.dropna(subset="first_line").groupBy("first_line", "file_name").agg(F.array_join(in_order, "\n"))
+    record_text = F.regexp_replace("value", r"\r\z", "").alias("record_text")
+    records = whole.union(joined).select(F.col("line").alias("record_seq"), "file_name", record_text)
+    return records.where(F.col("record_text") != "")
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each ``line`` of a record that spans several, with the ``first_line`` of that record.
+
+    A line with an odd number of quotes either opens such a record or closes it, and these alternate.
+    """
+    has_odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    ends = lines.where(has_odd_quotes).select("file_name", "line", F.lit(1).alias("one"))
+    counted = total_before(ends, "file_name", "line", "one", into="earlier_ends")
+    spans = counted.groupBy("file_name", F.floor(F.col("earlier_ends") / 2)).agg(
+        F.min("line").alias("first_line"), F.max("line").alias("last_line")
+    )
+    return spans.select(F.explode(F.sequence("first_line", "last_line")).alias("line"), "first_line")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starsift import schemas
 from starsift.jobs.analyse import export_analysed, scan_clean_reviews
-from starsift.sources import csv_files
+from starsift.sources import csv_files, huge_csv
 from tests.building import frame, labelled
 from tests.comparing import assert_rows
 
@@ -34,6 +34,15 @@ def test_records_parse_as_python_wrote_them(spark, field_lists):
     assert_rows(parsed, whole)
 
 
+@pytest.fixture(params=["a task per file", "files in pieces"])
+def either_way_of_reading(request, configure):
+    if request.param == "files in pieces":
+        configure(huge_csv.MAX_BYTES_SETTING, 0)
+        configure("spark.sql.files.maxPartitionBytes", 40)
+        configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.mark.usefixtures("either_way_of_reading")
 def test_files_are_read_in_name_order_and_bad_records_are_set_aside(spark, tmp_path):
     # Made-up files, with two records broken on purpose. The later name is the larger file.
     folder = tmp_path / "clean files"
@@ -72,7 +81,10 @@ def test_every_exported_file_has_a_bom_and_other_tools_read_the_same_values(spar
     assert list(pd.concat(pd.read_csv(file, encoding="utf-8-sig") for file in files)["review"]) == HARD_TEXTS
 
 
+@pytest.mark.usefixtures("either_way_of_reading")
 def test_an_analysed_file_written_by_pandas_is_read(spark, tmp_path):
-    rows = [labelled(1, review="a\nb", review_date="2025-03-07", sentiment_score=0.25), labelled(2, rating=None)]
+    long_reviews = ["a\nb", '\n\n"quoted"\n', 'one " quote\n' * 21]
+    rows = [labelled(n, review=text, review_date="2025-03-07") for n, text in enumerate(long_reviews)]
+    rows += [labelled(9, rating=None, sentiment_score=0.25)]
     pd.DataFrame(rows, columns=schemas.ANALYSED_COLUMNS).to_csv(tmp_path / "a.csv", index=False, encoding="utf-8-sig")
     assert_rows(csv_files.read_analysed(spark, str(tmp_path / "a.csv")), rows)
