@@ -147,6 +147,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "impute-ratings": learn.impute_ratings,
     "learn-lexicon": learn.write_learned_lexicon,
     "cluster": learn.cluster_general_reviews,
+    "score-pretrained": learn.score_with_pretrained,
     "stream": stream,
     "query": query,
 }
@@ -165,6 +166,8 @@ OPTION_HELP = {
     "every": "keep watching at this interval, such as '1 minute'",
     "held_out_from": "reviews from this day on are not trained on",
     "landed_path": "the Parquet table of fetched reviews",
+    "model_dir": "a folder with model.onnx and tokenizer.json",
+    "model_path": "a model that train has saved",
     "month": "reload only this month, as yyyy-MM or 'undated'",
     "output": "the folder to write to",
     "per_storefront": "the most reviews to take from one storefront of an app",

@@ -15,11 +15,13 @@ from starsift.jobs.results import JobResult, publish_reports
 from starsift.learning import clusters, evaluation
 from starsift.learning.classifier import TextClassifier
 from starsift.learning.lexicon import learn_lexicon
+from starsift.learning.pretrained import PretrainedModel
 from starsift.operators.collection import current_reviews
 from starsift.operators.keywords import with_words
 from starsift.operators.themes import BUILT_IN_THEMES, GENERAL
 from starsift.sources import scratch
 from starsift.sources.csv_files import read_analysed
+from starsift.sources.resources import load_scorer
 from starsift.sources.tables import read_landed, read_table, spread, write_table
 
 # Reviews from this day on are held out, so that quality is measured on what comes later.
@@ -102,3 +104,22 @@ def cluster_general_reviews(spark: SparkSession, analysed_path: str, resources_d
     clustered = write_table(clusters.cluster_documents(documents), f"{output}/assignments")
     reports = publish_reports(spark, output, clusters=clusters.describe_clusters(clustered))
     return JobResult(clustered.select("review_id", "cluster"), reports)
+
+
+def score_with_pretrained(
+    spark: SparkSession, landed_path: str, model_dir: str, resources_dir: str, output: str
+) -> JobResult:
+    """Score every landed review with a pretrained ONNX model and with the lexicon, into ``output/scores``.
+
+    The reports say how far the two agree, and so whether the model is worth its cost.
+    """
+    texts = read_landed(spark, landed_path).select("ingest_seq", "content")
+    both = load_scorer(spark, resources_dir).score(PretrainedModel(model_dir).score(texts, "content"), "content")
+    compared = both.drop("content").withColumn("labels_agree", F.col("model_label") == F.col("sentiment_label"))
+    scores = write_table(compared, f"{output}/scores")
+    agreement = scores.agg(
+        F.avg(F.col("labels_agree").cast("int")).alias("share_of_equal_labels"),
+        F.avg(F.abs(F.col("model_score") - F.col("sentiment_score"))).alias("mean_score_gap"),
+    )
+    pairs = scores.groupBy("sentiment_label", "model_label").agg(F.count("*").alias("reviews"))
+    return JobResult(scores, publish_reports(spark, output, agreement=agreement, label_pairs=pairs))

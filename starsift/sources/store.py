@@ -22,13 +22,14 @@ class TableStore:
     """The tables under ``root``, as of when the store was opened or last changed through this object.
 
     ``notes`` is a small dictionary that is published with the tables, for progress such as batch numbers.
-    Methods that write take effect only inside ``with store.transaction():``.
+    Methods that write must be called inside ``with store.transaction():``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._version = 0
+        self._in_transaction = False
         self._reload()
 
     def has(self, table: str) -> bool:
@@ -48,21 +49,25 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block at its end, or none of them if it raises."""
+        if self._in_transaction:
+            raise RuntimeError("Transactions cannot be nested")
         self._reload()
+        self._in_transaction = True
         try:
             yield
             state = json.dumps({"tables": self._folders, "notes": self.notes}, indent=1)
             files.write_new_text(self.spark, self._version_path(self._version + 1), state)
         finally:
+            self._in_transaction = False
             self._reload()
 
     def create(self, table: str) -> None:
         """Declare an empty table, unless it exists."""
-        self._folders.setdefault(table, [])
+        self._set_folders(table, self._folders.get(table, []))
 
     def link(self, table: str, path: str) -> None:
         """Start a table as a writable copy of existing Parquet data, which is neither copied nor changed."""
-        self._folders[table] = [files.qualified(self.spark, files.first_existing(self.spark, path))]
+        self._set_folders(table, [files.qualified(self.spark, files.first_existing(self.spark, path))])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
@@ -72,7 +77,7 @@ class TableStore:
         """Put rows in place of all but the table's oldest ``keep`` folders, and return them as written."""
         folder = f"{table}/{uuid.uuid4().hex}"
         written = write_table(rows, f"{self.root}/{folder}")
-        self._folders[table] = [*self._folders.get(table, [])[:keep], folder]
+        self._set_folders(table, [*self._folders.get(table, [])[:keep], folder])
         return written
 
     def unused_paths(self) -> list[str]:
@@ -84,6 +89,11 @@ class TableStore:
             if f"{table}/{name}" not in folders
         ]
 
+    def _set_folders(self, table: str, folders: list[str]) -> None:
+        if not self._in_transaction:
+            raise RuntimeError(f"The change to {table} would never be published: it is outside a transaction")
+        self._folders[table] = folders
+
     def _version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:012d}.json"
 

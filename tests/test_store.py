@@ -39,6 +39,11 @@ def test_a_failed_transaction_leaves_tables_and_notes_as_they_were(spark, tmp_pa
     assert len(store.unused_paths()) == 1
 
 
+def test_a_change_outside_a_transaction_is_refused(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="outside a transaction"):
+        TableStore(spark, str(tmp_path)).create("table")
+
+
 def test_the_slower_of_two_writers_fails_instead_of_losing_a_change(spark, tmp_path):
     slow, fast = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     with pytest.raises(FileExistsError), slow.transaction(), fast.transaction():
