@@ -11,11 +11,11 @@ from starsift.operators import keywords, quality, reports
 from starsift.operators.analysis import Analyser
 from starsift.operators.cleaning import drop_incomplete
 from starsift.operators.ordering import number_rows
-from starsift.operators.themes import built_in_themes
+from starsift.operators.themes import ThemeDictionary, built_in_themes
 from starsift.operators.totals import totals
 from starsift.sources import csv_files, scratch
 from starsift.sources.files import first_existing
-from starsift.sources.resources import load_analyser, load_cleaner, load_scorer
+from starsift.sources.resources import load_cleaner, load_scorer, load_themes
 from starsift.sources.tables import read_table, spread
 
 
@@ -40,22 +40,16 @@ def analyse_reviews(
     Themes come from the built-in dictionary, unless one of priority, theme and keyword is given.
     """
     records = csv_files.read_clean_records(spark, clean_path)
-    numbered, analyser = side_by_side(
-        spark,
-        [
-            lambda: number_rows(drop_incomplete(csv_files.parsed_reviews(records)), ["record_seq"]),
-            lambda: load_analyser(spark, resources_dir, themes_path),
-        ],
-    )
-    analysed = scratch.stage(analyser.analyse(spread(numbered)).select(*schemas.ANALYSED_COLUMNS))
-    stopwords, nouns = (read_table(spark, resources_dir, name) for name in ("stopwords", "nouns"))
-    return _publish(
+    complete = drop_incomplete(csv_files.parsed_reviews(records))
+    analysed = _describe(complete, resources_dir, load_themes(spark, themes_path))
+    published = _publish(
         analysed,
         output,
         digits=4,
         rejected_records=csv_files.rejected_records(records),
-        keywords=lambda: keywords.cleaned_text_keywords(analysed, stopwords, nouns),
+        keywords=lambda: _keywords(analysed, resources_dir, keywords.MIN_DOCUMENTS),
     )
+    return JobResult(analysed.drop("cleaned_review"), published)
 
 
 def explore_reviews(
@@ -67,29 +61,41 @@ def explore_reviews(
     unrounded and gives keywords even for the smallest banks.
     """
     records = csv_files.read_clean_records(spark, first_existing(spark, clean_paths))
-    numbered, scorer, cleaner = side_by_side(
-        spark,
-        [
-            lambda: number_rows(csv_files.parsed_reviews(records), ["record_seq"]),
-            lambda: load_scorer(spark, resources_dir),
-            lambda: load_cleaner(spark, resources_dir),
-        ],
-    )
-    described = cleaner.clean(Analyser(scorer, built_in_themes(core_only=True)).analyse(spread(numbered)))
-    analysed = scratch.stage(described.select(*schemas.ANALYSED_COLUMNS, "cleaned_review"))
-    stopwords = read_table(spark, resources_dir, "stopwords")
-    return _publish(
+    analysed = _describe(csv_files.parsed_reviews(records), resources_dir, built_in_themes(core_only=True))
+    published = _publish(
         analysed,
         output,
         digits=None,
         rejected_records=csv_files.rejected_records(records),
-        keywords=lambda: keywords.tfidf_keywords(keywords.cleaned_documents(analysed, stopwords)),
+        keywords=lambda: _keywords(analysed, resources_dir, min_documents=1),
         first_rows=quality.preview(analysed, "review_id"),
         shape=quality.table_shape(analysed.select(*schemas.ANALYSED_COLUMNS)),
     )
+    return JobResult(analysed, published)
+
+
+def _describe(reviews: DataFrame, resources_dir: str, themes: ThemeDictionary) -> DataFrame:
+    """The nine analysed columns and the cleaned text, computed in one pass and written down for the reports."""
+    spark = reviews.sparkSession
+    numbered, scorer, cleaner = side_by_side(
+        spark,
+        [
+            lambda: number_rows(reviews, ["record_seq"]),
+            lambda: load_scorer(spark, resources_dir),
+            lambda: load_cleaner(spark, resources_dir),
+        ],
+    )
+    described = cleaner.clean(Analyser(scorer, themes).analyse(spread(numbered)))
+    return scratch.stage(described.select(*schemas.ANALYSED_COLUMNS, "cleaned_review"))
+
+
+def _keywords(analysed: DataFrame, resources_dir: str, min_documents: int) -> DataFrame:
+    stopwords = read_table(analysed.sparkSession, resources_dir, "stopwords")
+    return keywords.tfidf_keywords(keywords.cleaned_documents(analysed, stopwords), min_documents=min_documents)
 
 
-def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports: Report) -> JobResult:
+def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports: Report) -> dict[str, DataFrame]:
+    """Write the CSV dataset, the reports that both jobs share and the job's own, and return the reports."""
     spark = analysed.sparkSession
 
     def publish_counts_and_means() -> dict[str, DataFrame]:
@@ -114,4 +120,4 @@ def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports
             lambda: export_analysed(analysed.select(*schemas.ANALYSED_COLUMNS), f"{output}/reviews"),
         ],
     )
-    return JobResult(analysed, common | own)
+    return common | own

@@ -51,7 +51,7 @@ class PretrainedModel:
 
 
 def _inference(model_uri: str, tokenizer_uri: str, window: int) -> Callable:
-    """A self-contained function for the executors, which loads the model once per task."""
+    """The executors' function, which loads the model once per task. Being nested, it is sent to them whole."""
 
     def read(uri: str) -> bytes:
         system, path = FileSystem.from_uri(uri)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
+from starsift.functions.arrays import constant, with_column_once
 from starsift.learning.vocabulary import common_words, restrict_to, word_encoder
 from starsift.sources import scratch
 from starsift.sources.tables import empty_table
@@ -33,9 +33,19 @@ def topic_shares(
 
     encoder = word_encoder(common)
     encoded = scratch.checkpoint(encoder.transform(restrict_to(documents, common)).drop("words"))
+    model = _learner(topics, seed).fit(encoded)
+
+    vocabulary = constant(encoder.vocabulary, "ARRAY<STRING>")
+    names = F.array_join(F.transform("termIndices", lambda index: vocabulary[index]), ", ")
+    described = model.describeTopics(top_words).select("topic", names.alias("leading_words"))
+    shares = _shares_per_bank(model.transform(encoded))
+    return shares.join(described, "topic").select("bank", "topic", "leading_words", "share", "reviews")
+
+
+def _learner(topics: int, seed: int) -> LDA:
     # Reviews are short and mostly about one thing, hence the small prior on topics per document.
     # The mini-batches add up to two passes over the documents.
-    model = LDA(
+    return LDA(
         k=topics,
         docConcentration=[0.1],
         optimizeDocConcentration=False,
@@ -43,15 +53,13 @@ def topic_shares(
         maxIter=20,
         learningOffset=1.0,
         seed=seed,
-    ).fit(encoded)
+    )
 
-    vocabulary = constant(encoder.vocabulary, "ARRAY<STRING>")
-    names = F.array_join(F.transform("termIndices", lambda index: vocabulary[index]), ", ")
-    described = model.describeTopics(top_words).select("topic", names.alias("leading_words"))
-    mixtures = model.transform(encoded).select("bank", vector_to_array(F.col("topicDistribution")).alias("mixture"))
+
+def _shares_per_bank(inferred: DataFrame) -> DataFrame:
+    mixtures = with_column_once(inferred, "mixture", vector_to_array(F.col("topicDistribution")))
     strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).alias("strongest")
     weights = mixtures.select("bank", strongest, F.posexplode("mixture").alias("topic", "weight"))
-    shares = weights.groupBy("bank", "topic").agg(
+    return weights.groupBy("bank", "topic").agg(
         F.avg("weight").alias("share"), F.count_if(F.col("topic") == F.col("strongest")).alias("reviews")
     )
-    return shares.join(described, "topic").select("bank", "topic", "leading_words", "share", "reviews")

@@ -16,6 +16,23 @@ def _rated_and_scored(reviews: DataFrame) -> DataFrame:
     return reviews.where(is_star_rating(F.col("rating")) & is_finite(F.col("sentiment_score")))
 
 
+def _counts_per_score(reviews: DataFrame) -> DataFrame:
+    """Per bank and distinct score: its reviews, those at each star rating, and those with a lower score."""
+    star_counts = (F.count_if(F.col("rating") == stars).alias(f"stars_{stars}") for stars in STARS)
+    usable = _rated_and_scored(reviews).where(F.col("bank").isNotNull())
+    counts = usable.groupBy("bank", "sentiment_score").agg(F.count("*").alias("reviews"), *star_counts)
+    return total_before(counts, "bank", "sentiment_score", "reviews", into="lower_scores")
+
+
+def _bank_margins(per_score: DataFrame) -> DataFrame:
+    return per_score.groupBy("bank").agg(
+        F.sum("reviews").alias("bank_reviews"),
+        (F.sum(F.col("sentiment_score") * F.col("reviews")) / F.sum("reviews")).alias("mean_score"),
+        (sum(stars * F.sum(f"stars_{stars}") for stars in STARS) / F.sum("reviews")).alias("mean_stars"),
+        *(F.sum(f"stars_{stars}").alias(f"all_{stars}") for stars in STARS),
+    )
+
+
 def _correlation(by_stars: dict[int, Column], by_score: Column) -> Column:
     """Correlate two centred variables over rows of one score each, with a count column per star rating."""
     covariance = F.sum(by_score * sum(F.col(f"stars_{stars}") * x for stars, x in by_stars.items()))
@@ -31,16 +48,7 @@ def rating_sentiment_agreement(reviews: DataFrame) -> DataFrame:
     Ranks come from counts per distinct score, so the reviews themselves are never sorted.
     """
     score, n = F.col("sentiment_score"), F.col("bank_reviews")
-    star_counts = (F.count_if(F.col("rating") == stars).alias(f"stars_{stars}") for stars in STARS)
-    usable = _rated_and_scored(reviews).where(F.col("bank").isNotNull())
-    per_score = usable.groupBy("bank", score).agg(F.count("*").alias("reviews"), *star_counts)
-    per_score = total_before(per_score, "bank", "sentiment_score", "reviews", into="lower_scores")
-    per_bank = per_score.groupBy("bank").agg(
-        F.sum("reviews").alias("bank_reviews"),
-        (F.sum(score * F.col("reviews")) / F.sum("reviews")).alias("mean_score"),
-        (sum(stars * F.sum(f"stars_{stars}") for stars in STARS) / F.sum("reviews")).alias("mean_stars"),
-        *(F.sum(f"stars_{stars}").alias(f"all_{stars}") for stars in STARS),
-    )
+    per_score = _counts_per_score(reviews)
 
     def centred_rank(lower: Column | int, equal: Column) -> Column:
         return lower + (equal - n) / 2
@@ -54,7 +62,7 @@ def rating_sentiment_agreement(reviews: DataFrame) -> DataFrame:
     harsh = F.when(score <= -LABEL_THRESHOLD, F.col("stars_4") + F.col("stars_5")).otherwise(0)
     kind = F.when(score >= LABEL_THRESHOLD, F.col("stars_1") + F.col("stars_2")).otherwise(0)
     return (
-        per_score.join(scratch.stage(per_bank), "bank")
+        per_score.join(scratch.stage(_bank_margins(per_score)), "bank")
         .groupBy("bank")
         .agg(
             F.sum("reviews").alias("reviews"),

@@ -6,7 +6,7 @@ from starsift import schemas
 from starsift.operators.analysis import Analyser
 from starsift.operators.lemmas import TextCleaner
 from starsift.operators.sentiment import SentimentScorer
-from starsift.operators.themes import built_in_themes, themes_from_table
+from starsift.operators.themes import ThemeDictionary, built_in_themes, themes_from_table
 from starsift.sources.tables import read_hand_kept, read_table
 
 
@@ -15,10 +15,14 @@ def load_scorer(spark: SparkSession, resources_dir: str) -> SentimentScorer:
     return SentimentScorer(*(read_table(spark, resources_dir, name) for name in ("lexicon", "modifiers")))
 
 
+def load_themes(spark: SparkSession, path: str | None = None) -> ThemeDictionary:
+    """The theme dictionary at ``path``, as CSV or Parquet, or else the built-in one."""
+    return themes_from_table(read_hand_kept(spark, path, schemas.THEMES)) if path else built_in_themes()
+
+
 def load_analyser(spark: SparkSession, resources_dir: str, themes_path: str | None = None) -> Analyser:
-    """The folder's scorer, with the theme dictionary at ``themes_path`` or else the built-in one."""
-    themes = themes_from_table(read_hand_kept(spark, themes_path, schemas.THEMES)) if themes_path else built_in_themes()
-    return Analyser(load_scorer(spark, resources_dir), themes)
+    """The folder's scorer together with a theme dictionary."""
+    return Analyser(load_scorer(spark, resources_dir), load_themes(spark, themes_path))
 
 
 def load_cleaner(spark: SparkSession, resources_dir: str) -> TextCleaner:
