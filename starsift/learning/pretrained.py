@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import sentiment_label
-from starsift.operators.joins import salted_left_join
+from starsift.operators.joins import salted_join
 from starsift.sources import files, scratch
 
 WINDOWS_PER_CALL = 64
@@ -46,7 +46,7 @@ class PretrainedModel:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         distinct = table.select(text).dropna().distinct().repartition(tasks, text)
         scores = scratch.stage(distinct.withColumn("model_score", infer(text)))
-        scored = salted_left_join(table, scores, [text]).select(*table.columns, "model_score")
+        scored = salted_join(table, scores, [text]).select(*table.columns, "model_score")
         return scored.fillna({"model_score": 0.0}).withColumn("model_label", sentiment_label(F.col("model_score")))
 
 

@@ -1,6 +1,8 @@
 """Joining a table in which a few keys hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +10,50 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import constant
 from starsift.operators.groups import salt_count
 
-HOT_SHARE = 0.005
+MIN_ROWS_PER_SALT = 500
+SAMPLED_ROWS_PER_SALT = 200
 
 
-def salted_left_join(table: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a stored ``table`` to a ``lookup`` that has one row per key but may be too large to broadcast.
+def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would fill half a shuffle partition or more, and how many salts each needs.
 
-    One pass without a shuffle finds at most ``1 / HOT_SHARE`` candidates, among them every key with that
-    share of the table. Their rows are spread over many salts, and their lookup rows repeated for each.
-    The salt is the input split, which tells even equal rows apart and is the same when a task is retried.
+    There are at most about twice as many as partitions. They are counted on a sample, since a miss only costs time.
     """
-    key_hash = F.xxhash64(*keys)
-    candidates = table.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.array_contains(constant(candidates, "ARRAY<BIGINT>"), key_hash)
-    salts = F.when(is_hot, salt_count(table.sparkSession)).otherwise(1)
-    salted = table.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    total = table.count()
+    rows_per_salt = max(MIN_ROWS_PER_SALT, total / (2 * salt_count(table.sparkSession)))
+    if total <= rows_per_salt:
+        return {}
+    sample = table.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_ROWS_PER_SALT / rows_per_salt, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") > SAMPLED_ROWS_PER_SALT)
+    return {key: math.ceil(count / SAMPLED_ROWS_PER_SALT) for key, count in frequent.collect()}
+
+
+def salted_join(
+    table: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Left- or inner-join a stored ``table`` to a ``lookup`` with few rows per key, but too many to broadcast.
+
+    The rows of each hot key are spread over its salts, and its lookup rows repeated for each. The salt comes from
+    the input split, which tells even equal rows apart and is the same when a task is retried. Pass ``hot`` to
+    reuse an earlier result of ``hot_keys``.
+    """
+    hot = hot_keys(table, keys) if hot is None else hot
+    if not hot:
+        return table.join(lookup, list(keys), how)
+    key_hash, salts, salt = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("key_hash", "salts", "salt"))
+    listed = table.sparkSession.range(0, 1, 1, 1).select(
+        F.inline(
+            constant(
+                [{key_hash: key, salts: count} for key, count in hot.items()],
+                f"ARRAY<STRUCT<{key_hash}: BIGINT, {salts}: INT>>",
+            )
+        )
+    )
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(key_hash, F.xxhash64(*keys)).join(F.broadcast(listed), key_hash, "left")
+
+    count = F.coalesce(salts, F.lit(1))
+    spread = with_salts(table).withColumn(salt, F.spark_partition_id() % count).drop(key_hash, salts)
+    repeated = with_salts(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))).drop(key_hash, salts)
+    return spread.join(repeated, [*keys, salt], how).drop(salt)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from starsift.functions.arrays import let, with_column_once
-from starsift.operators.joins import salted_left_join
+from starsift.operators.joins import salted_join
 from starsift.sources import scratch
 
 INLINE_ENTRIES_SETTING = "spark.starsift.maxInlineEntries"
@@ -86,6 +86,6 @@ def _join_values(rows: DataFrame, words: Column, entries: DataFrame) -> DataFram
     in_order = F.array_sort(
         F.collect_list(F.struct("place", "value")), lambda one, other: one["place"] - other["place"]
     )
-    found = salted_left_join(occurrences, entries, ["word"])
+    found = salted_join(occurrences, entries, ["word"])
     values = found.groupBy("_row").agg(in_order["value"].alias("_values"))
     return numbered.join(values, "_row", "left").drop("_row")

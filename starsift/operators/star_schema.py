@@ -8,7 +8,7 @@ from starsift.functions.dates import parse_date
 from starsift.functions.numbers import nan_to_null
 from starsift.operators.constraints import length_rules
 from starsift.operators.groups import first_per_key, last_per_key
-from starsift.operators.joins import salted_left_join
+from starsift.operators.joins import salted_join
 from starsift.operators.ordering import number_rows
 from starsift.sources import scratch
 
@@ -100,7 +100,7 @@ def merge_labels(facts: DataFrame, stored: DataFrame) -> DataFrame:
     labelled = facts.dropna(subset=["review_text", "sentiment_label"])
     changes = scratch.stage(last_per_key(labelled, _REVIEW_KEY, ["review_id"]))
     analysis = F.struct(*schemas.ANALYSIS_COLUMNS)
-    matched = salted_left_join(stored, changes.select(*_REVIEW_KEY, analysis.alias("change")), _REVIEW_KEY)
+    matched = salted_join(stored, changes.select(*_REVIEW_KEY, analysis.alias("change")), _REVIEW_KEY)
     updated = (
         matched.withColumns({name: F.coalesce("change", analysis)[name] for name in schemas.ANALYSIS_COLUMNS})
         .withColumn("sentiment_score", nan_to_null(F.col("sentiment_score")))

@@ -81,13 +81,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. It is an error if it exists."""
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It is an error if it exists."""
     system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

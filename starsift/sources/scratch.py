@@ -43,6 +43,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_short_lived_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """An unused location that lasts until the application ends, also inside a ``short_lived`` block."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Stage the block's tables in a new folder and remove it afterwards, so a long stream leaves no trail."""

@@ -56,7 +56,7 @@ class TableStore:
         try:
             yield
             state = json.dumps({"tables": self._folders, "notes": self.notes}, indent=1)
-            files.write_new_text(self.spark, self._version_path(self._version + 1), state)
+            files.write_new_file(self.spark, self._version_path(self._version + 1), state.encode())
         finally:
             self._in_transaction = False
             self._reload()

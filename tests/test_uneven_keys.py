@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.groups import first_per_key, last_per_key, top_per_group
-from starsift.operators.joins import salted_left_join
+from starsift.operators.joins import salted_join
 from starsift.operators.ordering import SLICE, number_rows, sorted_slices, total_before
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -51,7 +51,7 @@ def test_null_keys_are_equal_and_the_chosen_row_keeps_its_nulls(spark):
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     table = spark.range(6_000, numPartitions=24).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id > 1 THEN id END AS id")
-    joined = salted_left_join(table, spark.range(3_000).withColumn("value", -F.col("id")), ["id"])
+    joined = salted_join(table, spark.range(3_000).withColumn("value", -F.col("id")), ["id"])
 
     keys = [0] * 3_000 + list(range(3, 6_000, 2))
     assert_rows(joined, [(None, None), *((key, -key if key < 3_000 else None) for key in keys)])
