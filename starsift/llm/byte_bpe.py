@@ -7,6 +7,7 @@ Nothing is trained and nothing is shuffled. Tasks receive only the model, whose
 """
 
 import base64
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,14 +22,11 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from starsift.functions.arrays import with_column_once
 from starsift.llm import workers
 from starsift.llm.corpus import whole_text
-from starsift.llm.token_ids import WordCache, unpack_lists
-
-# The usual split of byte-level vocabularies: contractions, letters, numbers, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from starsift.llm.token_ids import ID_LISTS, SPLIT_PATTERN, encode_by_words, joined
 
 # Byte b stands as the letter U+0100 + b, a range in which sentencepiece gives no character a meaning.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_LETTER_TO_BYTE = codecs.charmap_build(_LETTERS)
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 _MAX_RANKS = 1 << 24
 
@@ -83,11 +81,11 @@ def decode(rows: DataFrame, bpe: ByteBpe, ids: str = "token_ids", into: str = "d
 
 
 def _to_piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_LETTER)
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _from_piece(piece: str) -> bytes:
-    return piece.translate(_LETTER_TO_BYTE).encode("latin-1")
+    return codecs.charmap_encode(piece, "strict", _LETTER_TO_BYTE)[0]
 
 
 class _Codec:
@@ -96,26 +94,33 @@ class _Codec:
     def __init__(self, bpe: ByteBpe) -> None:
         self._processor = SentencePieceProcessor(model_proto=bpe.model)
         self._splitter = regex.compile(bpe.split_pattern)
-        self._cache = WordCache(self._encode_pre_token)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self._tokens = pa.array(map(_from_piece, pieces), pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return unpack_lists([self._cache.encode(self._splitter.findall(text)) for text in texts.to_pylist()])
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._splitter.pattern == SPLIT_PATTERN:
+            return encode_by_words(texts, self._encode_pre_tokens)
+        return self._encode_pre_tokens(texts)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(self._tokens)))
         tokens = pa.ListArray.from_arrays(lists.offsets, self._tokens.take(pc.if_else(known, lists.values, None)))
         return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
 
-    def _encode_pre_token(self, pre_token: str) -> list[int]:
+    def _encode_pre_tokens(self, strings: pa.Array) -> pa.ListArray:
+        pre_tokens, edges = [], [0]
+        for string in strings.to_numpy(zero_copy_only=False):
+            pre_tokens += self._splitter.findall(string)
+            edges.append(len(pre_tokens))
+        pieces = [_to_piece(pre_token.encode()) for pre_token in pre_tokens]
+        merged = self._processor.encode(pieces, num_threads=1) if pieces else []
         # A pre-token that is in the vocabulary is that one token, even if no order of merges leads to it.
-        piece = _to_piece(pre_token.encode())
-        return [self._ranks[piece]] if piece in self._ranks else self._processor.encode(piece)
+        ids = [[self._ranks[piece]] if piece in self._ranks else parts for piece, parts in zip(pieces, merged)]
+        return joined(pa.array(ids, ID_LISTS), edges)
 
 
 @lru_cache(maxsize=1)
 def _codec(bpe: ByteBpe) -> _Codec:
-    """Loaded once per Python worker, so that the word cache outlives a task."""
+    """Loaded once per Python worker."""
     return _Codec(bpe)

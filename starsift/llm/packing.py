@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from starsift.llm import workers
 from starsift.llm.corpus import whole_text
-from starsift.llm.token_ids import ID_TYPE, packed, unpack_lists
+from starsift.llm.token_ids import ID_TYPE, unpack_lists
 from starsift.llm.tokenizing import TokenizerFile, load_encoder
 
 PIECES = (
@@ -153,13 +153,13 @@ def _close_all(at_level: dict[int, list[list[Piece]]], layout: Layout) -> Iterat
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int, capacity: int) -> Iterator[Piece]:
-    encoder, end = load_encoder(tokenizer), packed([end_id])
+    encoder = load_encoder(tokenizer)
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = np.frombuffer(encoder.encode(text) + end, ID_TYPE)
+        for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids = np.append(tokens.values.to_numpy(), end_id)
             for start in range(0, len(ids), capacity):
                 # A copy, so that a waiting rest does not keep all of a long document in memory.
-                yield Piece(doc_id, len(ids), start, ids[start : start + capacity].copy())
+                yield Piece(doc_id, len(ids), start, ids[start : start + capacity].astype(ID_TYPE))
 
 
 def _rows(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:

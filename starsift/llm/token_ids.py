@@ -1,15 +1,18 @@
-"""Token ids as packed bytes, the form in which they are cached, hashed and stored for training."""
+"""What both tokenisers share: encoding a batch of texts by its distinct words, and ids as packed bytes."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+# The usual split of byte-level vocabularies: contractions, letters, numbers, other signs and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 ID_TYPE = np.dtype("<u4")
+ID_LISTS = pa.list_(pa.int32())
 
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_LENGTH = 40
+Encode = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -17,14 +20,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packed(ids: Sequence[int] | np.ndarray) -> bytes:
-    """The ids as little-endian unsigned 32-bit integers."""
-    return np.asarray(ids, ID_TYPE).tobytes()
+def encode_by_words(texts: pa.Array, encode: Encode) -> pa.ListArray:
+    """``encode(texts)`` for an encoder that splits by ``SPLIT_PATTERN``, calling it only on the distinct words.
+
+    Most of a batch is a few words, so this saves most of the work. The texts must not be null.
+    """
+    wide = texts.cast(pa.large_string())
+    _, offsets, content = wide.buffers()
+    text_edges = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    is_edge = _certain_splits(np.frombuffer(content, np.uint8)[text_edges[0] : text_edges[-1]])
+    is_edge[text_edges - text_edges[0]] = True
+    word_edges = np.flatnonzero(is_edge) + text_edges[0]
+    words = pa.LargeStringArray.from_buffers(len(word_edges) - 1, pa.py_buffer(word_edges), content).dictionary_encode()
+    return joined(encode(words.dictionary).take(words.indices), np.searchsorted(word_edges, text_edges))
+
+
+def joined(lists: pa.ListArray, edges: Sequence[int]) -> pa.ListArray:
+    """The lists from each edge to the next, made into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(edges), lists.values)
 
 
 def pack_lists(lists: pa.ListArray) -> pa.Array:
-    """``packed`` for each list of a batch without nulls."""
-    return pa.array([packed(ids.values.to_numpy()) for ids in lists], pa.binary())
+    """Each list of a batch without nulls as little-endian unsigned 32-bit integers."""
+    return pa.array([ids.values.to_numpy().astype(ID_TYPE).tobytes() for ids in lists], pa.binary())
 
 
 def unpack_lists(values: Sequence[bytes]) -> pa.ListArray:
@@ -34,21 +52,16 @@ def unpack_lists(values: Sequence[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
 
-class WordCache(dict):
-    """The packed ids of words seen lately. Most of a corpus is a few words, so most need not be encoded again."""
-
-    def __init__(self, encode_word: Callable[[str], Sequence[int]]) -> None:
-        super().__init__()
-        self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        ids = packed(self._encode_word(word))
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_LENGTH:
-            self[word] = ids
-        return ids
+def _certain_splits(utf8: np.ndarray) -> np.ndarray:
+    """For each place between bytes, both ends included, whether the pattern splits there whatever stands around.
 
-    def encode(self, words: Iterable[str]) -> bytes:
-        """The packed ids of the words, one after the other."""
-        return b"".join(map(self.__getitem__, words))
+    It does between an ASCII letter and another kind of ASCII character, and before a space that has a visible ASCII
+    character on either side. Neither depends on a version of Unicode.
+    """
+    is_letter = (utf8 | 0x20) - ord("a") < 26
+    is_visible = utf8 - ord("!") <= ord("~") - ord("!")
+    is_space = utf8 == ord(" ")
+    splits = np.zeros(len(utf8) + 1, bool)
+    splits[1:-1] = is_letter[:-1] & ~is_letter[1:] & (utf8[1:] < 0x80) | is_visible[:-1] & is_space[1:]
+    splits[:-2] |= is_space[:-1] & is_visible[1:]
+    return splits

@@ -1,18 +1,28 @@
-"""Token ids from a ``tokenizers`` definition, at the speed that a whole corpus needs."""
+"""The token ids that a ``tokenizers`` definition gives, at the speed that a whole corpus needs.
+
+Any definition works. A plain byte-level BPE whose ids follow its merges is the same thing as a table of ranks, so
+its texts are encoded by their distinct words with tiktoken's faster merging, at about a tenth of the cost.
+"""
 
 import json
-import re
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from starsift.llm.token_ids import WordCache, packed
+from starsift.llm.token_ids import ID_LISTS, SPLIT_PATTERN, Encode, encode_by_words
 
-# Cuts only where the byte-level split always does, whatever its version of Unicode: between an ASCII letter and
-# another kind of ASCII character, and between a visible character and a space or line end.
-_WORD = re.compile(r"(?s)[ \n]?[A-Za-z\x80-\U0010ffff]*[A-Za-z](?![A-Za-z\x80-\U0010ffff])|.*?\S(?=[ \n])|.+")
+# Byte-level vocabularies write these bytes as themselves, and the others in order as the letters from U+0100.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# No word can contain this, because words end between a letter and a space.
+_BETWEEN_WORDS = "\x01a \x02"
+# tiktoken's pattern matcher can run out of stack on a word far longer than this.
+_MAX_WORD_BYTES = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,38 +43,73 @@ class TokenizerFile:
 
 
 class Encoder:
-    """A loaded tokenizer. Where words are known to encode independently, each distinct one is encoded once."""
+    """A loaded tokenizer."""
 
     def __init__(self, file: TokenizerFile) -> None:
         self._tokenizer = Tokenizer.from_str(file.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = file.special_as_text
-        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache = WordCache(self._ids) if _splits_at_words(json.loads(file.definition)) else None
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of the whole text."""
-        if self._cache is None or any(token in text for token in self._added_tokens):
-            return packed(self._ids(text))
-        return self._cache.encode(_WORD.findall(text))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._separator_id = self._tokenizer.get_vocab_size()
+        ranks = _as_ranks(json.loads(self._tokenizer.to_str()))
+        self._ranked = ranks and tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: self._separator_id}
+        )
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each whole text of a batch without nulls."""
+        if not self._ranked:
+            return self._by_tokenizer(texts)
+        has_added_token = np.zeros(len(texts), bool)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            has_added_token |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
+        return self._except(has_added_token, texts, lambda plain: encode_by_words(plain, self._encode_words))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return self._except(pc.binary_length(words).to_numpy() > _MAX_WORD_BYTES, words, self._by_ranks)
+
+    def _except(self, is_unusual: np.ndarray, strings: pa.Array, encode: Encode) -> pa.ListArray:
+        """``encode(strings)``, with the unusual ones left to the tokenizer itself."""
+        if not is_unusual.any():
+            return encode(strings)
+        both = pa.concat_arrays([encode(strings.filter(~is_unusual)), self._by_tokenizer(strings.filter(is_unusual))])
+        return both.take(np.argsort(np.argsort(is_unusual, kind="stable")))
+
+    def _by_tokenizer(self, strings: pa.Array) -> pa.ListArray:
+        ids = [self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings.to_pylist()]
+        return pa.array(ids, ID_LISTS)
+
+    def _by_ranks(self, words: pa.Array) -> pa.ListArray:
+        listed = _BETWEEN_WORDS.join(["", *words.to_numpy(zero_copy_only=False), ""])
+        ids = self._ranked.encode_to_numpy(listed, allowed_special="all").astype(np.int32)
+        separators = np.flatnonzero(ids == self._separator_id)
+        edges = pa.array(separators - np.arange(len(separators)), pa.int32())
+        return pa.ListArray.from_arrays(edges, np.delete(ids, separators))
 
 
 @lru_cache(maxsize=1)
 def load_encoder(file: TokenizerFile) -> Encoder:
-    """Loaded once per Python worker, so that the word cache outlives a task."""
+    """Loaded once per Python worker."""
     return Encoder(file)
 
 
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
+def _as_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The vocabulary as ranks, if it is a plain byte-level BPE whose merges give the ids from 256 on in order."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
+        model["type"] == "BPE"
+        and not (model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
     )
+    if not is_plain:
+        return None
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    to_byte = {byte: byte for byte in _VISIBLE_BYTES} | dict(enumerate(hidden, 0x100))
+    tokens = [*map(chr, to_byte), *map("".join, model["merges"])]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or ids[256:] != list(range(256, len(ids))):
+        return None
+    return {token.translate(to_byte).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
