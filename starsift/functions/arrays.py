@@ -36,6 +36,11 @@ def following(items: Column, steps: int = 1) -> Column:
     return F.slice(items, steps + 1, F.size(items))
 
 
+def items_between(items: Column, begin: Column, stop: Column) -> Column:
+    """The items from index ``begin`` up to ``stop``. Inside a lambda, ``slice`` would copy the whole array each time."""
+    return F.when(begin < stop, F.transform(F.sequence(begin, stop - 1), lambda at: items[at])).otherwise(F.array())
+
+
 def ngrams(words: Column, n: int) -> Column:
     """Every run of ``n`` consecutive words, joined by single spaces."""
 
