@@ -28,13 +28,11 @@ BASE_RULES = (
 )
 SHAPE_RULES = (
     Rule("many_symbols", lambda text: _over(10, text.n_chars_in(SYMBOLS), text.n_words())),
-    Rule("mostly_capitals", lambda text: _over(50, text.n_chars_in(r"\p{Lu}"), text.word_chars())),
+    Rule("mostly_capitals", lambda text: _over(50, text.n_chars_in(r"\p{Lu}"), text.word_chars)),
     Rule("many_exclamations", lambda text: _over(30, text.n_chars_in("!"), text.n_words())),
-    Rule("odd_word_length", lambda text: ~F.try_divide(text.word_chars(), text.n_words()).between(2, 15)),
-    Rule("few_words_with_letters", lambda text: 100 * text.n_words_with(r"\p{L}") < 60 * text.n_words()),
+    Rule("odd_word_length", lambda text: ~F.try_divide(text.word_chars, text.n_words()).between(2, 15)),
+    Rule("many_words_without_letters", lambda text: _over(40, text.n_words_without_letters(), text.n_words())),
     Rule("mostly_repeated_lines", lambda text: _over(50, text.n_dup_lines(), text.n_lines())),
-    # Prose of any length has more distinct words than the square root of its word count.
-    Rule("tiny_vocabulary", lambda text: F.pow(text.n_distinct_words(), 2) < text.n_words()),
 )
 
 
@@ -68,7 +66,7 @@ def audit(docs: DataFrame, rules: Sequence[Rule] = SHAPE_RULES, sample_size: int
 
         measures = F.struct(
             text.n_words().alias("n_words"),
-            text.word_chars().alias("word_chars"),
+            text.word_chars.alias("word_chars"),
             text.n_chars_in(SYMBOLS).alias("n_symbols"),
             text.n_dup_lines().alias("n_dup_lines"),
             text.n_repeat_words().alias("n_repeat_words"),

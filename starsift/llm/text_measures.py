@@ -6,32 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let
+from starsift.functions.arrays import following, let
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the ASCII space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 
 @dataclass(frozen=True)
 class Text:
-    """A non-null text and its words. Each measure is computed only where an expression reaches it."""
+    """A non-null text, its words and their code points. A measure is computed only where an expression reaches it."""
 
     content: Column
     words: Column
+    word_chars: Column
 
     def n_words(self) -> Column:
         return _size(self.words)
 
-    def n_distinct_words(self) -> Column:
-        return _size(F.array_distinct(self.words))
-
-    def n_words_with(self, pattern: str) -> Column:
-        return _size(F.filter(self.words, lambda word: word.rlike(pattern)))
-
-    def word_chars(self) -> Column:
-        """The code points in words."""
-        return F.length(F.concat_ws("", self.words)).cast("long")
+    def n_words_without_letters(self) -> Column:
+        return F.regexp_count(self.content, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")).cast("long")
 
     def n_chars_in(self, character_class: str) -> Column:
         """The code points that the body of a regular expression's ``[...]`` admits."""
@@ -48,13 +43,11 @@ class Text:
     def n_repeat_words(self, window: int = REPEAT_WINDOW) -> Column:
         """The words that lie in a run of ``window`` words which occurs more than once, the first time included."""
 
-        def covered(runs: Column) -> Column:
-            starts = let(_repeated_places(runs), lambda places: _covered_length(places, window))
-            return F.when(F.size(F.array_distinct(runs)) < F.size(runs), starts)
+        def covered(hashes: Column) -> Column:
+            length = let(_repeat_starts(self.words, hashes, window), lambda starts: _covered_length(starts, window))
+            return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), length).otherwise(0)
 
-        firsts = F.sequence(F.lit(0), F.size(self.words) - window)
-        runs = F.transform(firsts, lambda first: F.concat_ws(" ", *(self.words[first + step] for step in range(window))))
-        return F.coalesce(F.when(F.size(self.words) > window, let(runs, covered)), F.lit(0)).cast("long")
+        return let(_run_hashes(self.words, window), covered).cast("long")
 
     def _lines(self) -> Column:
         return F.filter(F.split(self.content, "\n"), lambda line: line.rlike(WORD))
@@ -62,23 +55,50 @@ class Text:
 
 def measured(content: Column, body: Callable[[Text], Column]) -> Column:
     """``body`` of a non-null text, which is split into words once for all the measures that it uses."""
-    return let(F.regexp_extract_all(content, F.lit(WORD), 0), lambda words: body(Text(content, words)))
+
+    def with_words(words: Column) -> Column:
+        return let(F.length(F.array_join(words, "")).cast("long"), lambda chars: body(Text(content, words, chars)))
+
+    return let(F.regexp_extract_all(content, F.lit(WORD), 0), with_words)
 
 
 def _size(items: Column) -> Column:
     return F.size(items).cast("long")
 
 
-def _repeated_places(items: Column) -> Column:
-    """The ascending indices of the items that occur more than once. Sorting brings equal ones together."""
+def _run_hashes(words: Column, length: int) -> Column:
+    """A hash of every run of ``length`` words, from those of two shorter runs that cover it. No string is built."""
+    if length == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    shift = length // 2
+
+    def paired(shorter: Column) -> Column:
+        count = F.greatest(F.size(shorter) - shift, F.lit(0))
+        return F.zip_with(F.slice(shorter, 1, count), following(shorter, shift), lambda a, b: F.xxhash64(a, b))
+
+    return let(_run_hashes(words, length - shift), paired)
+
+
+def _repeat_starts(words: Column, hashes: Column, length: int) -> Column:
+    """The ascending starts of the runs that occur more than once, some of them twice.
+
+    Each start replaces the low bits of its run's hash, so that sorting plain numbers brings equal runs together.
+    Neighbours in that order are then compared word by word.
+    """
+
+    def with_mask(mask: Column) -> Column:
+        def starts_if_equal(one: Column, other: Column) -> Column:
+            first, second = (entry.bitwiseAND(mask).cast("int") for entry in (one, other))
+            equal = other.isNotNull() & (one.bitwiseOR(mask) == other.bitwiseOR(mask))
+            for step in range(length):
+                equal &= words[first + step] == words[second + step]
+            return F.when(equal, F.array(first, second))
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda one, at: (one.item == F.get(ordered, at - 1).item) | (one.item == F.get(ordered, at + 1).item)
-        )
+        entries = F.transform(hashes, lambda run_hash, start: run_hash.bitwiseAND(F.bitwise_not(mask)) + start)
+        pairs = let(F.sort_array(entries), lambda ordered: F.zip_with(ordered, following(ordered), starts_if_equal))
+        return F.sort_array(F.flatten(F.array_compact(pairs)))
 
-    placed = F.transform(items, lambda item, place: F.struct(item.alias("item"), place.alias("place")))
-    return F.sort_array(let(F.sort_array(placed), with_equal_neighbour).getField("place"))
+    return let(F.pow(2, F.length(F.bin(F.size(hashes)))).cast("long") - 1, with_mask)
 
 
 def _covered_length(starts: Column, length: int) -> Column:
