@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BIAS = -5.0
+BIAS = -2.0
 PENALTY = 0.3
 STEPS = 400
 

@@ -23,7 +23,7 @@ from starsift.llm.corpus import whole_text, with_fields
 from starsift.llm.examples import LABELS, draw_examples
 from starsift.sources import scratch
 
-CUE_LENGTHS = range(5, 9)
+CUE_LENGTHS = range(4, 9)
 OFFENDING_SCORE = 0.5
 
 # A sentence ends at closing punctuation or a line end, or at the first space after 400 characters.
