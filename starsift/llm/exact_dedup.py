@@ -9,7 +9,7 @@ steps move about eight bytes per chunk.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let
+from starsift.functions.arrays import items_between, let
 from starsift.llm.corpus import KEY, document_key, keep_listed, whole_text
 from starsift.operators.joins import salted_join
 from starsift.sources import scratch
@@ -36,7 +36,7 @@ def chunks(text: Column, mean_bytes: int = MEAN_CHUNK_BYTES) -> Column:
         def between(ends: Column) -> Column:
             def chunk(end: Column, index: Column) -> Column:
                 begin = F.coalesce(F.get(ends, index - 1), F.lit(0))
-                return F.concat_ws("", F.slice(phrases, begin + 1, end - begin))
+                return F.array_join(items_between(phrases, begin, end), "")
 
             return F.transform(ends, chunk)
 

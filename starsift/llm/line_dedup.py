@@ -7,7 +7,7 @@ list of lines that they lose.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let
+from starsift.functions.arrays import items_between, let
 from starsift.llm.corpus import KEY, attach, document_key, spare_name, whole_text
 from starsift.operators.groups import salt_count
 
@@ -95,4 +95,4 @@ def _outside(lines: Column, ranges: Column) -> Column:
     """The lines before, between and after the ranges."""
     begins = F.array_prepend(ranges.getField("end"), 0)
     stops = F.array_append(ranges.getField("start"), F.size(lines))
-    return F.flatten(F.zip_with(begins, stops, lambda begin, stop: F.slice(lines, begin + 1, stop - begin)))
+    return F.flatten(F.zip_with(begins, stops, lambda begin, stop: items_between(lines, begin, stop)))
