@@ -138,27 +138,32 @@ class _OpinionWord:
         return F.when(follows_least, factor).otherwise(1.0)
 
 
-def opinion_words(tokens: Column, entries: Column) -> Column:
-    """The opinion words of a review, as ``(token, position, valence)`` structs with positions from 1."""
+def _starts_kind_of(tokens: Column, index: Column) -> Column:
+    return (F.lower(tokens[index]) == "kind") & F.lower(F.get(tokens, index + 1)).eqNullSafe("of")
+
 
-    def is_opinion(index: Column) -> Column:
-        next_word = F.lower(F.get(tokens, index + 1))
-        starts_kind_of = (F.lower(tokens[index]) == "kind") & next_word.eqNullSafe("of")
-        return entries[index]["valence"].isNotNull() & entries[index]["boost"].isNull() & ~starts_kind_of
+def _listed_words(tokens: Column, entries: Column) -> Column:
+    """As ``opinion_words``, but with the ``kind`` of ``kind of``, whose valence of 0 its repeats may inherit."""
+
+    def is_listed(index: Column) -> Column:
+        return entries[index]["valence"].isNotNull() & entries[index]["boost"].isNull()
 
     def described(all_capitals: Column) -> Column:
-        return F.transform(
-            F.filter(indices(tokens), is_opinion),
-            lambda index: F.struct(
-                tokens[index].alias("token"),
-                (index + 1).alias("position"),
-                _OpinionWord(tokens, entries, index, all_capitals).valence().alias("valence"),
-            ),
-        )
+        def word(index: Column) -> Column:
+            in_context = _OpinionWord(tokens, entries, index, all_capitals).valence()
+            valence = F.when(_starts_kind_of(tokens, index), 0.0).otherwise(in_context)
+            return F.struct(tokens[index].alias("token"), (index + 1).alias("position"), valence.alias("valence"))
+
+        return F.transform(F.filter(indices(tokens), is_listed), word)
 
     return let(F.forall(tokens, _in_capitals), described)
 
 
+def opinion_words(tokens: Column, entries: Column) -> Column:
+    """The opinion words of a review, as ``(token, position, valence)`` structs with positions from 1."""
+    return F.filter(_listed_words(tokens, entries), lambda word: ~_starts_kind_of(tokens, word["position"] - 1))
+
+
 def total_valence(tokens: Column, entries: Column) -> Column:
     """The sum of a review's valences, weighed down before its first ``but`` and up after it.
 
@@ -179,7 +184,7 @@ def total_valence(tokens: Column, entries: Column) -> Column:
             )
             return state(word["token"], valence, so_far["total"] + valence * weight)
 
-        by_token = F.sort_array(opinion_words(tokens, entries))
+        by_token = F.sort_array(_listed_words(tokens, entries))
         return F.aggregate(by_token, state(F.lit(""), F.lit(0.0), F.lit(0.0)), add)["total"]
 
     return let(F.array_position(F.transform(tokens, lambda token: F.lower(token)), "but"), summed)

@@ -1,7 +1,7 @@
 -- The sentiment score and label of each of texts(id, text).
 WITH opinions AS (
-    SELECT id, position, first(valence) OVER (PARTITION BY id, token ORDER BY position) AS valence
-    FROM (${text_valences})
+    SELECT id, position, first(coalesce(valence, 0)) OVER (PARTITION BY id, token ORDER BY position) AS valence
+    FROM (${text_tokens}) LEFT JOIN (${text_valences}) USING (id, position, token)
 ), contrasts AS (
     SELECT id, min(position) AS but FROM (${text_tokens}) WHERE lower(token) = 'but' GROUP BY id
 ), sums AS (

@@ -52,6 +52,9 @@ SUMS = {
     "it is this good": 2.5,
     "kind staff": 2.4,
     "kind of good": 2,
+    "kind of okish, kind staff": 0,
+    "kind staff, kind of okish": 4.8,
+    "Kind of okish, kind staff": 2.4,
     "is kind of good": 1.707,
     "good grief": 2,
     "oh my oh good grief": -1,
