@@ -1,5 +1,6 @@
 """Work that follows a total order, done in parallel slices instead of in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,6 +10,8 @@ from starsift.functions.arrays import constant
 from starsift.sources import scratch
 
 SLICE, _PLACE = "_slice", "_place"
+_ACCURACY_PER_SLICE = 10
+_MIN_SLICE_ROWS = 100
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -17,23 +20,75 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The cuts come from a sample, so the result is written down: every reader, and every retried task,
     then sees the same slices.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = in_order.withColumns({SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    return scratch.stage(placed)
+    return scratch.stage(_placed(rows.repartitionByRange(*order), order))
+
+
+def _placed(sliced: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    places = {SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return sliced.sortWithinPartitions(*order).withColumns(places)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], into: str = "review_id", start: int = 1) -> DataFrame:
     """Number the rows from ``start``, without gaps, by an ``order`` that has no ties."""
-    sliced = sorted_slices(rows, order)
+    return number_placed(sorted_slices(rows, order), into, start)
+
+
+def number_placed(stored: DataFrame, into: str = "review_id", start: int = 1) -> DataFrame:
+    """Number stored rows of ``sorted_slices`` or ``KeyRanges.place``, which must be consecutive in each slice."""
     # One small row per shuffle partition, whatever the size of the table.
-    slices = sorted(sliced.groupBy(SLICE).agg(F.min(_PLACE), F.count("*")).collect())
-    shifts = [0] * (slices[-1][SLICE] + 1 if slices else 1)
-    next_number = start
-    for index, first_place, size in slices:
-        shifts[index] = next_number - first_place
-        next_number += size
-    number = F.col(_PLACE) + constant(shifts, "ARRAY<BIGINT>")[F.col(SLICE)]
-    return sliced.select(number.alias(into), *(name for name in rows.columns if name != into))
+    shift = _shift(stored.groupBy(SLICE).agg(F.min(_PLACE), F.count("*")).collect(), start)
+    others = (name for name in stored.columns if name not in (into, SLICE, _PLACE))
+    return stored.select((F.col(_PLACE) + shift).alias(into), *others)
+
+
+def _shift(slices: Sequence[Sequence[int]], start: int) -> Column:
+    """What to add to a row's place to get its number, from each slice's index, first place and size."""
+    shifts = [0] * (max(slices, default=[0])[0] + 1)
+    for index, first_place, size in sorted(slices):
+        shifts[index] = start - first_place
+        start += size
+    return constant(shifts, "ARRAY<BIGINT>")[F.col(SLICE)]
+
+
+class KeyRanges:
+    """Fixed slices of a BIGINT key, cut from a pass that reads only that key.
+
+    Unlike ``sorted_slices`` this computes wide rows just once, and need not store them to keep the slices stable.
+    """
+
+    def __init__(self, keys: DataFrame, key: str):
+        self._key = key
+        count = min(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), _useful_tasks(keys))
+        shares = constant([index / count for index in range(1, count + 1)], "ARRAY<DOUBLE>")
+        size, ends = keys.agg(F.count("*"), F.percentile_approx(key, shares, _ACCURACY_PER_SLICE * count)).first()
+        stride = math.ceil(_MIN_SLICE_ROWS * count / max(size, 1))
+        self._cuts = sorted(set((ends or [])[stride - 1 : -1 : stride]))
+
+    def place(self, rows: DataFrame, *first: Column) -> DataFrame:
+        """Shuffle the rows into their slices and sort those by ``first`` and the key, ready for ``number_placed``."""
+        return _placed(rows.repartitionById(len(self._cuts) + 1, self._slice()), [*first, self._key])
+
+    def number(self, rows: DataFrame, into: str, start: int = 1) -> DataFrame:
+        """Number rows that are the same on every read. Only the key and what filters need is read beforehand."""
+        sliced = rows.withColumn(SLICE, self._slice())
+        shift = _shift(sliced.groupBy(SLICE).agg(F.lit(1), F.count("*")).collect(), start)
+        place = F.row_number().over(Window.partitionBy(SLICE).orderBy(self._key, *rows.columns))
+        return sliced.withColumn(into, place + shift).drop(SLICE)
+
+    def _slice(self) -> Column:
+        """How many cuts lie below the key, by binary search."""
+        cuts = constant(self._cuts, "ARRAY<BIGINT>")
+        strides = constant([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))], "ARRAY<INT>")
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) < F.col(self._key), passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+
+def _useful_tasks(scan: DataFrame) -> int:
+    """As many tasks as there are cores or input splits, whichever is more."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
 
 
 def total_before(rows: DataFrame, key: str, order: str, amount: str, into: str) -> DataFrame:

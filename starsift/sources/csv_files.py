@@ -1,20 +1,22 @@
 """The two CSV datasets that jobs hand to each other and to spreadsheets: clean and analysed reviews.
 
 Both are headed UTF-8 with doubled inner quotes. Nothing is trimmed, and backslashes are ordinary text.
-Quoted fields may hold line breaks. The writer keeps files small, so that each can be read by one task.
+Each file is read by the names in its own header, in any order and ignoring unknown ones. It is an error if a header
+lacks one of the five clean columns. A file without a header has the dataset's columns in their usual order.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.functions.arrays import with_column_once
 from starsift.functions.dates import parse_date
 from starsift.functions.numbers import parse_rating
-from starsift.operators.ordering import number_rows
-from starsift.sources import files, huge_csv
+from starsift.sources import files, scratch
+from starsift.sources.csv_syntax import read_records, split_fields, unquote
 from starsift.sources.tables import read_parquet
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -29,13 +31,8 @@ MISSING_MARKERS = (
 HEADER, REJECTED, PARSED = "header", "rejected", "parsed"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "encoding": "UTF-8"}
-_LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-_MAX_ROWS_PER_TASK = 2**33
-
-
-def _text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{name} STRING" for name in (*columns, "malformed"))
+# A first record is taken for a header if it has this many of the dataset's column names.
+_MIN_HEADER_NAMES = 2
 
 
 def _field(name: str) -> Column:
@@ -48,14 +45,46 @@ def without_missing_text(reviews: DataFrame) -> DataFrame:
     return reviews.where(_field("review").isNotNull())
 
 
-def _typed_records(fields: DataFrame, is_header: Column) -> DataFrame:
-    is_malformed = F.col("malformed").isNotNull() | (F.col("record_text") == "")
-    kind = F.when(is_header, HEADER).when(is_malformed, REJECTED).otherwise(PARSED)
-    return fields.select(
+def _fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cut records by the names in their ``header`` column: their ``kind``, and each of ``columns`` as text."""
+    written, header = F.col("fields"), F.col("header")
+    is_header = F.ltrim("record_text", F.lit(BOM)) == F.col("header_text")
+    kind = F.when(is_header, HEADER).when(F.size(written) == F.size(header), PARSED).otherwise(REJECTED)
+    values = (unquote(F.get(written, F.array_position(header, name).cast("int") - 1)).alias(name) for name in columns)
+    split = with_column_once(records, "fields", split_fields(F.col("record_text")))
+    return split.select("record_seq", "file_name", "record_text", "header", kind.alias("kind"), *values)
+
+
+def _headed_records(spark: SparkSession, path: str, columns: Sequence[str], need_header: bool = False) -> DataFrame:
+    """The records of CSV files, each with its own file's ``header``; ``columns`` for a file that has none."""
+    records = read_records(spark, path)
+    names = F.transform(split_fields(F.col("record_text")), _column_name).alias("header")
+    tops = records.where("opens_file").select("file_name", names, F.col("record_text").alias("header_text"))
+    is_header = F.size(F.array_intersect("header", F.lit(list(columns)))) >= _MIN_HEADER_NAMES
+    headers = scratch.stage(tops if need_header else tops.where(is_header))
+
+    absent = F.array_except(F.lit(list(schemas.CLEAN_COLUMNS)), "header").alias("absent")
+    if faulty := headers.select("file_name", absent).where(F.size("absent") > 0).first():
+        raise ValueError(f"The header of {faulty.file_name} lacks these columns: {', '.join(faulty.absent)}")
+    standard = {name: F.coalesce(name, value) for name, value in _standard_header(columns).items()}
+    return records.join(headers, "file_name", "left").withColumns(standard)
+
+
+def _column_name(field: Column) -> Column:
+    """A header's field as a name. The date may also be headed as it is in the warehouse."""
+    return F.when(unquote(field) == "review_date", "date").otherwise(unquote(field))
+
+
+def _standard_header(columns: Sequence[str]) -> dict[str, Column]:
+    return {"header": F.lit(list(columns)), "header_text": F.lit(",".join(columns))}
+
+
+def _clean_records(headed: DataFrame) -> DataFrame:
+    return _fields(headed, schemas.CLEAN_COLUMNS).select(
         "record_seq",
         "file_name",
         "record_text",
-        kind.alias("kind"),
+        "kind",
         _field("review").alias("review"),
         parse_rating(F.col("rating")).alias("rating"),
         parse_date(F.col("date")).alias("date"),
@@ -64,20 +93,13 @@ def _typed_records(fields: DataFrame, is_header: Column) -> DataFrame:
     )
 
 
-def _is_clean_header(line: Column) -> Column:
-    header = ",".join(schemas.CLEAN_COLUMNS)
-    return line.isin(header, BOM + header)
-
-
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse a table of raw clean-review records, adding ``kind`` and the five typed columns.
 
     ``kind`` is ``header``, ``rejected`` (not exactly five fields) or ``parsed``. A value that is empty,
     a missing-value marker or unreadable becomes null.
     """
-    parsed = F.from_csv("record_text", _text_schema(schemas.CLEAN_COLUMNS), {**_DIALECT, **_LENIENT})
-    fields = with_column_once(records, "fields", parsed).select(*records.columns, "fields.*")
-    return _typed_records(fields, _is_clean_header(F.col("record_text")))
+    return _clean_records(records.withColumns(_standard_header(schemas.CLEAN_COLUMNS)))
 
 
 def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
@@ -85,24 +107,16 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``record_seq`` gives the order of the records: for files, by path and then by place in the file.
     """
+    return read_clean_with_order(spark, path)[0]
+
+
+def read_clean_with_order(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``read_clean_records``, and their ``record_seq`` alone, which can be read without parsing anything."""
     if files.holds_parquet(spark, path):
-        return parse_records(read_parquet(spark, path, schemas.CSV_RECORDS))
-    if huge_csv.has_huge_file(spark, path):
-        return parse_records(huge_csv.read_records(spark, path))
-    return _read_clean_files(spark, path)
-
-
-def _read_clean_files(spark: SparkSession, path: str) -> DataFrame:
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    listing = number_rows(spark.read.format("binaryFile").load(path).select(file_name), ["file_name"], "file")
-    reader = spark.read.options(**_FILE_OPTIONS, **_LENIENT).schema(_text_schema(schemas.CLEAN_COLUMNS))
-    # One task reads a file from start to end, so its row counter rises through the file.
-    place = F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK
-    fields = reader.csv(path).select("*", file_name, place.alias("place")).join(listing, "file_name")
-    fields = fields.withColumns(
-        {"record_seq": F.col("file") * _MAX_ROWS_PER_TASK + F.col("place"), "record_text": F.col("malformed")}
-    )
-    return _typed_records(fields, _is_clean_header(F.concat_ws(",", *schemas.CLEAN_COLUMNS, "malformed")))
+        raw = read_parquet(spark, path, schemas.CSV_RECORDS).withColumns(_standard_header(schemas.CLEAN_COLUMNS))
+    else:
+        raw = _headed_records(spark, path, schemas.CLEAN_COLUMNS)
+    return _clean_records(raw), raw.select("record_seq")
 
 
 def shed_raw_text(records: DataFrame) -> DataFrame:
@@ -116,7 +130,7 @@ def parsed_reviews(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The records without exactly five fields: their raw text, and whatever could be read of them."""
+    """The records with the wrong number of fields: their raw text, and whatever could be read of them."""
     return records.where(F.col("kind") == REJECTED).drop("kind")
 
 
@@ -137,11 +151,35 @@ def audit_files(records: DataFrame) -> DataFrame:
 
 
 def read_analysed(spark: SparkSession, path: str) -> DataFrame:
-    """The nine-column analysed dataset, from CSV or Parquet. Its date stays text, as ``review_date``."""
-    if files.holds_parquet(spark, path):
-        return read_parquet(spark, path, schemas.LABELLED_REVIEWS)
-    return _read_analysed_fields(spark, path).select(
-        F.col("review_id").try_cast("bigint").alias("review_id"),
+    """The nine-column analysed dataset, from CSV or Parquet. Its date stays text, as ``review_date``.
+
+    Parquet may have the date under that name or as ``date``. A CSV record with the wrong number of fields fails
+    the job that reads it; ``read_analysed_records`` hands such records back instead.
+    """
+    if not files.holds_parquet(spark, path):
+        problem = F.raise_error(F.concat_ws(" ", F.lit("Wrong number of fields in"), "file_name", "record_text"))
+        sound = F.when(F.col("kind") == REJECTED, problem).otherwise(F.col("kind"))
+        return analysed_reviews(read_analysed_records(spark, path).withColumn("kind", sound))
+    if (files.parquet_columns(spark, path) or set()) & {"date", "review_date"} == {"date"}:
+        declared = StructType.fromDDL(schemas.LABELLED_REVIEWS)
+        renamed = spark.read.parquet(path).withColumnRenamed("date", "review_date")
+        return renamed.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+    return read_parquet(spark, path, schemas.LABELLED_REVIEWS)
+
+
+def read_analysed_records(spark: SparkSession, path: str, need_header: bool = False) -> DataFrame:
+    """The records of analysed CSV files, with their ``kind`` and the nine typed columns.
+
+    Analysis columns that a file lacks are null, and if it lacks ``review_id`` the ``record_seq`` stands in.
+    """
+    fields = _fields(_headed_records(spark, path, schemas.ANALYSED_COLUMNS, need_header), schemas.ANALYSED_COLUMNS)
+    review_id = F.when(F.array_contains("header", "review_id"), F.col("review_id").try_cast("bigint"))
+    return fields.select(
+        "record_seq",
+        "file_name",
+        "record_text",
+        "kind",
+        review_id.otherwise(F.col("record_seq")).alias("review_id"),
         _field("review").alias("review"),
         F.col("rating").try_cast("double").try_cast("int").alias("rating"),
         _field("date").alias("review_date"),
@@ -153,21 +191,17 @@ def read_analysed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_analysed_fields(spark: SparkSession, path: str) -> DataFrame:
-    schema = ", ".join(f"{name} STRING" for name in schemas.ANALYSED_COLUMNS)
-    if not huge_csv.has_huge_file(spark, path):
-        return spark.read.options(mode="FAILFAST", **_FILE_OPTIONS).schema(schema).csv(path)
-    parsed = F.from_csv("record_text", schema, {**_DIALECT, "mode": "FAILFAST"})
-    fields = with_column_once(huge_csv.read_records(spark, path), "fields", parsed).select("fields.*")
-    return fields.where(~F.col("review_id").eqNullSafe("review_id"))
+def analysed_reviews(records: DataFrame) -> DataFrame:
+    """The reviews among the result of ``read_analysed_records``."""
+    return records.where(F.col("kind") == PARSED).drop("record_seq", "file_name", "record_text", "kind")
 
 
-def write_csv(rows: DataFrame, path: str, bom: bool = False) -> None:
-    """Overwrite a folder of headed CSV files. Read in name order, they keep the order of sorted rows.
+def write_csv(rows: DataFrame, path: str, bom: bool = False, mode: str = "overwrite") -> None:
+    """Write a folder of headed CSV files. Read in name order, they keep the order of sorted rows.
 
     With ``bom`` each file starts with a byte order mark, by which spreadsheets recognise UTF-8.
     """
     first = rows.columns[0]
     headed = rows.withColumnRenamed(first, BOM + first) if bom else rows
     writer = headed.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, dateFormat="yyyy-MM-dd", **_DIALECT)
-    writer.csv(path, mode="overwrite", header=True, encoding="UTF-8", lineSep="\n")
+    writer.csv(path, mode=mode, header=True, encoding="UTF-8", lineSep="\n")

@@ -1,5 +1,6 @@
 """Questions about paths, asked of Hadoop's file system so that any location Spark can read will do."""
 
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -53,34 +54,58 @@ def first_existing(spark: SparkSession, paths: str | Sequence[str]) -> str:
     raise FileNotFoundError(f"No input found at {' or '.join(candidates)}")
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is a Parquet table, judging by its name or that of its first data file.
-
-    It is an error if it does not exist.
-    """
-    if first_existing(spark, path).rstrip("/").endswith(".parquet"):
-        return True
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The file itself, or one below the folder that is not hidden; None if there is none."""
     system, location = locate(spark, path)
     children = system.listStatusIterator(location)
     while children.hasNext():
         child = children.next()
-        name = child.getPath().getName()
-        if name.startswith(("_", ".")):
+        if child.getPath().getName().startswith(("_", ".")):
             continue
-        return name.endswith(".parquet") if child.isFile() else holds_parquet(spark, f"{path}/{name}")
-    return False
+        name = child.getPath().toString()
+        if found := name if child.isFile() else first_data_file(spark, name):
+            return found
+    return None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is a Parquet table, judging by its name or that of its first data file.
+
+    It is an error if it does not exist.
+    """
+    named_so = first_existing(spark, path).rstrip("/").endswith(".parquet")
+    return named_so or (first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def parquet_columns(spark: SparkSession, path: str) -> set[str] | None:
+    """The lower-cased columns of a table's first file and of its ``name=value`` folders; None without a file.
+
+    Only that file's footer is read, which needs no Spark job.
+    """
+    file = first_data_file(spark, path)
+    if file is None:
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), locate(spark, file)[1]).getFileMetaData().getSchema()
+    stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    return {name.lower() for name in stored + re.findall(r"/([^/=]+)=", file)}
+
+
+def read_head(spark: SparkSession, path: str, size: int = 1 << 16) -> bytes:
+    """The first bytes of a file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_head(spark, path, size=2**31 - 1).decode()
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It is an error if it exists."""
     system, location = locate(spark, path)

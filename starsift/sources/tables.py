@@ -20,8 +20,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A Parquet file or folder, read with a declared schema. It is an error if it does not exist."""
-    return spark.read.schema(schema).parquet(files.first_existing(spark, path))
+    """A Parquet file or folder, read with a declared schema. It is an error if it is absent or lacks a column."""
+    rows = spark.read.schema(schema).parquet(files.first_existing(spark, path))
+    present = files.parquet_columns(spark, path)
+    if present is not None and (absent := [name for name in rows.columns if name.lower() not in present]):
+        raise ValueError(f"{path} lacks these columns: {', '.join(absent)}")
+    return rows
+
+
+def file_identity() -> Column:
+    """A number for the file that a row is read from, which changes with its path, size or time of change."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file_id")
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_identity`` of every data file at or below the paths. No file is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).select(file_identity())
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes when a file at or below any of the paths is added, changed or removed."""
+    present = [path for path in paths if files.exists(spark, path)]
+    return list_files(spark, *present).agg(F.bit_xor("file_id")).first()[0] if present else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,10 +81,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite the table at ``path`` and read it back."""
-    rows.write.parquet(path, mode="overwrite")
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def month_folder(day: Column) -> Column:

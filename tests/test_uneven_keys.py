@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.groups import first_per_key, last_per_key, top_per_group
 from starsift.operators.joins import salted_join
-from starsift.operators.ordering import SLICE, number_rows, sorted_slices, total_before
+from starsift.operators.ordering import SLICE, KeyRanges, number_rows, sorted_slices, total_before
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -22,6 +22,8 @@ def test_numbers_have_no_gaps_however_uneven_the_keys(spark, partitions):
     keys = [-(2**63), *range(300), *(2**power for power in range(10, 63)), 2**63 - 1]
     rows = frame(spark, [(key,) for key in random.Random(0).sample(keys, len(keys))], "key BIGINT")
     assert_rows(number_rows(rows.repartition(partitions), ["key"], start=10), enumerate(keys, start=10))
+    numbered = KeyRanges(rows, "key").number(rows.repartition(partitions), into="id", start=10)
+    assert_rows(numbered.select("id", "key"), enumerate(keys, start=10))
 
 
 def test_a_key_with_most_of_the_rows_is_spread_over_the_slices(spark):
