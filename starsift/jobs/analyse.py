@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.concurrency import side_by_side
 from starsift.jobs.results import JobResult, Report, publish_reports
 from starsift.operators import keywords, quality, reports
 from starsift.operators.analysis import Analyser
-from starsift.operators.cleaning import drop_incomplete
-from starsift.operators.ordering import number_rows
+from starsift.operators.cleaning import is_complete
+from starsift.operators.ordering import KeyRanges, number_placed
 from starsift.operators.themes import ThemeDictionary, built_in_themes
 from starsift.operators.totals import totals
 from starsift.sources import csv_files, scratch
 from starsift.sources.files import first_existing
 from starsift.sources.resources import load_cleaner, load_scorer, load_themes
-from starsift.sources.tables import read_table, spread
+from starsift.sources.tables import read_table, write_table
 
 
 def scan_clean_reviews(spark: SparkSession, clean_path: str, output: str) -> JobResult:
@@ -32,6 +33,18 @@ def export_analysed(analysed: DataFrame, path: str) -> DataFrame:
     return csv_files.read_analysed(analysed.sparkSession, path)
 
 
+def import_csv_files(spark: SparkSession, csv_path: str, output: str) -> JobResult:
+    """Gather CSV files whose columns differ in order and number into one analysed dataset, ``output/reviews``.
+
+    Nothing is written if a file's header lacks review, rating, date, bank or source. Records with another number of
+    fields than their header are set aside as a report.
+    """
+    read = csv_files.read_analysed_records(spark, first_existing(spark, csv_path), need_header=True)
+    records = scratch.stage(csv_files.shed_raw_text(read))
+    reviews = write_table(csv_files.analysed_reviews(records), f"{output}/reviews")
+    return JobResult(reviews, publish_reports(spark, output, rejected_records=csv_files.rejected_records(records)))
+
+
 def analyse_reviews(
     spark: SparkSession, clean_path: str, resources_dir: str, output: str, themes_path: str | None = None
 ) -> JobResult:
@@ -39,14 +52,14 @@ def analyse_reviews(
 
     Themes come from the built-in dictionary, unless one of priority, theme and keyword is given.
     """
-    records = csv_files.read_clean_records(spark, clean_path)
-    complete = drop_incomplete(csv_files.parsed_reviews(records))
-    analysed = _describe(complete, resources_dir, load_themes(spark, themes_path))
+    themes = load_themes(spark, themes_path)
+    analysed, rejected = _describe(spark, clean_path, resources_dir, themes, wanted=is_complete())
     published = _publish(
         analysed,
         output,
+        themes,
         digits=4,
-        rejected_records=csv_files.rejected_records(records),
+        rejected_records=rejected,
         keywords=lambda: _keywords(analysed, resources_dir, keywords.MIN_DOCUMENTS),
     )
     return JobResult(analysed.drop("cleaned_review"), published)
@@ -60,13 +73,14 @@ def explore_reviews(
     It keeps incomplete reviews, adds their cleaned text, uses only the core theme keywords, leaves means
     unrounded and gives keywords even for the smallest banks.
     """
-    records = csv_files.read_clean_records(spark, first_existing(spark, clean_paths))
-    analysed = _describe(csv_files.parsed_reviews(records), resources_dir, built_in_themes(core_only=True))
+    themes = built_in_themes(core_only=True)
+    analysed, rejected = _describe(spark, first_existing(spark, clean_paths), resources_dir, themes, wanted=F.lit(True))
     published = _publish(
         analysed,
         output,
+        themes,
         digits=None,
-        rejected_records=csv_files.rejected_records(records),
+        rejected_records=rejected,
         keywords=lambda: _keywords(analysed, resources_dir, min_documents=1),
         first_rows=quality.preview(analysed, "review_id"),
         shape=quality.table_shape(analysed.select(*schemas.ANALYSED_COLUMNS)),
@@ -74,19 +88,35 @@ def explore_reviews(
     return JobResult(analysed, published)
 
 
-def _describe(reviews: DataFrame, resources_dir: str, themes: ThemeDictionary) -> DataFrame:
-    """The nine analysed columns and the cleaned text, computed in one pass and written down for the reports."""
-    spark = reviews.sparkSession
-    numbered, scorer, cleaner = side_by_side(
+def described_records(
+    spark: SparkSession, clean_path: str, resources_dir: str, themes: ThemeDictionary, wanted: Column
+) -> DataFrame:
+    """The ``wanted`` reviews, analysed and in sorted slices, followed in each slice by the rejected records.
+
+    This plan is the jobs' only parse and only shuffle of the texts.
+    """
+    records, order = csv_files.read_clean_with_order(spark, clean_path)
+    ranges, scorer, cleaner = side_by_side(
         spark,
         [
-            lambda: number_rows(reviews, ["record_seq"]),
+            lambda: KeyRanges(order, "record_seq"),
             lambda: load_scorer(spark, resources_dir),
             lambda: load_cleaner(spark, resources_dir),
         ],
     )
-    described = cleaner.clean(Analyser(scorer, themes).analyse(spread(numbered)))
-    return scratch.stage(described.select(*schemas.ANALYSED_COLUMNS, "cleaned_review"))
+    is_rejected = F.col("kind") == csv_files.REJECTED
+    needed = csv_files.shed_raw_text(records.where(is_rejected | ((F.col("kind") == csv_files.PARSED) & wanted)))
+    return cleaner.clean(Analyser(scorer, themes).analyse(ranges.place(needed, is_rejected)))
+
+
+def _describe(
+    spark: SparkSession, clean_path: str, resources_dir: str, themes: ThemeDictionary, wanted: Column
+) -> tuple[DataFrame, DataFrame]:
+    """From one stored table: the nine analysed columns with the cleaned text, and the rejected records."""
+    stored = scratch.stage(described_records(spark, clean_path, resources_dir, themes, wanted))
+    numbered = number_placed(stored.where(F.col("kind") == csv_files.PARSED))
+    rejected = csv_files.rejected_records(stored).select("record_seq", "file_name", "record_text", *schemas.CLEAN_COLUMNS)
+    return numbered.select(*schemas.ANALYSED_COLUMNS, "cleaned_review"), rejected
 
 
 def _keywords(analysed: DataFrame, resources_dir: str, min_documents: int) -> DataFrame:
@@ -94,7 +124,9 @@ def _keywords(analysed: DataFrame, resources_dir: str, min_documents: int) -> Da
     return keywords.tfidf_keywords(keywords.cleaned_documents(analysed, stopwords), min_documents=min_documents)
 
 
-def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports: Report) -> dict[str, DataFrame]:
+def _publish(
+    analysed: DataFrame, output: str, themes: ThemeDictionary, digits: int | None, **own_reports: Report
+) -> dict[str, DataFrame]:
     """Write the CSV dataset, the reports that both jobs share and the job's own, and return the reports."""
     spark = analysed.sparkSession
 
@@ -105,7 +137,7 @@ def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports
             output,
             reviews_per_bank=reports.review_counts(cells, "bank"),
             label_distributions=reports.label_distributions(cells),
-            theme_crosstab=reports.theme_crosstab(cells),
+            theme_crosstab=reports.theme_crosstab(cells, themes.names()),
             theme_frequency=reports.theme_frequency(cells),
             sentiment_by_bank=reports.mean_sentiment(cells, "bank", digits),
             sentiment_by_rating=reports.mean_sentiment(cells, "rating", digits),
@@ -117,7 +149,7 @@ def _publish(analysed: DataFrame, output: str, digits: int | None, **own_reports
         [
             lambda: publish_reports(spark, output, **own_reports),
             publish_counts_and_means,
-            lambda: export_analysed(analysed.select(*schemas.ANALYSED_COLUMNS), f"{output}/reviews"),
+            lambda: csv_files.write_csv(analysed.select(*schemas.ANALYSED_COLUMNS), f"{output}/reviews", bom=True),
         ],
     )
     return common | own

@@ -38,13 +38,14 @@ def first_copies(reviews: DataFrame, order: str = "ingest_seq") -> DataFrame:
     return first_per_key(reviews, ["bank", "review"], [order], copies=copies)
 
 
-def _is_complete() -> Column:
+def is_complete() -> Column:
+    """Whether a row has both a text and a rating."""
     return F.col("review").isNotNull() & F.col("rating").isNotNull()
 
 
 def drop_incomplete(reviews: DataFrame) -> DataFrame:
     """Drop rows without a text or a rating. Empty texts and missing dates stay."""
-    return reviews.where(_is_complete())
+    return reviews.where(is_complete())
 
 
 def clean_reviews(raw: DataFrame, order: str = "ingest_seq") -> DataFrame:
@@ -60,7 +61,7 @@ def cleaning_audit(firsts: DataFrame, *keys: str) -> DataFrame:
         (rows_before - F.count("*")).alias("duplicates"),
         F.count_if(F.col("review").isNull()).alias("missing_reviews"),
         F.count_if(F.col("rating").isNull()).alias("missing_ratings"),
-        F.count_if(_is_complete()).alias("rows_after"),
+        F.count_if(is_complete()).alias("rows_after"),
     )
 
 
@@ -71,5 +72,5 @@ def dropped_rows(reviews: DataFrame, firsts: DataFrame, order: str = "ingest_seq
     """
     duplicates = reviews.join(firsts.select(order), order, "left_anti").withColumn("reason", F.lit("duplicate"))
     reason = F.when(F.col("review").isNull(), "missing_review").otherwise("missing_rating")
-    incomplete = firsts.where(~_is_complete()).drop("copies").withColumn("reason", reason)
+    incomplete = firsts.where(~is_complete()).drop("copies").withColumn("reason", reason)
     return union_batches(duplicates, incomplete)

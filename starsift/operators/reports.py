@@ -118,12 +118,15 @@ def theme_frequency(reviews: DataFrame) -> DataFrame:
 
 
 def _crosstab(reviews: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    def cell(condition: Column, name: str) -> Column:
-        return F.sum(F.when(condition, F.col("reviews")).otherwise(0)).alias(re.sub(r"\W+", "_", name.lower()))
-
-    cells = [cell(F.col(column) == value, value) for value in values]
-    other = cell(~F.col(column).isin(*values), "other")
-    return known_totals(reviews, "bank", column).groupBy("bank").agg(*cells, other)
+    conditions: dict[str, Column] = {}
+    for value in values:
+        name = re.sub(r"\W+", "_", value.lower())
+        while name in conditions or name in ("bank", "other"):
+            name += "_"
+        conditions[name] = F.col(column) == value
+    conditions["other"] = ~F.col(column).isin(*values)
+    cells = (F.sum(F.when(holds, F.col("reviews")).otherwise(0)).alias(name) for name, holds in conditions.items())
+    return known_totals(reviews, "bank", column).groupBy("bank").agg(*cells)
 
 
 def theme_crosstab(reviews: DataFrame, themes: Sequence[str] = BUILT_IN_THEMES) -> DataFrame:

@@ -5,6 +5,7 @@ also finds ``shopping``. ``keyword_audit`` shows how often the latter happens.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ _HITS = "ARRAY<STRUCT<priority: INT, theme: STRING, keyword: STRING>>"
 class ThemeDictionary(ABC):
     """Finds a dictionary's keywords in texts. Get one from ``built_in_themes`` or ``themes_from_table``."""
 
+    @abstractmethod
+    def names(self) -> list[str]:
+        """Every theme that ``assign`` can give, by priority."""
+
     @abstractmethod
     def with_hits(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``hits``, the distinct ``(priority, theme, keyword)`` entries whose keyword is in the text."""
@@ -57,6 +62,10 @@ class _ScannedKeywords(ThemeDictionary):
 
     def __init__(self, entries: list[dict]):
         self._entries = constant(entries, _HITS)
+        self._themes = {(entry["priority"], entry["theme"]) for entry in entries}
+
+    def names(self) -> list[str]:
+        return _in_order(self._themes)
 
     def with_hits(self, rows: DataFrame, text: str) -> DataFrame:
         def found_in(lowered: Column) -> Column:
@@ -73,6 +82,10 @@ class _IndexedKeywords(ThemeDictionary):
         self._lookup = WordLookup(entries.groupBy("keyword").agg(F.collect_list(entry)))
         lengths = entries.agg(F.collect_set(F.length("keyword"))).first()[0]
         self._patterns = constant([f"(?s)(?=(.{{{length}}}))" for length in lengths], "ARRAY<STRING>")
+        self._themes = entries.select("priority", "theme").distinct()
+
+    def names(self) -> list[str]:
+        return _in_order(self._themes.collect())
 
     def with_hits(self, rows: DataFrame, text: str) -> DataFrame:
         def substrings(lowered: Column) -> Column:
@@ -83,6 +96,10 @@ class _IndexedKeywords(ThemeDictionary):
         return self._lookup.apply(rows, candidates, "hits", lambda _, found: F.flatten(F.array_compact(found)))
 
 
+def _in_order(themes: Iterable[tuple[int, str]]) -> list[str]:
+    return list(dict.fromkeys([*(theme for _, theme in sorted(themes)), GENERAL]))
+
+
 def built_in_themes(core_only: bool = False) -> ThemeDictionary:
     """The built-in dictionary for banking apps, in its full form or with its core keywords only."""
     return _ScannedKeywords(

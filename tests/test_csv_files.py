@@ -3,16 +3,19 @@
 import codecs
 import csv
 import io
+import random
 from datetime import date
 
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.analyse import export_analysed, scan_clean_reviews
-from starsift.sources import csv_files, huge_csv
+from starsift.jobs.analyse import export_analysed, import_csv_files, scan_clean_reviews
+from starsift.sources import csv_files, csv_syntax
+from starsift.sources.tables import read_landed
 from tests.building import frame, labelled
 from tests.comparing import assert_rows
 
@@ -37,8 +40,8 @@ def test_records_parse_as_python_wrote_them(spark, field_lists):
 @pytest.fixture(params=["a task per file", "files in pieces"])
 def either_way_of_reading(request, configure):
     if request.param == "files in pieces":
-        configure(huge_csv.MAX_BYTES_SETTING, 0)
         configure("spark.sql.files.maxPartitionBytes", 40)
+        configure("spark.sql.files.maxPartitionNum", 8)
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
@@ -88,3 +91,67 @@ def test_an_analysed_file_written_by_pandas_is_read(spark, tmp_path):
     rows += [labelled(9, rating=None, sentiment_score=0.25)]
     pd.DataFrame(rows, columns=schemas.ANALYSED_COLUMNS).to_csv(tmp_path / "a.csv", index=False, encoding="utf-8-sig")
     assert_rows(csv_files.read_analysed(spark, str(tmp_path / "a.csv")), rows)
+
+
+@pytest.mark.usefixtures("either_way_of_reading")
+def test_odd_files_give_all_their_rows_at_any_split_size(spark, tmp_path):
+    def records(*reviews: str, end: str = "\n") -> str:
+        return "".join(f"{review},5,2025-01-01,B,S{end}" for review in reviews)
+
+    header, inches, plain = "review,rating,date,bank,source", 'my 5" screen', [f"text {n}" for n in range(30)]
+    contents = {
+        "stray quotes": f"{header}\n{records(inches, *plain, inches)}",
+        "no header": records("first", "second"),
+        "old line ends": header + "\r" + records("one", '"two\rlines"', end="\r"),
+        "non-character": header + "\n" + records("a\uffffb"),
+        "other order": "\nbank,note,review,rating,date,source\nB,x,moved,5,2025-01-01,S",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    expected = [inches, inches, *plain, "first", "second", "one", "two\rlines", "a\uffffb", "moved"]
+    parsed = csv_files.parsed_reviews(csv_files.read_clean_records(spark, str(tmp_path)))
+    assert_rows(parsed.drop("record_seq"), [(review, 5, date(2025, 1, 1), "B", "S") for review in expected])
+
+
+def test_any_jumble_of_quotes_and_line_ends_is_cut_as_python_cuts_it(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    configure("spark.sql.files.maxPartitionNum", 4)
+    monkeypatch.setattr(csv_syntax, "_LARGE_FILE_BYTES", 0)
+    contents = ["".join(random.Random(0).choices(signs, k=3_000)) + 'a"a' for signs in ('aa,,""\n\r', 'aa,,""\r')]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} odd.csv").write_bytes(content.encode())
+
+    records = csv_syntax.read_records(spark, str(tmp_path))
+
+    fields = records.select("record_seq", F.transform(csv_syntax.split_fields(F.col("record_text")), csv_syntax.unquote))
+    expected = [row for content in contents for row in csv.reader(io.StringIO(content, newline="")) if row]
+    assert [values for _, values in sorted(fields.collect())] == expected
+
+
+def test_a_quote_that_stays_open_too_long_joins_no_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_syntax, "MAX_RECORD_LINES", 3)
+    lines = ['"opened', "a", "b", 'closed"', '"never closed', "c"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    assert_rows(csv_syntax.read_records(spark, str(tmp_path)).select("record_text"), zip(lines))
+
+
+def test_an_import_sets_short_records_aside_and_refuses_a_header_that_lacks_a_column(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("source,bank,date,rating,review,review_id\n,A,,5,text 7,7\ntoo,few\n")
+    result = import_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(result.rows, [labelled(7)])
+    assert_rows(result.reports["rejected_records"].select("record_text"), [("too,few",)])
+
+    (tmp_path / "in" / "b.csv").write_text("review,Rating,date,bank,source\n")
+    with pytest.raises(ValueError, match="b.csv lacks these columns: rating"):
+        import_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "refused"))
+    assert not (tmp_path / "refused").exists()
+
+
+def test_parquet_keeps_its_dates_under_either_name_and_an_absent_column_is_an_error(spark, tmp_path):
+    rows, path = [labelled(1, review_date="2025-03-07")], str(tmp_path / "analysed")
+    dated = frame(spark, rows, schemas.LABELLED_REVIEWS).withColumn("date", F.to_date("review_date"))
+    dated.drop("review_date").write.parquet(path)
+    assert_rows(csv_files.read_analysed(spark, path), rows)
+    with pytest.raises(ValueError, match="ingest_seq"):
+        read_landed(spark, path)
