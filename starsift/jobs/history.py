@@ -1,16 +1,20 @@
 """Jobs that follow reviews across repeated fetches."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.results import JobResult
 from starsift.operators import history
+from starsift.sources import scratch
 from starsift.sources.store import KeyedTable, TableStore
-from starsift.sources.tables import read_landed, write_table
+from starsift.sources.tables import file_identity, list_files, read_landed, write_table
 
 LATEST_REVIEWS = KeyedTable("latest_reviews", history.STATE_SCHEMA, history.merge_states)
+_MERGED_FILES = "merged_files"
 
 
 def merge_batches(store: TableStore, batches: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,12 +44,19 @@ def landing_batches(landed: DataFrame, count: int) -> dict[str, DataFrame]:
 def upsert_latest_reviews(spark: SparkSession, landed_path: str, output: str, batches: int = 3) -> JobResult:
     """Bring the table of current reviews under ``output`` up to date, in batches that survive a stop.
 
-    Landing numbers only grow, so a run reads just the fetches beyond the last batch that was merged.
+    The files that have been merged are recorded, so a run reads just the new and changed ones, whatever their
+    landing numbers.
     """
     store, landed = TableStore(spark, output), read_landed(spark, landed_path)
-    if merged := store.notes.get("merged_batches"):
-        landed = landed.where(F.col("ingest_seq") > int(merged[-1].partition("..")[2]))
-    return JobResult(merge_batches(store, landing_batches(landed, batches)))
+    unmerged = scratch.stage(list_files(spark, landed_path).subtract(store.read(_MERGED_FILES, "file_id BIGINT")))
+    # One number per new file, which is less than Spark itself keeps of each file that it plans to read.
+    file_ids = sorted(row.file_id for row in unmerged.collect())
+    if file_ids:
+        ranges = landing_batches(landed.where(file_identity().isin(file_ids)), batches)
+        merge_batches(store, {f"{name} of {reduce(xor, file_ids)}": batch for name, batch in ranges.items()})
+        with store.transaction():
+            store.append(_MERGED_FILES, unmerged)
+    return JobResult(LATEST_REVIEWS.read(store))
 
 
 def write_edit_history(spark: SparkSession, landed_path: str, output: str) -> JobResult:

@@ -61,13 +61,15 @@ def test_landing_batches_cover_every_fetch_once(spark):
     assert sizes == {"-3..0": 2, "1..4": 1, "5..7": 1}
 
 
-def test_a_later_run_merges_only_what_has_landed_since(spark, tmp_path):
+def test_a_later_run_merges_only_new_files_whatever_their_landing_numbers(spark, tmp_path):
     landed, output = tmp_path / "landed", str(tmp_path / "out")
-    write_rows(landed / "1.parquet", "landed_reviews", [fetch(1, record_id="r", score=1), fetch(2)])
+    write_rows(landed / "1.parquet", "landed_reviews", [fetch(10, record_id="r", score=1), fetch(20)])
     upsert_latest_reviews(spark, str(landed), output)
-    write_rows(landed / "2.parquet", "landed_reviews", [fetch(9, record_id="r", score=None)])
+    write_rows(landed / "2.parquet", "landed_reviews", [fetch(15), fetch(16, record_id="r", score=None)])
 
-    latest = upsert_latest_reviews(spark, str(landed), output).rows
+    for _ in range(2):
+        latest = upsert_latest_reviews(spark, str(landed), output).rows
 
-    assert_rows(latest.select("record_id", "score"), [("r", None), ("r2", 5)])
-    assert TableStore(spark, output).notes["merged_batches"] == ["1..1", "2..2", "9..9"]
+    assert_rows(latest.select("record_id", "score"), [("r", None), ("r15", 5), ("r20", 5)])
+    merged = [name.split()[0] for name in TableStore(spark, output).notes["merged_batches"]]
+    assert merged == ["10..13", "14..17", "18..20", "15..15", "16..16"]
