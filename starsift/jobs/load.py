@@ -8,8 +8,9 @@ from starsift.concurrency import side_by_side
 from starsift.functions.numbers import is_star_rating
 from starsift.jobs.results import JobResult, publish_reports
 from starsift.operators import constraints, quality, star_schema
+from starsift.operators.ordering import KeyRanges
 from starsift.operators.verification import verification_reports
-from starsift.sources import csv_files
+from starsift.sources import csv_files, scratch
 from starsift.sources.files import first_existing
 from starsift.sources.resources import load_analyser
 from starsift.sources.tables import empty_table, read_apps, spread
@@ -21,17 +22,23 @@ def replace_tables(
 ) -> None:
     """Within a transaction, rebuild both tables from a registry and reviews, and validate what was written."""
     spark = warehouse.spark
-    banks = warehouse.replace(BANKS, star_schema.new_banks(apps, empty_table(spark, schemas.BANKS)))
+    banks, ranges = side_by_side(
+        spark,
+        [
+            lambda: warehouse.replace(BANKS, star_schema.new_banks(apps, empty_table(spark, schemas.BANKS))),
+            lambda: KeyRanges(incoming.select("review_id"), "review_id"),
+        ],
+    )
     judged = star_schema.with_bank_id(incoming, banks).withColumn("reason", star_schema.reason_not_to_load())
     facts = star_schema.as_facts(judged.where(F.col("reason").isNull()))
     reviews, _ = side_by_side(
         spark,
         [
-            lambda: warehouse.replace(REVIEWS, star_schema.renumber(facts).select(*schemas.FACT_COLUMNS)),
+            lambda: warehouse.replace_reviews(ranges.number(facts, into="review_id")),
             lambda: warehouse.replace(SET_ASIDE, judged.where(F.col("reason").isNotNull()).drop("bank_id")),
         ],
     )
-    constraints.require_valid(banks, reviews, block_on_rating)
+    constraints.require_valid_rebuild(banks, reviews, block_on_rating)
 
 
 def refresh_warehouse(
@@ -40,11 +47,13 @@ def refresh_warehouse(
     analysed_path: str,
     clean_path: str | None = None,
     block_on_rating: bool = False,
+    database: str | None = None,
 ) -> JobResult:
     """Rebuild the warehouse from the analysed dataset or, if there is none, from the clean one.
 
     Reviews of unknown banks, and those the fact cannot hold, go to ``set_aside`` with their reason.
     Ratings outside 1 to 5 are loaded and reported, unless ``block_on_rating`` makes them fail the load.
+    The new tables are published in the catalog ``database``, or in the one where the warehouse was published before.
     """
     spark = warehouse.spark
     source = first_existing(spark, [path for path in (analysed_path, clean_path) if path])
@@ -55,6 +64,7 @@ def refresh_warehouse(
         incoming = star_schema.as_incoming(clean, order="record_seq")
     with warehouse.transaction():
         replace_tables(warehouse, incoming, read_apps(spark, apps_path), block_on_rating)
+    warehouse.publish(database)
     reports = publish_reports(
         spark,
         warehouse.root,
@@ -100,7 +110,8 @@ def merge_review_labels(warehouse: Warehouse, analysed_path: str) -> JobResult:
     incoming = csv_files.read_analysed(warehouse.spark, analysed_path)
     with warehouse.transaction():
         facts = star_schema.as_facts(star_schema.with_bank_id(incoming, warehouse.banks))
-        merged = warehouse.replace(REVIEWS, star_schema.merge_labels(facts, warehouse.reviews))
+        merged = scratch.stage(star_schema.merge_labels(facts, warehouse.reviews))
+        warehouse.replace_reviews(merged)
     return JobResult(merged)
 
 

@@ -67,14 +67,14 @@ def reason_not_to_load() -> Column:
     return F.coalesce(*(F.when(applies, reason) for reason, applies in reasons.items()))
 
 
-def as_facts(resolved: DataFrame) -> DataFrame:
-    """The rows of known banks in the fact's columns and types, still under their incoming ids."""
+def as_facts(resolved: DataFrame, *carried: str) -> DataFrame:
+    """The rows of known banks in the fact's columns and types, still under their incoming ids, plus ``carried``."""
     stored_forms = {
         "review_text": F.substring("review", 1, schemas.REVIEW_TEXT_WIDTH),
         "review_date": parse_date(F.col("review_date")),
         "sentiment_score": nan_to_null(F.col("sentiment_score")),
     }
-    return resolved.where(F.col("bank_id").isNotNull()).withColumns(stored_forms).select(*schemas.FACT_COLUMNS)
+    return resolved.dropna(subset="bank_id").withColumns(stored_forms).select(*schemas.FACT_COLUMNS, *carried)
 
 
 def renumber(facts: DataFrame, start: int = 1) -> DataFrame:
@@ -82,14 +82,20 @@ def renumber(facts: DataFrame, start: int = 1) -> DataFrame:
     return number_rows(facts.withColumnRenamed("review_id", "input_review_id"), ["input_review_id"], start=start)
 
 
-def _not_stored(facts: DataFrame, stored: DataFrame) -> DataFrame:
+def first_of_each_review(facts: DataFrame) -> DataFrame:
+    """Of the facts with a text, the first by id of each bank and text."""
+    return first_per_key(facts.dropna(subset="review_text"), _REVIEW_KEY, ["review_id"])
+
+
+def not_stored(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct facts whose bank and text are not stored yet, with ids that continue the stored ones."""
     absent = facts.join(stored.select(*_REVIEW_KEY).distinct(), _REVIEW_KEY, "left_anti")
-    return renumber(absent, next_id(stored, "review_id")).select(*schemas.FACT_COLUMNS)
+    return renumber(absent, next_id(stored, "review_id")).select(*facts.columns)
 
 
 def new_reviews(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """The first copy of each incoming review that is not stored yet, with ids that continue the fact's."""
-    return _not_stored(first_per_key(facts.dropna(subset="review_text"), _REVIEW_KEY, ["review_id"]), stored)
+    return not_stored(first_of_each_review(facts), stored)
 
 
 def merge_labels(facts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def merge_labels(facts: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("sentiment_score", nan_to_null(F.col("sentiment_score")))
         .withColumn("action", F.when(F.col("change").isNull(), "kept").otherwise("updated"))
     )
-    inserted = _not_stored(changes, stored).withColumn("action", F.lit("inserted"))
+    inserted = not_stored(changes, stored).withColumn("action", F.lit("inserted"))
     return updated.select(*inserted.columns).union(inserted)
 
 

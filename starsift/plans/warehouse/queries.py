@@ -1,12 +1,17 @@
 """Queries that load or check a warehouse. They work on a copy; the data folder is never changed."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.jobs import load, maintain
+from starsift.jobs.update import update_warehouse
 from starsift.operators.star_schema import reconcile
 from starsift.sources.scratch import new_folder
-from starsift.sources.tables import read_table, table_path
+from starsift.sources.tables import read_parquet, read_table, table_path, write_table
 from starsift.sources.warehouse import Warehouse
 
 
@@ -48,6 +53,31 @@ def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append_new_reviews(_stored_warehouse(spark, data_dir), analysed).rows
 
 
+def incremental_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that two updates append: one for all that was fetched before December 2025, one for the rest."""
+    warehouse, cutoff = _stored_warehouse(spark, data_dir), date(2025, 12, 1)
+    inputs = table_path(data_dir, "landed_reviews"), table_path(data_dir, "apps"), data_dir
+    first = update_warehouse(warehouse, *inputs, fetched_before=cutoff).rows.withColumn("load_run", F.lit(1))
+    second = update_warehouse(warehouse, *inputs, fetched_from=cutoff).rows.withColumn("load_run", F.lit(2))
+    return first.union(second).select("review_id", "load_run", *schemas.FACT_COLUMNS[1:])
+
+
+def warehouse_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's figures per month as a second session finds them by table name, before and after a refresh."""
+    warehouse, reader = _stored_warehouse(spark, data_dir), spark.newSession()
+    database = f"starsift_{uuid.uuid4().hex}"
+
+    def figures(state: str) -> DataFrame:
+        path = new_folder(spark, state)
+        schema = write_table(maintain.figures_by_name(reader, database), path).schema
+        return read_parquet(spark, path, schema).select(F.lit(state).alias("state"), "*")
+
+    warehouse.publish(database)
+    before = figures("before")
+    load.refresh_warehouse(warehouse, table_path(data_dir, "apps"), table_path(data_dir, "labelled_reviews"))
+    return before.union(figures("after"))
+
+
 def merge_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after new labels are upserted, with whether each row was kept, updated or inserted."""
     analysed = table_path(data_dir, "labelled_reviews")

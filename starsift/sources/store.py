@@ -44,7 +44,8 @@ class TableStore:
     def read(self, table: str, schema: str | StructType) -> DataFrame:
         """The rows of a table; none if it is absent."""
         paths = self.paths(table)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -73,10 +74,10 @@ class TableStore:
         """Add rows to a table, and return them as written."""
         return self.replace(table, rows, keep=len(self.paths(table)))
 
-    def replace(self, table: str, rows: DataFrame, keep: int = 0) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, keep: int = 0, partition_by: str | None = None) -> DataFrame:
         """Put rows in place of all but the table's oldest ``keep`` folders, and return them as written."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        written = write_table(rows, f"{self.root}/{folder}")
+        written = write_table(rows, f"{self.root}/{folder}", partition_by)
         self._set_folders(table, [*self._folders.get(table, [])[:keep], folder])
         return written
 
@@ -118,11 +119,13 @@ class KeyedTable:
 
     ``merge`` reduces any rows of ``schema`` to one per key, and must give the same result in whatever
     portions it is applied. An upsert appends its rows; reading merges what has not been merged yet.
+    Each folder is sorted by ``sort_by``, so that filters on its first column skip most files and pages.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    sort_by: tuple[str, ...] = ()
 
     def unmerged(self, store: TableStore) -> DataFrame:
         """The rows as stored. To look up a few keys, filter these and merge only what is left."""
@@ -136,7 +139,11 @@ class KeyedTable:
     def upsert(self, store: TableStore, rows: DataFrame) -> DataFrame:
         """Insert or update, and return the given rows as written, one per key."""
         self._compact(store)
-        return store.append(self.name, self.merge(rows))
+        return store.append(self.name, self._for_writing(rows))
+
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        merged = self.merge(rows)
+        return merged.orderBy(*self.sort_by) if self.sort_by else merged
 
     def _compact(self, store: TableStore) -> None:
         """Merge the newest folders once they outweigh the one before them.
@@ -149,5 +156,5 @@ class KeyedTable:
         for keep, size in enumerate(sizes[:-1]):
             if sum(sizes[keep + 1 :]) >= size:
                 newest = store.spark.read.schema(self.schema).parquet(*paths[keep:])
-                store.replace(self.name, self.merge(newest), keep)
+                store.replace(self.name, self._for_writing(newest), keep)
                 return
