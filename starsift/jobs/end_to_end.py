@@ -1,6 +1,7 @@
 """The whole way from landed reviews to the bank summary, in stages that survive a stop."""
 
 from dataclasses import asdict
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ from starsift.operators.ordering import number_rows
 from starsift.operators.reports import bank_summary
 from starsift.operators.star_schema import as_incoming
 from starsift.operators.verification import verification_reports
+from starsift.sources import scratch
 from starsift.sources.csv_files import without_missing_text
+from starsift.sources.files import first_existing
 from starsift.sources.resources import load_analyser
-from starsift.sources.tables import read_apps, read_landed, spread
+from starsift.sources.tables import fingerprint, read_apps, read_landed, spread, table_path
 from starsift.sources.warehouse import Warehouse
 
 # The stages in order, each with the table that it writes.
@@ -41,35 +44,52 @@ class EndToEnd:
         self.spark = spark
         self.warehouse = Warehouse(spark, output)
         self._landed_path = landed_path
-        self._apps = read_apps(spark, apps_path)
+        self._apps_path = first_existing(spark, apps_path)
         self._resources_dir = resources_dir
         self._policy = policy
-        self._settings = {"landed": landed_path, "apps": apps_path, "resources": resources_dir, **asdict(policy)}
 
     @property
     def finished(self) -> list[str]:
-        """The stages that are done. Work done with other inputs or limits does not count."""
-        notes = self.warehouse.notes
-        return notes["finished_stages"] if notes.get("settings") == self._settings else []
+        """The stages that are done. Work done with other limits, or on files that have changed, does not count."""
+        return self._finished_with(self._inputs())
 
     def run(self, stage: str | None = None) -> JobResult:
         """Run all unfinished stages and return the summary, or run one named stage and return its table.
 
         A named stage runs even if it has finished before, and the stages after it become unfinished.
         """
-        for name in [stage] if stage else [name for name in STAGES if name not in self.finished]:
-            self._run_stage(name)
-        tables = {STAGES[name]: self._table_of(name) for name in self.finished[-2:]}
-        return JobResult(tables.pop(STAGES[self.finished[-1]]), tables)
+        # Taken before anything is read, so a file that lands meanwhile makes the next run start afresh.
+        inputs = self._inputs()
+        for name in [stage] if stage else list(STAGES)[len(self._finished_with(inputs)) :]:
+            self._run_stage(name, inputs)
+        finished = self._finished_with(inputs)
+        tables = {STAGES[name]: self._table_of(name) for name in finished[-2:]}
+        return JobResult(tables.pop(STAGES[finished[-1]]), tables)
 
-    def _run_stage(self, stage: str) -> None:
+    @property
+    def _apps(self) -> DataFrame:
+        return read_apps(self.spark, self._apps_path)
+
+    def _inputs(self) -> dict[str, dict]:
+        """What the stages depend on besides each other."""
+        word_tables = (table_path(self._resources_dir, name) for name in ("lexicon", "modifiers"))
+        return {
+            "collect": {"files": fingerprint(self.spark, self._landed_path, self._apps_path), **asdict(self._policy)},
+            "analyse": {"files": fingerprint(self.spark, *word_tables)},
+        }
+
+    def _finished_with(self, inputs: dict[str, dict]) -> list[str]:
+        recorded, done = self.warehouse.notes.get("inputs", {}), self.warehouse.notes.get("finished_stages", [])
+        return list(takewhile(lambda stage: recorded.get(stage) == inputs.get(stage), done))
+
+    def _run_stage(self, stage: str, inputs: dict[str, dict]) -> None:
         earlier = list(STAGES)[: list(STAGES).index(stage)]
-        if missing := [name for name in earlier if name not in self.finished]:
+        if missing := earlier[len(self._finished_with(inputs)) :]:
             raise ValueError(f"Stage {stage} needs these to finish first: {', '.join(missing)}")
         work = {"collect": self._collect, "analyse": self._analyse, "load": self._load, "report": self._report}
-        with self.warehouse.transaction():
+        with scratch.short_lived(self.spark), self.warehouse.transaction():
             self.warehouse.replace(STAGES[stage], work[stage]())
-            self.warehouse.notes.update(finished_stages=[*earlier, stage], settings=self._settings)
+            self.warehouse.notes.update(finished_stages=[*earlier, stage], inputs=inputs)
 
     def _table_of(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(*self.warehouse.paths(STAGES[stage]))

@@ -9,7 +9,8 @@ from starsift.jobs.end_to_end import EndToEnd
 from starsift.operators.collection import CollectionPolicy
 from starsift.sources.csv_files import read_analysed
 from starsift.sources.tables import table_path
-from tests.awkward import awkward_tables, write_data_folder
+from tests.awkward import awkward_tables, write_data_folder, write_rows
+from tests.building import fetch
 from tests.comparing import assert_matches_sql, assert_rows
 
 CLEAN_CSV = """review,rating,date,bank,source
@@ -52,10 +53,12 @@ def test_analysis_takes_a_dictionary_of_ones_own_and_insights_one_bank(spark, aw
     (tmp_path / "clean.csv").write_text("review,rating,date,bank,source\nlogin,5,,A,S\nfees,1,,B,S\n")
     clean, themes, output = (str(tmp_path / name) for name in ("clean.csv", "themes.csv", "out"))
 
-    analyse.analyse_reviews(spark, clean, awkward_dir, output, themes)
+    crosstab = analyse.analyse_reviews(spark, clean, awkward_dir, output, themes).reports["theme_crosstab"]
     summary = insights.build_insights(spark, f"{output}/reviews", awkward_dir, output, bank="B").rows
 
     assert_rows(summary, [("B", 1, 1.0, 0.0, 0.0, 0.0, "Prices")])
+    assert crosstab.columns == ["bank", "prices", "general", "other"]
+    assert_rows(crosstab, [("A", 0, 1, 0), ("B", 1, 0, 0)])
 
 
 def test_exploration_keeps_incomplete_reviews_and_small_banks(spark, clean_path, awkward_dir, tmp_path):
@@ -98,3 +101,11 @@ def test_end_to_end_resumes_with_the_stage_that_failed(spark, awkward_dir, tmp_p
 
     job().run("collect")
     assert job().finished == ["collect"]
+
+
+def test_end_to_end_starts_afresh_once_more_reviews_have_landed(spark, awkward_dir, tmp_path):
+    write_rows(tmp_path / "apps.parquet", "apps", [("app", "A", 1)])
+    job = EndToEnd(spark, str(tmp_path / "landed"), str(tmp_path / "apps.parquet"), awkward_dir, str(tmp_path / "out"))
+    for landed in (1, 2):
+        write_rows(tmp_path / "landed" / f"{landed}.parquet", "landed_reviews", [fetch(landed)])
+        assert_rows(job.run().rows.select("bank", "total_reviews"), [("A", landed)])
