@@ -1,16 +1,23 @@
 """What the streaming jobs share: reading arriving files, and applying every micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import date
+from heapq import nlargest
+from itertools import chain, pairwise
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.functions.dates import day_of
 from starsift.sources import files, scratch
 from starsift.sources.store import KeyedTable, TableStore
 
 FILES_PER_BATCH = 1_000
+MAX_RANGES = 32
+MAX_LOOKED_UP_KEYS = 1_000
 
 
 class StreamJob(ABC):
@@ -69,17 +76,54 @@ class StreamJob(ABC):
             self.store.notes[note] = batch_id
 
 
+def day_ranges(rows: DataFrame, time: str) -> list[tuple[date, date]]:
+    """The days of ``time`` as ranges, first and last included. Only the widest gaps part them if they are many."""
+    # The calendar bounds the number of days.
+    days = sorted(day for (day,) in rows.select(day_of(F.col(time))).distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def touches(ranges: Sequence[tuple[date, date]], start: str, end: str, margin_minutes: int = 0) -> Column:
+    """Whether the time from ``start`` to ``end`` comes within the margin of any range of days.
+
+    The condition compares columns with constants only, so Parquet skips the files and pages that lie elsewhere.
+    """
+    margin = f"INTERVAL {margin_minutes} MINUTES"
+    conditions = [
+        f"{end} >= TIMESTAMP_NTZ'{first}' - {margin} AND {start} < TIMESTAMP_NTZ'{last}' + INTERVAL 1 DAY + {margin}"
+        for first, last in ranges
+    ]
+    return F.expr(" OR ".join(conditions) or "false")
+
+
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a ``table`` sorted by ``key`` that have a key of ``batch``, which holds each once.
+
+    A small batch's keys are pushed into the scan, which then reads only their pages. A large one is joined.
+    """
+    keys = [value for (value,) in batch.select(key).take(MAX_LOOKED_UP_KEYS + 1)]
+    if len(keys) > MAX_LOOKED_UP_KEYS:
+        return table.join(batch, key, "left_semi")
+    # Parquet judges a long IN list by its extremes alone, so the keys are given as a balanced tree of ORs.
+    conditions = [F.col(key) == value for value in keys] or [F.lit(False)]
+    while len(conditions) > 1:
+        conditions = [*conditions[2:], conditions[0] | conditions[1]]
+    return table.where(conditions[0])
+
+
 def first_sightings(store: TableStore, table: str, events: DataFrame, time: str) -> DataFrame:
     """Record the distinct events, which hold no nulls, in ``table`` and return those it did not have.
 
-    Unlike streaming de-duplication this reduces copies before the shuffle and keeps nothing in memory.
-    Only the part of the table within the batch's span of ``time`` is read.
+    Unlike streaming de-duplication this reduces copies before the shuffle and keeps nothing in memory. The table
+    is sorted by ``time`` and read only on the batch's own days, so one stray old row does not pull in the history.
     """
-    seen = KeyedTable(table, events.schema.toDDL(), lambda rows: rows.distinct().sortWithinPartitions(time))
+    seen = KeyedTable(table, events.schema.toDDL(), lambda rows: rows.distinct(), sort_by=(time, *events.columns))
     if not store.has(table):
         return seen.upsert(store, events)
     distinct = scratch.stage(events.distinct())
-    span = distinct.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    in_span = F.col(time).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    repeated = seen.unmerged(store).where(in_span).join(distinct, events.columns, "left_semi")
+    nearby = seen.unmerged(store).where(touches(day_ranges(distinct, time), time, time))
+    repeated = nearby.join(distinct, events.columns, "left_semi")
     return seen.upsert(store, distinct.join(repeated, events.columns, "left_anti"))

@@ -12,13 +12,14 @@ from starsift.operators.groups import last_per_key
 from starsift.operators.totals import known_totals
 from starsift.sources import scratch
 from starsift.sources.store import KeyedTable
-from starsift.streaming.base import StreamJob, first_sightings
+from starsift.streaming.base import StreamJob, day_ranges, first_sightings, touches, with_keys_of
 
 LATE_AFTER_HOURS = 168
 BURST_GAP_MINUTES = 60
 MIN_BURST_SIZE = 2
 
 _STAR_COLUMNS = {stars: f"stars_{stars}" for stars in STARS}
+_RUN_SCHEMA = "app_id STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, complaints BIGINT"
 
 
 def _latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ class CurrentRatings(StreamJob):
         "standing_ratings",
         "record_id STRING, app_id STRING, score INT, fetched_at TIMESTAMP_NTZ, ingest_seq BIGINT",
         _latest_fetches,
+        sort_by=("record_id",),
     )
     _PER_APP = (
         "app_id STRING, reviews BIGINT, "
@@ -48,7 +50,7 @@ class CurrentRatings(StreamJob):
         """Withdraw the stars that the batch's reviews had, and add those they have now."""
         standing = self._STANDING.unmerged(self.store)
         arrived = self._STANDING.upsert(self.store, batch)
-        before = scratch.stage(_latest_fetches(standing.join(arrived, "record_id", "left_semi")))
+        before = scratch.stage(_latest_fetches(with_keys_of(standing, arrived, "record_id")))
         after = _latest_fetches(before.unionByName(arrived))
         changes = self._star_counts(after, 1).union(self._star_counts(before, -1))
         counts = self.result().select(*changes.columns).union(changes)
@@ -141,16 +143,25 @@ def join_runs(runs: DataFrame) -> DataFrame:
     return joined.drop("run")
 
 
+def _outermost(runs: DataFrame) -> DataFrame:
+    """Drop the runs that have since grown into, or been joined with, a larger one."""
+    widest_first = Window.partitionBy("app_id").orderBy("first_at", F.desc("last_at"), F.desc("complaints"))
+    reached = F.max("last_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return runs.withColumn("inside", F.col("last_at") <= reached).where("inside IS NOT TRUE").drop("inside")
+
+
 class ComplaintBursts(StreamJob):
     """An outage alarm: runs of one- and two-star reviews of an app, each within an hour of the last.
 
     Complaints in the same stretch of the gap's length always belong together, so they are summed per
     stretch first. An app's window then holds at most a row or two per hour, however many complaints it has.
+    A batch reads only the runs near its own days, and writes only those that it changes.
     """
 
     name = "complaint_bursts"
     input_schema = schemas.LANDED_REVIEWS
-    _RUNS = "app_id STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, complaints BIGINT"
+    _RUNS = KeyedTable("complaint_runs", _RUN_SCHEMA, _outermost, sort_by=("first_at", "app_id"))
+    _ALERTS = KeyedTable(name, _RUN_SCHEMA, _outermost)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_complaint(F.col("score"))).select("app_id", "record_id", "posted_at").dropna()
@@ -161,9 +172,11 @@ class ComplaintBursts(StreamJob):
         new_runs = complaints.groupBy("app_id", stretch.alias("stretch")).agg(
             F.min("posted_at"), F.max("posted_at"), F.count("*")
         )
-        known_runs = self.store.read("complaint_runs", self._RUNS)
-        runs = self.store.replace("complaint_runs", join_runs(known_runs.union(new_runs.drop("stretch"))))
-        self.store.replace(self.name, runs.where(F.col("complaints") >= MIN_BURST_SIZE))
+        near = touches(day_ranges(complaints, "posted_at"), "first_at", "last_at", BURST_GAP_MINUTES)
+        nearby = self._RUNS.unmerged(self.store).where(near).join(complaints.select("app_id").distinct(), "app_id")
+        known_runs = scratch.stage(_outermost(nearby))
+        changed = self._RUNS.upsert(self.store, join_runs(known_runs.union(new_runs.drop("stretch"))).subtract(known_runs))
+        self._ALERTS.upsert(self.store, changed.where(F.col("complaints") >= MIN_BURST_SIZE))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.name, self._RUNS)
+        return self._ALERTS.read(self.store)

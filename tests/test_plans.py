@@ -5,9 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from starsift.jobs.analyse import described_records
 from starsift.operators import cleaning, collection, keywords, reports
+from starsift.operators.ordering import KeyRanges
+from starsift.operators.themes import built_in_themes
 from starsift.sources.resources import load_analyser, load_cleaner
-from starsift.sources.tables import read_table, spread
+from starsift.sources.tables import read_table, spread, table_path
+from starsift.streaming.base import with_keys_of
+from tests.building import frame
 
 
 @pytest.fixture
@@ -67,3 +72,27 @@ def test_a_report_reads_only_the_columns_it_uses(spark, awkward_dir, plan_of):
 def test_an_input_that_fills_the_cores_is_not_shuffled_to_spread_it(spark, plan_of):
     cores = spark.sparkContext.defaultParallelism
     assert shuffles(plan_of(spread(spark.range(1_000, numPartitions=cores)))) == 0
+
+
+def scans(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE))
+
+
+def test_the_analysis_job_reads_and_shuffles_the_texts_once(spark, awkward_dir, plan_of):
+    records = table_path(awkward_dir, "csv_records")
+    plan = plan_of(described_records(spark, records, awkward_dir, built_in_themes(), cleaning.is_complete()))
+    assert (scans(plan), shuffles(plan)) == (1, 1)
+    assert "rangepartitioning" not in plan
+
+
+def test_a_load_numbers_the_fact_on_its_way_from_the_input(spark, awkward_dir, plan_of):
+    reviews = read_table(spark, awkward_dir, "labelled_reviews")
+    plan = plan_of(KeyRanges(reviews, "review_id").number(reviews, into="review_id"))
+    assert (scans(plan), shuffles(plan)) == (1, 1)
+    assert "labelled_reviews.parquet" in plan
+
+
+def test_a_small_batch_pushes_its_keys_into_the_scan_of_the_history(spark, awkward_dir, plan_of):
+    batch = frame(spark, [("r1",), ("r2",)], "record_id STRING")
+    plan = plan_of(with_keys_of(read_table(spark, awkward_dir, "landed_reviews"), batch, "record_id"))
+    assert "Or(EqualTo(record_id,r1),EqualTo(record_id,r2))" in plan

@@ -1,18 +1,20 @@
 """Streaming jobs give the result of their SQL statement whatever the batching, order and restarts."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift import schemas
 from starsift.sources.resources import load_analyser
 from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table, table_path
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import monitors, reviews
+from starsift.streaming.base import day_ranges, touches
 from tests.awkward import awkward_tables, write_rows
-from tests.building import NEW_YEAR, fetch
+from tests.building import NEW_YEAR, fetch, frame
 from tests.comparing import assert_matches_sql, assert_rows
 
 JOBS = {
@@ -110,3 +112,21 @@ def test_a_row_is_late_only_after_a_full_week(deliver):
     job = deliver(monitors.DailyRatings, fetch(1, fetched_at=week_later), fetch(2, fetched_at=just_late))
     assert_rows(job.result(), [("app", NEW_YEAR.date(), 1, 0, 5.0)])
     assert_rows(job.late_rows().select("ingest_seq"), [(2,)])
+
+
+def test_a_batch_with_one_very_old_row_touches_only_its_own_days(spark, deliver):
+    def complaint(number: int, posted_at: datetime) -> tuple:
+        return fetch(number, score=1, posted_at=posted_at)
+
+    history = [complaint(n, NEW_YEAR - timedelta(days=n // 2, minutes=n % 2 + 1)) for n in range(200)]
+    deliver(monitors.ComplaintBursts, *history)
+    batch = [complaint(500, datetime(1970, 1, 1)), complaint(501, NEW_YEAR)]
+
+    job = deliver(monitors.ComplaintBursts, *batch)
+
+    days = day_ranges(frame(spark, batch, schemas.LANDED_REVIEWS), "posted_at")
+    assert days == [(date(1970, 1, 1),) * 2, (NEW_YEAR.date(),) * 2]
+    assert frame(spark, history, schemas.LANDED_REVIEWS).where(touches(days, "posted_at", "posted_at")).isEmpty()
+    rewritten = (spark.read.parquet(job.store.paths(table)[-1]) for table in ("complaint_runs", "complaint_bursts"))
+    assert [sorted(row.complaints for row in runs.collect()) for runs in rewritten] == [[1, 3], [3]]
+    assert_rows(job.result().groupBy("complaints").count(), [(2, 99), (3, 1)])
