@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import with_column_once
 from starsift.functions.text import words_and_pairs
 
 FEATURES = 2**18
@@ -23,6 +26,24 @@ def _with_terms(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("terms", words_and_pairs(words))
 
 
+def _class_means(examples: DataFrame, classes: int) -> DataFrame:
+    """One row per class with its ``size`` and mean ``features``, which is all that naive Bayes needs.
+
+    Features are summed sparsely, by as many tasks as read the examples. At most ``FEATURES`` sums per class remain.
+    Each class also gets one empty example, which smooths the priors and keeps a class without rows in its place.
+    """
+    vectors = with_column_once(examples, "vector", F.unwrap_udt("features"))
+    # An extra last feature, which every example has, counts the examples.
+    entries = F.arrays_zip(F.array_append("vector.indices", FEATURES), F.array_append("vector.values", 1.0))
+    sums = vectors.select("label", F.inline(entries).alias("index", "value")).groupBy("label", "index").sum("value")
+    labels, indices, values = (column.to_numpy() for column in sums.toArrow().columns)
+    totals = np.zeros((classes, FEATURES + 1))
+    totals[labels, indices] = values
+    sizes = totals[:, -1] + 1
+    means = pa.table({"label": np.arange(classes), "size": sizes, "mean": list(totals[:, :-1] / sizes[:, None])})
+    return examples.sparkSession.createDataFrame(means).select("label", "size", array_to_vector("mean").alias("features"))
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """Naive Bayes over words, emoji and their adjacent pairs, which capture negation.
@@ -36,20 +57,16 @@ class TextClassifier:
     @classmethod
     def fit(cls, rows: DataFrame, label: str, classes: Sequence[str], text: str = "review") -> "TextClassifier":
         """Learn from the rows whose ``label``, as text, is one of ``classes``."""
-        names = F.lit(list(classes))
-        examples = rows.select(text, F.col(label).cast("string").alias("name")).where(F.col("name").isin(*classes))
-        # One empty example per class smooths the priors, and keeps a class that has no rows in its place.
-        padded = examples.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(names)))
-        number = F.array_position(names, F.col("name")) - 1
-        stages = [
+        number = F.array_position(F.lit(list(classes)), F.col(label).cast("string")) - 1
+        examples = _with_terms(rows.select(text, number.alias("label")), text).where(F.col("label") >= 0)
+        encoders = [
             HashingTF(inputCol="terms", outputCol="held", numFeatures=FEATURES, binary=True),
             Normalizer(inputCol="held", outputCol="features"),
-            NaiveBayes(smoothing=SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes)),
         ]
-        training = _with_terms(padded, text).select("terms", number.alias("label"))
-        # Every task hands on a dense vector per class, so there should be no more tasks than cores.
-        return cls(Pipeline(stages=stages).fit(training.coalesce(rows.sparkSession.sparkContext.defaultParallelism)))
+        means = _class_means(PipelineModel(encoders).transform(examples), len(classes))
+        bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="size").fit(means)
+        decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
+        return cls(PipelineModel([*encoders, bayes, decoder]))
 
     @classmethod
     def load(cls, path: str) -> "TextClassifier":

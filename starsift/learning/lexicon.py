@@ -1,93 +1,61 @@
 """Learning a sentiment lexicon for the domain: one weight per word, fitted to the raters' scores."""
 
-import math
-
-import pyarrow as pa
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import is_finite
 from starsift.functions.text import letter_words
-from starsift.learning.vocabulary import word_encoder
-from starsift.operators.cleaning import union_batches
+from starsift.operators.lookup import WordLookup
 from starsift.sources import scratch
 
-MAX_WORDS_PER_FIT = 500_000
-_FIT_TOLERANCE = 1e-3
-# The relative fall in loss over a sweep of all blocks at which they count as settled.
-_SETTLED = 1e-4
+MAX_STEPS = 200
+# The relative fall in loss below which a step counts as the last.
+_SETTLED = 5e-4
 
 
-def learn_lexicon(
-    reviews: DataFrame, min_reviews: int = 5, penalty: float = 10.0, max_words_per_fit: int = MAX_WORDS_PER_FIT
-) -> DataFrame:
+def learn_lexicon(reviews: DataFrame, min_reviews: int = 5, penalty: float = 10.0) -> DataFrame:
     """Weights whose sum over a review's distinct words comes close to its ``sentiment_score``.
 
     They minimise the squared errors plus ``penalty`` times the squared weights, over all words that
-    ``min_reviews`` reviews hold. MLlib sends the weights of a fit to every task, so a larger vocabulary is
-    fitted in blocks: each in turn takes up what the others leave unexplained, until the loss has settled.
+    ``min_reviews`` reviews hold. The solver is conjugate gradients, scaled by how common each word is. Its vectors
+    are columns of one table with a row per word, so the vocabulary may be of any size. A step reads the reviews
+    once and writes only that table.
     """
     scored = reviews.where(F.col("review").isNotNull() & is_finite(F.col("sentiment_score")))
     words = F.array_distinct(letter_words(F.col("review"), min_length=2))
-    # An example without words or score adds no loss, but keeps MLlib from ignoring a word that all hold.
-    blank = reviews.sparkSession.range(1, numPartitions=1).select(F.array(), F.lit(0.0))
-    examples = scratch.checkpoint(scored.select(words, "sentiment_score").union(blank).toDF("words", "label"))
-
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("reviews"))
-    vocabulary = scratch.checkpoint(counts.where(F.col("reviews") >= min_reviews))
-    size = vocabulary.count()
-    if size == 0:
-        return vocabulary.withColumn("weight", F.lit(0.0))
-    if size <= max_words_per_fit:
-        weights, _, _ = _fit_block(examples, vocabulary, penalty)
-    else:
-        block_count = math.ceil(size / max_words_per_fit)
-        blocks = [vocabulary.where(F.pmod(F.hash("word"), F.lit(block_count)) == n) for n in range(block_count)]
-        weights = _fit_in_turn(examples, [block for block in blocks if not block.isEmpty()], penalty)
-    return vocabulary.join(weights, "word")
-
-
-def _fit_ridge(examples: DataFrame, penalty: float) -> LinearRegressionModel:
-    # MLlib averages the errors and divides its penalty by the spread of the labels; both are undone here.
-    count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-    learner = LinearRegression(
-        regParam=penalty * spread / count,
-        fitIntercept=False,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=1_000,
-        tol=_FIT_TOLERANCE,
-    )
-    return learner.fit(examples)
-
-
-def _fit_block(examples: DataFrame, words: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame, float]:
-    """Fit ``label`` by the given words: their weights, the examples with a ``prediction``, and the penalty."""
-    encoder = word_encoder(words)
-    encoded = encoder.transform(examples)
-    model = _fit_ridge(encoded, penalty)
-    coefficients = model.coefficients.toArray()
-    weights = examples.sparkSession.createDataFrame(pa.table({"word": encoder.vocabulary, "weight": coefficients}))
-    return weights, model.transform(encoded).drop("features"), penalty * float(coefficients @ coefficients)
-
-
-def _fit_in_turn(examples: DataFrame, blocks: list[DataFrame], penalty: float) -> DataFrame:
-    """Block coordinate descent. Each example queues what every block contributes, next to be refitted first."""
-    state = examples.select(
-        "words", F.col("label").alias("residual"), F.array_repeat(F.lit(0.0), len(blocks)).alias("parts")
-    )
-    loss = math.inf
-    while True:
-        weights, penalties = [], 0.0
-        for block in blocks:
-            unexplained = state.withColumn("label", F.col("residual") + F.col("parts")[0])
-            block_weights, fitted, block_penalty = _fit_block(unexplained, block, penalty)
-            parts = F.array_append(F.slice("parts", 2, len(blocks)), F.col("prediction"))
-            residual = F.col("label") - F.col("prediction")
-            state = scratch.checkpoint(fitted.select("words", residual.alias("residual"), parts.alias("parts")))
-            weights.append(scratch.checkpoint(block_weights))
-            penalties += block_penalty
-        earlier_loss, loss = loss, state.agg(F.sum(F.col("residual") ** 2)).first()[0] + penalties
-        if earlier_loss - loss <= _SETTLED * loss:
-            return union_batches(*weights)
+    examples = scratch.checkpoint(scored.select(words.alias("words"), F.col("sentiment_score").alias("score")))
+    loss = examples.agg(F.sum(F.col("score") ** 2)).first()[0]
+
+    uses = examples.select(F.explode("words").alias("word"), "score")
+    vocabulary = uses.groupBy("word").agg(F.count("*").alias("reviews"), F.sum("score").alias("residual"))
+    residual, direction, effect = F.col("residual"), F.col("direction"), F.col("effect")
+    scale = F.col("reviews") + penalty
+    state = scratch.stage(vocabulary.where(F.col("reviews") >= min_reviews))
+    state = state.withColumns({"weight": F.lit(0.0), "direction": residual / scale})
+
+    for _ in range(MAX_STEPS):
+        state = scratch.stage(_with_effect(state, examples, penalty))
+        products = (direction * effect, residual * residual / scale, residual * effect / scale, effect * effect / scale)
+        curvature, remaining, overlap, effect_size = state.agg(*map(F.sum, products)).first()
+        if not curvature:
+            break
+        step = remaining / curvature
+        carry_over = (remaining - 2 * step * overlap + step**2 * effect_size) / remaining
+        state = state.withColumns({"weight": F.col("weight") + step * direction, "residual": residual - step * effect})
+        state = state.withColumn("direction", residual / scale + carry_over * direction)
+        loss -= step * remaining
+        if step * remaining <= _SETTLED * loss:
+            break
+    return state.select("word", "reviews", "weight")
+
+
+def _with_effect(state: DataFrame, examples: DataFrame, penalty: float) -> DataFrame:
+    """Add by how much each word's residual falls if the weights move by ``direction``."""
+
+    def summed(_: Column, directions: Column) -> Column:
+        return F.aggregate(directions, F.lit(0.0), lambda total, one: total + F.coalesce(one, F.lit(0.0)))
+
+    moved = WordLookup(state.select("word", "direction")).apply(examples, F.col("words"), "change", summed)
+    changes = moved.select(F.explode("words").alias("word"), "change").groupBy("word").agg(F.sum("change").alias("change"))
+    effect = F.col("change") + penalty * F.col("direction")
+    return state.join(changes, "word").withColumn("effect", effect).drop("change")

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant, following, indices
 from starsift.operators.groups import first_per_key, top_per_group
+from starsift.operators.joins import hot_keys, salted_join
 from starsift.operators.lookup import WordLookup
 from starsift.sources import scratch
 
 MIN_SIMILARITY = 0.05
+# A variant or misspelling has its spelling to speak for it. A synonym has only its use, so it must show more.
+MIN_SYNONYM_SIMILARITY = 0.4
+MIN_SYNONYM_CONTEXTS = 4
 MIN_SYNONYM_OCCURRENCES = 5
+_EVIDENCE = ("similarity", "shared_contexts", "occurrences")
 _CONTEXT_SMOOTHING = 0.75
 _MIN_LENGTH_FOR_SLIPS = 4
 _USES = "ARRAY<STRUCT<before: STRING, unit: STRING, after: STRING>>"
@@ -28,7 +33,7 @@ def keyword_neighbours(rows: DataFrame, themes: DataFrame, text: str = "review",
     """For each theme keyword, the words used most like it, ranked within each ``relation``.
 
     A ``variant`` contains the keyword, so the dictionary already matches it. A ``misspelling`` is a rarer
-    word one typing slip away, or with letters stretched. A ``synonym`` is any other word that is not rare.
+    word one typing slip away, or with letters stretched. A ``synonym`` is another word with much the same company.
     A keyword that is only a stem borrows the meaning of the commonest word that starts with it.
     """
     keywords = themes.select("keyword").distinct().withColumn("words", _words(F.col("keyword")))
@@ -38,7 +43,7 @@ def keyword_neighbours(rows: DataFrame, themes: DataFrame, text: str = "review",
     credible = similar.where(F.col("similarity") >= MIN_SIMILARITY).withColumn("relation", _relation()).dropna()
     leading = top_per_group(credible, ["keyword", "relation"], [F.desc("similarity"), "unit"], top)
     return leading.join(themes.select("theme", "keyword").distinct(), "keyword").select(
-        "theme", "keyword", "relation", "position", F.col("unit").alias("suggestion"), "similarity", "occurrences"
+        "theme", "keyword", "relation", "position", F.col("unit").alias("suggestion"), *_EVIDENCE
     )
 
 
@@ -74,7 +79,9 @@ def _weighted_contexts(counts: DataFrame) -> DataFrame:
     per_context = scratch.stage(counts.groupBy("context").agg((F.sum("count") ** _CONTEXT_SMOOTHING).alias("mass")))
     all_mass = per_context.agg(F.sum("mass")).scalar()
     information = F.log(F.col("count") / F.col("unit_count") / F.col("mass") * all_mass)
-    weighted = counts.join(per_unit, "unit").join(per_context, "context").withColumn("weight", information)
+    with_units = salted_join(counts, per_unit, ["unit"])
+    weighted = salted_join(with_units, per_context, ["context"], hot=hot_keys(counts, ["context"]))
+    weighted = weighted.withColumn("weight", information)
     # Every occurrence has two contexts.
     occurrences = (F.col("unit_count") / 2).cast("bigint").alias("occurrences")
     return weighted.where(F.col("weight") > 0).select("unit", "context", "weight", occurrences)
@@ -88,9 +95,9 @@ def _similarities(keywords: DataFrame, vectors: DataFrame) -> DataFrame:
     keyword_weight = (F.col("weight") / F.col("norm")).alias("keyword_weight")
     keyword_vectors = scratch.stage(anchored.select("keyword", "anchor_occurrences", "context", keyword_weight))
     products = (
-        vectors.join(keyword_vectors, "context")
+        salted_join(vectors, keyword_vectors, ["context"], "inner")
         .groupBy("keyword", "anchor_occurrences", "unit")
-        .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("product"))
+        .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("product"), F.count("*").alias("shared_contexts"))
     )
     compared = products.where(F.col("unit") != F.col("keyword")).join(units, "unit")
     return compared.withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
@@ -123,8 +130,13 @@ def _relation() -> Column:
         word.startswith(F.left(keyword, F.lit(1))) & (unstretched(keyword) == unstretched(word))
     )
     is_part = F.array_contains(F.split(keyword, " "), word)
+    is_used_alike = (
+        (F.col("similarity") >= MIN_SYNONYM_SIMILARITY)
+        & (F.col("shared_contexts") >= MIN_SYNONYM_CONTEXTS)
+        & (F.col("occurrences") >= MIN_SYNONYM_OCCURRENCES)
+    )
     return (
         F.when(word.contains(keyword), "variant")
         .when(looks_alike & (F.col("occurrences") < F.col("anchor_occurrences")), "misspelling")
-        .when(~is_part & (F.col("occurrences") >= MIN_SYNONYM_OCCURRENCES), "synonym")
+        .when(~is_part & is_used_alike, "synonym")
     )

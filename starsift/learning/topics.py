@@ -1,65 +1,93 @@
-"""Topics found without a dictionary, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Topics found without a dictionary, by a mixture of word distributions fitted with EM (Nigam et al., 2000).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+A review is short and mostly about one thing, which is what this model assumes. The model is a table with a row per
+word and every pass reads every document, so neither the vocabulary nor the fit is cut.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant, with_column_once
-from starsift.learning.vocabulary import common_words, restrict_to, word_encoder
+from starsift.functions.arrays import let, with_column_once
+from starsift.operators.groups import top_per_group
+from starsift.operators.lookup import WordLookup
 from starsift.sources import scratch
-from starsift.sources.tables import empty_table
 
-_TOPIC_SHARES = "bank STRING, topic INT, leading_words STRING, share DOUBLE, reviews BIGINT"
+PASSES = 10
+SMOOTHING = 0.1
 
 
 def topic_shares(
-    documents: DataFrame,
-    topics: int = 10,
-    vocabulary_size: int = 5_000,
-    min_documents: int = 3,
-    top_words: int = 8,
-    seed: int = 0,
+    documents: DataFrame, topics: int = 10, top_words: int = 8, passes: int = PASSES, seed: int = 0
 ) -> DataFrame:
     """One row per bank and topic, from one model of all banks' documents.
 
-    ``share`` is the topic's mean weight in the bank's documents, and sums to 1 per bank. ``reviews``
-    counts the documents in which it is the strongest. Documents without a vocabulary word have no topic.
+    ``share`` is the topic's mean probability in the bank's documents with words, and sums to 1 per bank.
+    ``reviews`` counts the documents in which it is the likeliest. Those without any word are counted in a row with
+    a null topic, so a bank's ``reviews`` add up to its documents.
     """
-    documents = scratch.checkpoint(documents.select("bank", "words"))
-    common = common_words(documents, vocabulary_size, min_documents)
-    if common.isEmpty():
-        return empty_table(documents.sparkSession, _TOPIC_SHARES)
-
-    encoder = word_encoder(common)
-    encoded = scratch.checkpoint(encoder.transform(restrict_to(documents, common)).drop("words"))
-    model = _learner(topics, seed).fit(encoded)
-
-    vocabulary = constant(encoder.vocabulary, "ARRAY<STRING>")
-    names = F.array_join(F.transform("termIndices", lambda index: vocabulary[index]), ", ")
-    described = model.describeTopics(top_words).select("topic", names.alias("leading_words"))
-    shares = _shares_per_bank(model.transform(encoded))
-    return shares.join(described, "topic").select("bank", "topic", "leading_words", "share", "reviews")
-
-
-def _learner(topics: int, seed: int) -> LDA:
-    # Reviews are short and mostly about one thing, hence the small prior on topics per document.
-    # The mini-batches add up to two passes over the documents.
-    return LDA(
-        k=topics,
-        docConcentration=[0.1],
-        optimizeDocConcentration=False,
-        subsamplingRate=0.1,
-        maxIter=20,
-        learningOffset=1.0,
-        seed=seed,
+    documents = scratch.checkpoint(documents.select("bank", F.array_distinct("words").alias("words")))
+    worded = documents.where(F.size("words") > 0)
+    first_guess = F.pmod(F.xxhash64(F.lit(seed), F.array_max("words")), F.lit(topics))
+    mixed = worded.withColumn("mixture", F.array(*((first_guess == topic).cast("double") for topic in range(topics))))
+    for _ in range(passes):
+        counts = scratch.stage(_word_counts(mixed, topics))
+        mixed = _with_mixture(worded, counts, topics)
+
+    named = _shares_per_bank(mixed).join(_leading_words(counts, top_words), "topic")
+    wordless = documents.where(F.size("words") == 0).groupBy("bank").agg(F.count("*").alias("reviews"))
+    return named.unionByName(wordless, allowMissingColumns=True).select(
+        "bank", "topic", "leading_words", "share", "reviews"
     )
 
 
-def _shares_per_bank(inferred: DataFrame) -> DataFrame:
-    mixtures = with_column_once(inferred, "mixture", vector_to_array(F.col("topicDistribution")))
+def _per_topic(column: str, topics: int) -> Column:
+    return F.array(*(F.sum(F.col(column)[topic]) for topic in range(topics)))
+
+
+def _word_counts(mixed: DataFrame, topics: int) -> DataFrame:
+    """How many documents of each topic hold each word. The null word, which all hold, counts the documents."""
+    uses = mixed.select(F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word"), "mixture")
+    return uses.groupBy("word").agg(_per_topic("mixture", topics).alias("counts"))
+
+
+def _with_mixture(documents: DataFrame, counts: DataFrame, topics: int) -> DataFrame:
+    """Add each topic's probability for each document."""
+    sums = counts.groupBy(F.col("word").isNull()).agg(F.count("*"), _per_topic("counts", topics)).collect()
+    if not sums:
+        return with_column_once(documents, "mixture", F.array_repeat(F.lit(1 / topics), topics))
+    (_, vocabulary, word_totals), (_, _, sizes) = sorted(sums)
+    priors = F.lit([math.log(size + 1) for size in sizes])
+    log_chances = F.array(
+        *(F.log((F.col("counts")[at] + SMOOTHING) / (total + SMOOTHING * vocabulary)) for at, total in enumerate(word_totals))
+    )
+
+    def mixture(_: Column, per_word: Column) -> Column:
+        return _softmax(F.aggregate(per_word, priors, lambda total, one: F.zip_with(total, one, lambda a, b: a + b)))
+
+    lookup = WordLookup(counts.dropna(subset="word").select("word", log_chances))
+    return lookup.apply(documents, F.col("words"), "mixture", mixture)
+
+
+def _softmax(scores: Column) -> Column:
+    def shares(weights: Column) -> Column:
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return let(total, lambda bound: F.transform(weights, lambda weight: weight / bound))
+
+    return let(let(scores, lambda bound: F.transform(bound, lambda one: F.exp(one - F.array_max(bound)))), shares)
+
+
+def _leading_words(counts: DataFrame, top_words: int) -> DataFrame:
+    cells = counts.dropna(subset="word").select("word", F.posexplode("counts").alias("topic", "count"))
+    leading = top_per_group(cells, ["topic"], [F.round("count", 6).desc(), "word"], top_words)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("leading_words"))
+
+
+def _shares_per_bank(mixed: DataFrame) -> DataFrame:
     strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).alias("strongest")
-    weights = mixtures.select("bank", strongest, F.posexplode("mixture").alias("topic", "weight"))
+    weights = mixed.select("bank", strongest, F.posexplode("mixture").alias("topic", "weight"))
     return weights.groupBy("bank", "topic").agg(
         F.avg("weight").alias("share"), F.count_if(F.col("topic") == F.col("strongest")).alias("reviews")
     )

@@ -16,6 +16,8 @@ from starsift.learning.clusters import cluster_documents
 from starsift.learning.lexicon import learn_lexicon
 from starsift.learning.neighbours import keyword_neighbours
 from starsift.learning.topics import topic_shares
+from starsift.operators.lookup import INLINE_ENTRIES_SETTING
+from starsift.plans.learning import queries
 from starsift.sources.tables import read_table, table_path
 from tests.building import frame, labelled, texts
 from tests.comparing import assert_rows
@@ -80,7 +82,8 @@ def test_learned_lexicon_has_nearly_the_least_loss(spark, sample_dir):
     assert_near_least_loss(reviews, learn_lexicon(reviews))
 
 
-def test_a_lexicon_fitted_in_blocks_has_nearly_the_least_loss(spark):
+def test_a_lexicon_too_large_to_send_to_the_tasks_has_nearly_the_least_loss(spark, configure):
+    configure(INLINE_ENTRIES_SETTING, 0)
     worth = {"good": 0.5, "bad": -0.6, "fast": 0.2, "slow": -0.3, "fee": -0.1}
     drawn = [random.Random(n).sample(sorted(worth), 2) for n in range(60)]
     rows = [
@@ -88,7 +91,7 @@ def test_a_lexicon_fitted_in_blocks_has_nearly_the_least_loss(spark):
         for n, words in enumerate(drawn)
     ]
     reviews = frame(spark, [*rows, labelled(-1, sentiment_score=math.nan)], schemas.LABELLED_REVIEWS).coalesce(1)
-    assert_near_least_loss(reviews, learn_lexicon(reviews, max_words_per_fit=3))
+    assert_near_least_loss(reviews, learn_lexicon(reviews))
 
 
 def test_clusters_are_settled_and_explain_some_of_the_spread(spark, sample_dir, tmp_path):
@@ -115,10 +118,12 @@ def test_fewer_distinct_documents_than_clusters_each_get_their_own(spark):
 def test_topics_recover_two_planted_subjects(spark):
     subjects = {"A": ["login", "otp", "password", "pin"], "B": ["charge", "fee", "price", "tariff"]}
     rows = [(bank, random.Random(n).sample(words, 3)) for bank, words in subjects.items() for n in range(300)]
-    documents = frame(spark, [*rows, ("A", []), ("A", ["rare"])], "bank STRING, words ARRAY<STRING>")
+    documents = frame(spark, [*rows, ("C", []), ("C", ["rare"])], "bank STRING, words ARRAY<STRING>")
 
     shares = topic_shares(documents, topics=2, top_words=4).collect()
 
+    assert sum(row["reviews"] for row in shares if row["bank"] == "C") == 2
+    assert [tuple(row) for row in shares if row["topic"] is None] == [("C", None, None, None, 1)]
     for bank, words in subjects.items():
         minor, major = sorted((row for row in shares if row["bank"] == bank), key=lambda row: row["share"])
         assert sorted(major["leading_words"].split(", ")) == words
@@ -129,8 +134,9 @@ def test_topics_recover_two_planted_subjects(spark):
 def test_neighbours_are_words_used_alike_told_apart_by_their_spelling(spark):
     # Made-up reviews, some misspelt on purpose.
     uses = {"transfer": 20, "payment": 9, "transfre": 2, "traaansfer": 1, "transfers": 3, "rarity": 1}
-    contents = [f"my {word} failed" for word, times in uses.items() for _ in range(times)]
-    contents += ["add dark mode please", "add widgets please", "the activation code", "the signup code"] * 6
+    contents = [f"my {word} failed so this {word} hangs" for word, times in uses.items() for _ in range(times)]
+    contents += [f"add {wish} please we want {wish} soon" for wish in ("dark mode", "widgets")] * 6
+    contents += [f"the {step} code for {step} expired" for step in ("activation", "signup")] * 6
     entries = [(1, "T", keyword) for keyword in ("transfer", "dark mode", "activat", "unused", ":)")]
 
     found = keyword_neighbours(texts(spark, [*contents, "", None]), frame(spark, entries, schemas.THEMES))
@@ -145,3 +151,10 @@ def test_neighbours_are_words_used_alike_told_apart_by_their_spelling(spark):
         ("activat", "synonym", "signup"),
     ]
     assert_rows(found.select("keyword", "relation", "suggestion"), expected)
+
+
+def test_words_that_share_a_chance_context_are_not_offered_as_synonyms(spark, sample_dir):
+    found = queries.keyword_neighbours(spark, sample_dir).where("relation = 'synonym'")
+    synonyms = set(found.select("keyword", "suggestion").collect())
+    assert ("loan", "mortgage") in synonyms
+    assert not synonyms & {("ugly", "saturday"), ("ugly", "village"), ("cheap", "gold"), ("cheap", "campus")}
