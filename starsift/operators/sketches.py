@@ -20,8 +20,9 @@ def distinct_reviewers(landed: DataFrame, precision_bits: int = 14) -> DataFrame
     monthly = known.groupBy("app_id", month_label(day_of(F.col("posted_at"))).alias("month")).agg(
         F.hll_sketch_agg("reviewer_id", precision_bits).alias("sketch")
     )
-    merged = monthly.rollup("app_id", "month").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers"))
-    return merged.fillna({"month": "all"})
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers")
+    per_app = monthly.groupingSets([["app_id", "month"], ["app_id"]], "app_id", "month").agg(estimate)
+    return per_app.unionByName(monthly.agg(estimate), allowMissingColumns=True).fillna({"month": "all"})
 
 
 def sentiment_quantiles(reviews: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -24,7 +24,7 @@ def test_query_returns_what_its_sql_states(spark, name, sample_dir, awkward_dir,
 def test_query_without_sql_copes_with_odd_and_empty_tables(spark, name, awkward_dir, empty_dir):
     odd, empty = side_by_side(spark, [partial(QUERIES[name], spark, folder) for folder in (awkward_dir, empty_dir)])
     assert odd.collect()
-    assert not empty.collect()
+    assert empty.collect() == ([(None, "all", 0)] if name == "approx_distinct_reviewers" else [])
     assert empty.dtypes == odd.dtypes
 
 
