@@ -15,7 +15,7 @@ from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from starsift.jobs import analyse, history, ingest, insights, learn, load, maintain, resources
+from starsift.jobs import analyse, history, ingest, insights, learn, load, maintain, resources, update
 from starsift.jobs.end_to_end import EndToEnd
 from starsift.jobs.results import JobResult
 from starsift.operators.collection import DEFAULT_POLICY, CollectionPolicy
@@ -128,9 +128,11 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "backfill": ingest.backfill_reviews,
     "upsert-latest": history.upsert_latest_reviews,
     "edit-history": history.write_edit_history,
+    "import-csv": analyse.import_csv_files,
     "analyse": analyse.analyse_reviews,
     "explore": analyse.explore_reviews,
     "load": load.refresh_warehouse,
+    "update": update.update_warehouse,
     "seed-banks": load.seed_banks,
     "append": load.append_new_reviews,
     "merge-labels": load.merge_review_labels,
@@ -138,8 +140,10 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "verify": maintain.verify_warehouse,
     "check": check,
     "store-by-month": maintain.store_by_month,
+    "publish": maintain.publish_tables,
     "export": export,
     "insights": insights.build_insights,
+    "trend": insights.export_sentiment_trend,
     "dashboard": insights.build_dashboard_cube,
     "run": run_all,
     "train": train,
@@ -160,10 +164,14 @@ OPTION_HELP = {
     "block_on_rating": "also fail on ratings outside 1 to 5",
     "clean_path": "the five-column clean dataset, as CSV files or a Parquet table of records",
     "clean_paths": "locations of the clean dataset; the first that exists is read",
+    "csv_path": "a folder of headed CSV files",
     "data_dir": "the folder that holds the tables as <name>.parquet",
+    "database": "the catalog database in which banks and reviews get their names",
     "dumps_path": "JSON dump files, or a Parquet table of their lines",
     "enough": "the fallback storefront is used if the primary gives fewer reviews than this",
     "every": "keep watching at this interval, such as '1 minute'",
+    "fetched_before": "take only reviews fetched before this day",
+    "fetched_from": "take only reviews fetched from this day on",
     "held_out_from": "reviews from this day on are not trained on",
     "landed_path": "the Parquet table of fetched reviews",
     "model_dir": "a folder with model.onnx and tokenizer.json",
@@ -191,7 +199,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     elif name.endswith("_paths"):
         settings["nargs"] = "+"
     else:
-        settings["type"] = {int: int, date: date.fromisoformat}.get(annotation, str)
+        settings["type"] = {int: int, date: date.fromisoformat, date | None: date.fromisoformat}.get(annotation, str)
     parser.add_argument("--" + short_name.replace("_", "-"), **settings)
 
 

@@ -31,6 +31,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def snap_to_zero(value: Column) -> Column:
+    """0 in place of a value so near to it that it can only be cancellation error."""
+    return F.when(F.abs(value) <= 1e-12, 0.0).otherwise(value)
+
+
 def wide(count: Column) -> Column:
     """A count as a decimal, so that products of counts stay exact and cannot overflow."""
     return count.cast("decimal(18,0)")

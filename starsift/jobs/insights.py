@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
+from starsift.functions.numbers import snap_to_zero
 from starsift.jobs.results import JobResult, publish_reports
 from starsift.operators import reports
 from starsift.operators.keywords import raw_text_keywords
 from starsift.operators.totals import condense
-from starsift.sources import scratch
+from starsift.sources import scratch, wide_csv
 from starsift.sources.csv_files import read_analysed
 from starsift.sources.files import first_existing
 from starsift.sources.tables import read_table, spread, write_table
@@ -48,6 +49,16 @@ def build_insights(
     return JobResult(figures["bank_summary"], words | figures)
 
 
+def export_sentiment_trend(spark: SparkSession, analysed_path: str, output: str) -> JobResult:
+    """Write mean sentiment as a CSV table with a row per month and a column per bank to ``output/trend``.
+
+    Returns the cells as read back.
+    """
+    grid = reports.monthly_sentiment(read_analysed(spark, analysed_path))
+    wide_csv.write_trend(grid.withColumn("avg_sentiment", snap_to_zero(F.col("avg_sentiment"))), f"{output}/trend")
+    return JobResult(wide_csv.read_trend(spark, f"{output}/trend"))
+
+
 def build_dashboard_cube(spark: SparkSession, analysed_path: str, output: str) -> JobResult:
     """Write every combination and subtotal of bank, month and theme to ``output/cube``."""
     return JobResult(write_table(reports.dashboard_cube(read_analysed(spark, analysed_path)), f"{output}/cube"))

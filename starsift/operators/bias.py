@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
-from starsift.functions.numbers import is_star_rating
+from starsift.functions.numbers import is_star_rating, snap_to_zero
 from starsift.operators.collection import DEFAULT_POLICY, current_reviews, with_bank
 from starsift.operators.groups import top_per_group
 from starsift.operators.lookup import max_inline_entries
@@ -30,6 +30,20 @@ def language_filter_bias(landed: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+def negativity_bias(landed: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per bank, its mean rating against the mean of its days' means. The bias is negative if busy days rate lower."""
+    reviews = with_bank(_rated_reviews(landed, "posted_at").dropna(subset="posted_at"), apps)
+    days = reviews.groupBy("bank", day_of(F.col("posted_at"))).agg(F.count("*").alias("n"), F.sum("score").alias("stars"))
+    by_review, by_day = F.sum("stars") / F.sum("n"), F.avg(F.col("stars") / F.col("n"))
+    return days.groupBy("bank").agg(
+        F.sum("n").alias("reviews"),
+        F.count("*").alias("days"),
+        by_review.alias("rating_by_review"),
+        by_day.alias("rating_by_day"),
+        snap_to_zero(by_review - by_day).alias("bias"),
+    )
+
+
 def dedup_rating_bias(landed: DataFrame, apps: DataFrame) -> DataFrame:
     """Per bank, the mean rating before and after different people's equal texts are reduced to one."""
     reviews = with_bank(_rated_reviews(landed, "content", "ingest_seq").dropna(subset="content"), apps)

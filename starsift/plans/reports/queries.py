@@ -80,6 +80,12 @@ def monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_sentiment(_reviews(spark, data_dir))
 
 
+def sentiment_trend_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the sentiment trend, as read back from a CSV table with a column per bank."""
+    analysed = table_path(data_dir, "labelled_reviews")
+    return insights.export_sentiment_trend(spark, analysed, new_folder(spark, "trend")).rows
+
+
 def bank_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's insight card, with its three commonest themes."""
     return reports.bank_insights(_reviews(spark, data_dir))

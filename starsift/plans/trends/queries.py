@@ -30,6 +30,11 @@ def language_filter_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.language_filter_bias(_landed(spark, data_dir), read_table(spark, data_dir, "apps"))
 
 
+def negativity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far bad days, by drawing more reviews than others, pull down each bank's mean rating."""
+    return bias.negativity_bias(_landed(spark, data_dir), read_table(spark, data_dir, "apps"))
+
+
 def dedup_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How removing equal texts, such as many people writing "good", shifts each bank's mean rating."""
     return bias.dedup_rating_bias(_landed(spark, data_dir), read_table(spark, data_dir, "apps"))
