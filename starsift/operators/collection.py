@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.groups import last_per_key, top_per_group
+from starsift.sources import scratch
 
 FETCH_ORDER = ("fetched_at", "ingest_seq")
 
@@ -47,12 +48,16 @@ def tag_provenance(rows: DataFrame, apps: DataFrame, policy: CollectionPolicy =
 
 
 def newest_per_app(landed: DataFrame, limit: int = DEFAULT_POLICY.per_storefront) -> DataFrame:
-    """The newest reviews of each app, language and storefront, each as last fetched, with its position."""
+    """The newest reviews of each app, language and storefront, each as last fetched, with its position.
+
+    They are chosen without their texts, which are then fetched by ``ingest_seq`` for the winners alone.
+    """
     request = ["app_id", "lang", "country"]
-    review = ["record_id", "content", "score", "posted_at"]
-    latest = last_per_key(landed.select(*request, *review, *FETCH_ORDER), [*request, "record_id"], FETCH_ORDER)
-    newest = top_per_group(latest, request, [F.desc_nulls_last("posted_at"), "record_id"], limit)
-    return newest.select(*request, "position", *review)
+    fetches = landed.select(*request, "record_id", "posted_at", *FETCH_ORDER)
+    latest = last_per_key(fetches, [*request, "record_id"], FETCH_ORDER)
+    newest = scratch.stage(top_per_group(latest, request, [F.desc_nulls_last("posted_at"), "record_id"], limit))
+    with_texts = landed.select("ingest_seq", "content", "score").join(newest, "ingest_seq")
+    return with_texts.select(*request, "position", "record_id", "content", "score", "posted_at")
 
 
 def _requested(landed: DataFrame, apps: DataFrame, policy: CollectionPolicy) -> DataFrame:

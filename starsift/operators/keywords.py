@@ -75,12 +75,9 @@ def tfidf_matrix(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     idf_by_term = F.map_from_entries(F.collect_list(F.struct("term", "idf")))
     fitted = scratch.stage(vocabulary.groupBy("bank").agg(idf_by_term.alias("idf")))
 
-    def weighed(terms: Column) -> Column:
-        def cell(term: Column) -> Column:
-            count = F.size(terms) - F.size(F.array_remove(terms, term))
-            return F.struct(term.alias("term"), (count * F.col("idf")[term]).alias("weight"))
-
-        return F.transform(F.array_intersect(F.map_keys("idf"), terms), cell)
+    def cell(counted: Column) -> Column:
+        term = counted["value"]
+        return F.struct(term.alias("term"), (counted["times"] * F.col("idf")[term]).alias("weight"))
 
     def normalised(cells: Column) -> Column:
         squares = F.aggregate(cells, F.lit(0.0), lambda total, cell: total + cell["weight"] * cell["weight"])
@@ -89,7 +86,8 @@ def tfidf_matrix(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
             lambda norm: F.transform(cells, lambda cell: cell.withField("weight", cell["weight"] / norm)),
         )
 
-    weights = let(let(words_and_pairs(F.col("words")), weighed), normalised)
+    known_terms = F.filter(words_and_pairs(F.col("words")), lambda term: F.col("idf")[term].isNotNull())
+    weights = let(F.transform(value_counts(known_terms), cell), normalised)
     others = [name for name in documents.columns if name != "words"]
     return documents.join(fitted, "bank").select(*others, F.inline(weights))
 
