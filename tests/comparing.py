@@ -7,9 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starsift import schemas
 from starsift.plans.catalogue import sql_for
-from starsift.sources.tables import table_path
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -23,9 +21,8 @@ _SPARK_TYPES = {
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection that has the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -51,8 +48,13 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement ``name``."""
+    assert_matches_statement(actual, sql_for(name), data_dir)
+
+
+def assert_matches_statement(actual: DataFrame, statement: str, data_dir: str) -> None:
+    """The result has the columns, types and rows of a DuckDB statement."""
     with duckdb_over(data_dir) as connection:
-        stated = connection.sql(sql_for(name))
+        stated = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
         assert actual.dtypes == list(zip(stated.columns, types))
         assert_rows(actual, stated.fetchall())

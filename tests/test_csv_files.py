@@ -123,7 +123,8 @@ def test_any_jumble_of_quotes_and_line_ends_is_cut_as_python_cuts_it(spark, tmp_
 
     records = csv_syntax.read_records(spark, str(tmp_path))
 
-    fields = records.select("record_seq", F.transform(csv_syntax.split_fields(F.col("record_text")), csv_syntax.unquote))
+    written = csv_syntax.split_fields(F.col("record_text"))
+    fields = records.select("record_seq", F.transform(written, csv_syntax.unquote))
     expected = [row for content in contents for row in csv.reader(io.StringIO(content, newline="")) if row]
     assert [values for _, values in sorted(fields.collect())] == expected
 

@@ -1,6 +1,7 @@
 """Each scoring rule on a case that can be checked on paper. Here good is worth 2 and bad -2.5."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.sentiment import sentiment_label
 from starsift.operators.sentiment import SentimentScorer, with_cues
+from starsift.sources.tables import read_table
 from tests.building import frame, texts
 from tests.comparing import assert_rows
+from tests.plain_sentiment import PlainScorer
 
 LEXICON = {"good": 2.0, "bad": -2.5, "kind": 2.4, "no": -1.0, "super": 3.0, ":)": 1.5, "fine": 2.5}
 MODIFIERS = [
@@ -92,6 +95,15 @@ def test_score_follows_from_the_sum_of_valences(scores, review):
     assert scores[review] == round(total / math.sqrt(total * total + 15), 4)
 
 
+def test_every_review_of_the_large_sample_scores_as_in_plain_python(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    lexicon, modifiers = (read_table(spark, data_dir, name) for name in ("lexicon", "modifiers"))
+    landed = read_table(spark, data_dir, "landed_reviews")
+    plain = PlainScorer(dict(lexicon.collect()), modifiers.collect())
+    scored = SentimentScorer(lexicon, modifiers).score(landed.select("content").distinct(), "content").collect()
+    assert [text for text, score, _ in scored if abs(score - plain.score(text or "")) > 0.00005 + 1e-12] == []
+
+
 def test_a_very_long_text_is_read_to_its_end(spark, scorer):
     long_text = " ".join(f"word{n} bad fine" for n in range(50_000)) + " and then it is good"
     assert scorer.score(texts(spark, [long_text])).first()["sentiment_score"] == 0.4588
