@@ -41,7 +41,8 @@ def test_odd_rows_get_a_score_that_held_out_labels_cannot_change(spark, mixed_di
 
 
 def test_examples_are_bounded_and_unclear_ones_left_out(spark):
-    docs = documents(spark, [(1, None), (2, "both"), (3, "one"), (3, "other"), *((n, "text") for n in range(10, 30))], "label")
+    rows = [(1, None), (2, "both"), (3, "one"), (3, "other"), *((n, "text") for n in range(10, 30))]
+    docs = documents(spark, rows, "label")
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 1), (4, 1), (10, 7), (10, None), *((n, 0) for n in range(10, 30))]
     examples = draw_examples(docs, frame(spark, labels, "doc_id BIGINT, label INT"), max_per_label=3)
     assert examples.totals == (20, 1)
@@ -67,7 +68,8 @@ def test_the_noisy_or_gradient_matches_finite_differences():
     data = noisy_or.Bags(*map(np.array, ([0, 1, 1, 0], [0, 0, 1, 2], [0, 0, 1], [1, 0, 1], [1.0, 2.0, 1.0])))
 
     def loss(first: float, second: float, leak: float) -> float:
-        both, only_second, only_first = 1 - noisy_or.probability(noisy_or.hazard(np.array([first + second, second, first])))
+        hazards = noisy_or.hazard(np.array([first + second, second, first]))
+        both, only_second, only_first = 1 - noisy_or.probability(hazards)
         no_leak = np.exp(-leak)
         return -np.log(1 - no_leak * both * only_second) - 2 * np.log(no_leak * only_first) - np.log(1 - no_leak)
 
@@ -78,12 +80,14 @@ def test_the_noisy_or_gradient_matches_finite_differences():
 
 def test_document_labels_are_enough_to_locate_an_insult_in_a_long_text(spark):
     # "Grobnik" is an insult made up for the test.
-    rows = [(n, prose(n, 40) + (f" grobnik{'s' * (n % 3)} " if n % 4 == 0 else " ") + prose(-n, 40)) for n in range(120)]
+    middles = [f" grobnik{'s' * (n % 3)} " if n % 4 == 0 else " " for n in range(120)]
+    rows = [(n, prose(n, 40) + middle + prose(-n, 40)) for n, middle in enumerate(middles)]
     labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(120)], "doc_id BIGINT, label INT")
     model = toxicity.train(documents(spark, rows), labels, toxicity.Training(max_chars_per_label=40_000))
 
     long_text, insult = f"İ😀 {prose(999, 30_000)}.", "Lo GROBNIKISH den!"
-    scored = toxicity.score(documents(spark, [(1, long_text), (2, f"{long_text} {insult} Ki."), (3, None)], "score"), model)
+    unseen = documents(spark, [(1, long_text), (2, f"{long_text} {insult} Ki."), (3, None)], "score")
+    scored = toxicity.score(unseen, model)
 
     clean, toxic, missing = sorted(scored.collect())
     assert missing.score <= clean.score < 0.5 < toxic.score

@@ -58,7 +58,8 @@ def test_the_rule_alone_wastes_little_without_cutting_a_document():
 
 
 @pytest.mark.parametrize(
-    ("name", "special_as_text"), [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
+    ("name", "special_as_text"),
+    [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)],
 )
 def test_ids_are_those_of_the_tokenizers_library(name, special_as_text):
     draw, parts = random.Random(0), [*"  \n\t\r\xa0\x85\x01\x02ab'stl1é.!😀中", "<|endoftext|>", "\x01a \x02"]

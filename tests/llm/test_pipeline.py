@@ -13,7 +13,12 @@ from starsift.llm.token_ids import ID_TYPE, tokenizer_file
 from starsift.sources import scratch
 from tests.llm.corpora import ODD_ROWS, prose, write_corpus
 
-WITHOUT_PYTHON = [queries.deduplicated_lines, queries.quality_rule_verdicts, queries.exact_duplicates, queries.url_verdicts]
+WITHOUT_PYTHON = [
+    queries.deduplicated_lines,
+    queries.quality_rule_verdicts,
+    queries.exact_duplicates,
+    queries.url_verdicts,
+]
 WITH_PYTHON = [
     queries.bpe_round_trip,
     queries.packed_pieces,

@@ -20,13 +20,14 @@ def base_measures(text: str) -> tuple:
     times = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)})
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_base_measures_match_plain_python(spark, mixed_rows):
     draw, distinct = random.Random(0), [f"w{n}" for n in range(60)]
     few_words = ["".join(draw.choices(["a ", "b\n", "# ", "\n"], [9, 4, 1, 1], k=length)) for length in range(150)]
-    at_limits = [" ".join(words) for words in (distinct[:19], distinct[:20], distinct[:51] + distinct[:9], distinct[:50] + distinct[:9])]
+    at_limits = [" ".join(distinct[:new] + distinct[:again]) for new, again in ((19, 0), (20, 0), (51, 9), (50, 9))]
     rows = mixed_rows + list(enumerate(few_words + at_limits, 1_000))
     audited = quality_rules.audit(documents(spark, rows, "n_words"), sample_size=20)
     assert_rows(audited.drop("text", "kept"), [(doc_id, *base_measures(text or "")) for doc_id, text in rows])
@@ -59,11 +60,13 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
         Rule("cheap", lambda text: text.n_words() <= 3),
     ]
     steps = plan_cascade(documents(spark, [(n, "word " * (n % 10 + 1)) for n in range(100)]), rules)
-    assert [(step.rule.name, step.rejection_rate) for step in steps] == [("cheap", 0.3), ("costly", 6 / 7), ("never", 0)]
+    rates = [(step.rule.name, step.rejection_rate) for step in steps]
+    assert rates == [("cheap", 0.3), ("costly", 6 / 7), ("never", 0)]
 
 
 def test_a_rejected_text_never_reaches_later_rules(spark):
-    rules = [Rule("short", lambda text: text.n_words() < 2), Rule("trap", lambda text: F.raise_error(text.content).isNull())]
+    trap = Rule("trap", lambda text: F.raise_error(text.content).isNull())
+    rules = [Rule("short", lambda text: text.n_words() < 2), trap]
     verdict = measured(F.col("text"), lambda text: first_rejection(text, [Step(rule, 1, 1) for rule in rules]))
     assert_rows(documents(spark, [(1, "word")]).select(verdict), [("short",)])
 
@@ -72,6 +75,6 @@ def test_good_documents_that_pass_the_base_are_kept_and_bad_ones_are_not(spark,
     is_good = dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
     verdicts = queries.quality_rule_verdicts(spark, sample_dir).collect()
     assert not any(row.kept for row in verdicts if row.base_failed)
-    outcomes = Counter((is_good[row.doc_id], row.kept) for row in verdicts if row.doc_id in is_good and not row.base_failed)
+    outcomes = Counter((is_good.get(row.doc_id), row.kept) for row in verdicts if not row.base_failed)
     assert outcomes[1, False] == 0
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -59,7 +59,8 @@ def test_links_connect_exactly_the_close_fingerprints_also_in_crowded_buckets(sp
         values |= {centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(6))) for _ in range(members)}
     signed = [value - (value >> 63 << 64) for value in values]
     fingerprints = frame(spark, [(value,) for value in signed], "fingerprint BIGINT")
-    assert groups_of(spanning_links(fingerprints, 4, block_size, key_length).collect()) == groups_of(close_pairs(signed))
+    links = spanning_links(fingerprints, 4, block_size, key_length).collect()
+    assert groups_of(links) == groups_of(close_pairs(signed))
 
 
 def test_components_of_a_path_a_hub_and_a_pair(spark):
