@@ -37,7 +37,7 @@ def following(items: Column, steps: int = 1) -> Column:
 
 
 def items_between(items: Column, begin: Column, stop: Column) -> Column:
-    """The items from index ``begin`` up to ``stop``. Inside a lambda, ``slice`` would copy the whole array each time."""
+    """The items from index ``begin`` up to ``stop``. Inside a lambda, ``slice`` would copy the whole array."""
     return F.when(begin < stop, F.transform(F.sequence(begin, stop - 1), lambda at: items[at])).otherwise(F.array())
 
 

@@ -115,7 +115,8 @@ def _describe(
     """From one stored table: the nine analysed columns with the cleaned text, and the rejected records."""
     stored = scratch.stage(described_records(spark, clean_path, resources_dir, themes, wanted))
     numbered = number_placed(stored.where(F.col("kind") == csv_files.PARSED))
-    rejected = csv_files.rejected_records(stored).select("record_seq", "file_name", "record_text", *schemas.CLEAN_COLUMNS)
+    origin = ("record_seq", "file_name", "record_text")
+    rejected = csv_files.rejected_records(stored).select(*origin, *schemas.CLEAN_COLUMNS)
     return numbered.select(*schemas.ANALYSED_COLUMNS, "cleaned_review"), rejected
 
 

@@ -41,7 +41,7 @@ def _class_means(examples: DataFrame, classes: int) -> DataFrame:
     totals[labels, indices] = values
     sizes = totals[:, -1] + 1
     means = pa.table({"label": np.arange(classes), "size": sizes, "mean": list(totals[:, :-1] / sizes[:, None])})
-    return examples.sparkSession.createDataFrame(means).select("label", "size", array_to_vector("mean").alias("features"))
+    return examples.sparkSession.createDataFrame(means).withColumn("features", array_to_vector("mean"))
 
 
 @dataclass(frozen=True)

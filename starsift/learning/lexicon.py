@@ -56,6 +56,7 @@ def _with_effect(state: DataFrame, examples: DataFrame, penalty: float) -> DataF
         return F.aggregate(directions, F.lit(0.0), lambda total, one: total + F.coalesce(one, F.lit(0.0)))
 
     moved = WordLookup(state.select("word", "direction")).apply(examples, F.col("words"), "change", summed)
-    changes = moved.select(F.explode("words").alias("word"), "change").groupBy("word").agg(F.sum("change").alias("change"))
+    uses = moved.select(F.explode("words").alias("word"), "change")
+    changes = uses.groupBy("word").agg(F.sum("change").alias("change"))
     effect = F.col("change") + penalty * F.col("direction")
     return state.join(changes, "word").withColumn("effect", effect).drop("change")

@@ -59,9 +59,8 @@ def _with_mixture(documents: DataFrame, counts: DataFrame, topics: int) -> DataF
         return with_column_once(documents, "mixture", F.array_repeat(F.lit(1 / topics), topics))
     (_, vocabulary, word_totals), (_, _, sizes) = sorted(sums)
     priors = F.lit([math.log(size + 1) for size in sizes])
-    log_chances = F.array(
-        *(F.log((F.col("counts")[at] + SMOOTHING) / (total + SMOOTHING * vocabulary)) for at, total in enumerate(word_totals))
-    )
+    totals = F.lit([total + SMOOTHING * vocabulary for total in word_totals])
+    log_chances = F.zip_with("counts", totals, lambda count, total: F.log((count + SMOOTHING) / total))
 
     def mixture(_: Column, per_word: Column) -> Column:
         return _softmax(F.aggregate(per_word, priors, lambda total, one: F.zip_with(total, one, lambda a, b: a + b)))

@@ -33,7 +33,8 @@ def language_filter_bias(landed: DataFrame, apps: DataFrame) -> DataFrame:
 def negativity_bias(landed: DataFrame, apps: DataFrame) -> DataFrame:
     """Per bank, its mean rating against the mean of its days' means. The bias is negative if busy days rate lower."""
     reviews = with_bank(_rated_reviews(landed, "posted_at").dropna(subset="posted_at"), apps)
-    days = reviews.groupBy("bank", day_of(F.col("posted_at"))).agg(F.count("*").alias("n"), F.sum("score").alias("stars"))
+    per_day = reviews.groupBy("bank", day_of(F.col("posted_at")))
+    days = per_day.agg(F.count("*").alias("n"), F.sum("score").alias("stars"))
     by_review, by_day = F.sum("stars") / F.sum("n"), F.avg(F.col("stars") / F.col("n"))
     return days.groupBy("bank").agg(
         F.sum("n").alias("reviews"),

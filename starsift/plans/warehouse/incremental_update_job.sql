@@ -11,7 +11,8 @@ WITH clean AS (
 ), texts AS (
     SELECT id, content AS text FROM appended
 )
-SELECT (SELECT coalesce(max(review_id), 0) FROM stored_reviews) + row_number() OVER (ORDER BY load_run, id) AS review_id,
+SELECT (SELECT coalesce(max(review_id), 0) FROM stored_reviews)
+        + row_number() OVER (ORDER BY load_run, id) AS review_id,
     load_run, bank_id, review_text, score AS rating, posted_at::DATE AS review_date, sentiment_label, sentiment_score,
     identified_theme, 'Google Play' AS source
 FROM appended JOIN (${text_sentiment}) USING (id) JOIN (${text_built_in_themes}) USING (id)

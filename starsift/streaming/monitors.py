@@ -175,7 +175,8 @@ class ComplaintBursts(StreamJob):
         near = touches(day_ranges(complaints, "posted_at"), "first_at", "last_at", BURST_GAP_MINUTES)
         nearby = self._RUNS.unmerged(self.store).where(near).join(complaints.select("app_id").distinct(), "app_id")
         known_runs = scratch.stage(_outermost(nearby))
-        changed = self._RUNS.upsert(self.store, join_runs(known_runs.union(new_runs.drop("stretch"))).subtract(known_runs))
+        joined = join_runs(known_runs.union(new_runs.drop("stretch")))
+        changed = self._RUNS.upsert(self.store, joined.subtract(known_runs))
         self._ALERTS.upsert(self.store, changed.where(F.col("complaints") >= MIN_BURST_SIZE))
 
     def result(self) -> DataFrame:
