@@ -66,7 +66,10 @@ class ByteBpe:
 
 
 def encode(docs: DataFrame, bpe: ByteBpe, into: str = "token_ids") -> DataFrame:
-    """Add the ids of each whole text. A null or empty text has none, and no string is a special token."""
+    """Add the ids of each whole text. A null or empty text has none, and no string is a special token.
+
+    They are tiktoken's ids, except around characters so new that only one of it and ``regex`` knows them as letters.
+    """
     to_ids = workers.per_batch(docs.sparkSession, lambda texts: _codec(bpe).encode(texts), "ARRAY<INT>")
     return with_column_once(docs, into, to_ids(whole_text()))
 

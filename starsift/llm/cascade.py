@@ -43,7 +43,8 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_size: int = SAMP
     outcomes = trials.groupBy(F.col("trials.rejected")).agg(F.count("*").alias("size"), times.alias("times")).collect()
 
     sampled = max(sum(outcome.size for outcome in outcomes), 1)
-    costs = {index: max(sum(outcome.times[index] for outcome in outcomes) / sampled, 1.0) for index in range(len(rules))}
+    total_times = [sum(outcome.times[index] for outcome in outcomes) for index in range(len(rules))]
+    costs = {index: max(total / sampled, 1.0) for index, total in enumerate(total_times)}
     steps = []
     while costs:
         reaching = max(sum(outcome.size for outcome in outcomes), 1)

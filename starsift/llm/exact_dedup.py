@@ -59,7 +59,8 @@ def chunk_recipes(docs: DataFrame, mean_chunk_bytes: int = MEAN_CHUNK_BYTES, id_
         raise ValueError(f"id_bits must be between 1 and {ID_BITS}, and mean_chunk_bytes positive")
     parts = chunks(whole_text(), mean_chunk_bytes)
     keyed = docs.select(document_key().alias(KEY), "text")
-    recipes = keyed.select(KEY, F.sha2(whole_text(), 256).alias("text_sha256"), F.transform(parts, hashed).alias("recipe"))
+    digest = F.sha2(whole_text(), 256).alias("text_sha256")
+    recipes = keyed.select(KEY, digest, F.transform(parts, hashed).alias("recipe"))
 
     uses = keyed.select(KEY, F.posexplode(parts).alias("position", "chunk")).withColumn("hash", hashed(F.col("chunk")))
     contents_per_hash = uses.select("hash", "chunk").distinct().groupBy("hash").count()
@@ -87,7 +88,8 @@ def duplicate_groups(docs: DataFrame, mean_chunk_bytes: int = MEAN_CHUNK_BYTES,
     """
     recipes = chunk_recipes(docs, mean_chunk_bytes, id_bits)
     rows = scratch.stage(recipes.withColumns({"doc_id": F.col(KEY).doc_id, "row": F.monotonically_increasing_id()}))
-    groups = rows.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    last = F.max(F.struct("doc_id", "row")).alias("last")
+    groups = rows.groupBy("recipe").agg(last, F.count("*").alias("group_size"))
     return salted_join(rows, groups, ["recipe"]).select(
         "doc_id",
         F.col("last.doc_id").alias("keep_id"),

@@ -36,6 +36,6 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> Exa
     usable = scratch.stage(per_id).withColumn("draw", F.xxhash64("doc_id"))
 
     totals = usable.select(*(F.count_if(F.col("label") == label) for label in LABELS)).first()
-    negative, positive = (usable.where(F.col("label") == label).orderBy("draw").limit(max_per_label) for label in LABELS)
+    negative, positive = (usable.where(F.col("label") == one).orderBy("draw").limit(max_per_label) for one in LABELS)
     chosen = docs.select("doc_id", "text").join(F.broadcast(negative.union(positive)), "doc_id")
     return Examples(scratch.stage(chosen.select("draw", "label", whole_text().alias("text"))), tuple(totals))

@@ -33,7 +33,8 @@ class MarkovPair:
 def fit(examples: DataFrame, max_context: int = MAX_CONTEXT, min_context_count: int = MIN_CONTEXT_COUNT) -> MarkovPair:
     """Count the characters of ``examples(string, is_rejected)`` after contexts of 0 to ``max_context`` characters."""
     longest = examples.select("is_rejected", F.explode(_windows(max_context)).alias("window")).groupBy("window")
-    counted = longest.agg(F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if("is_rejected").alias("rejected"))
+    is_rejected = F.col("is_rejected")
+    counted = longest.agg(F.count_if(~is_rejected).alias("accepted"), F.count_if(is_rejected).alias("rejected"))
     grams = scratch.stage(_with_endings(counted).groupBy("gram").agg(*(F.sum(side).alias(side) for side in _SIDES)))
 
     def followers(side: str) -> Column:
@@ -62,7 +63,8 @@ def _window_ratios(windows: DataFrame, model: MarkovPair) -> DataFrame:
     # A context has one row here per character of the alphabet at most, so this join has no hot key.
     known = needed.join(model.contexts, "context", "left")
     level = F.struct(F.length("gram"), *_SIDES, *(f"after_{side}" for side in _SIDES))
-    ladders = salted_join(endings, known, ["gram"]).groupBy("window").agg(F.sort_array(F.collect_list(level)).alias("levels"))
+    levels = F.sort_array(F.collect_list(level)).alias("levels")
+    ladders = salted_join(endings, known, ["gram"]).groupBy("window").agg(levels)
 
     def log_probability(side: str) -> Column:
         def refine(shorter: Column, level: Column) -> Column:

@@ -92,7 +92,7 @@ def sequences(pieces: DataFrame, pad_id: int, capacity: int = Layout.capacity) -
     )
     padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens")).cast("int")
     input_ids = F.concat(join_ids("pieces.ids"), F.array_repeat(F.lit(pad_id), padding))
-    return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), input_ids.alias("input_ids"))
+    return grouped.withColumns({"offsets": F.col("pieces.offset"), "input_ids": input_ids}).drop("pieces")
 
 
 def best_level(counts: np.ndarray, size: int) -> int:

@@ -23,7 +23,8 @@ from starsift.sources import scratch
 EXAMPLE, INERT, SHARED, LIVE = "example", "inert", "shared", "live"
 REPLACEMENT = "[SECRET]"
 
-_FINDING = ("start", "priority", "kind", "end", "value_start", "value_end", "is_base", "status", "repositories", "owners")
+_PLACE = ("start", "priority", "kind", "end", "value_start", "value_end")
+_FINDING = (*_PLACE, "is_base", "status", "repositories", "owners")
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,8 @@ def _holders(candidates: DataFrame) -> DataFrame:
 
 def _status(policy: Policy) -> Column:
     widely_copied = (F.col("owners") >= policy.example_owners) & (F.col("repositories") >= policy.example_repositories)
-    return F.when(widely_copied, EXAMPLE).when(~F.col("looks_live"), INERT).when(F.col("owners") == 1, LIVE).otherwise(SHARED)
+    by_owners = F.when(F.col("owners") == 1, LIVE).otherwise(SHARED)
+    return F.when(widely_copied, EXAMPLE).when(F.col("looks_live"), by_owners).otherwise(INERT)
 
 
 def _blank_out(text: str | None, spans: Sequence[Sequence[int]] | None) -> str | None:

@@ -121,6 +121,10 @@ def _normalised(text: str) -> str:
     return f" {_SEPARATOR.sub(' ', text.replace('İ', 'I').lower())} "
 
 
+def _distinct_words(text: str) -> list[str]:
+    return list(dict.fromkeys(_normalised(text).split()))
+
+
 def _within(rows: DataFrame, max_chars: int) -> DataFrame:
     """The whole examples, in the order drawn, that fit into ``max_chars`` characters per label."""
     room, too_much = dict.fromkeys(LABELS, max_chars), []
@@ -134,7 +138,7 @@ def _within(rows: DataFrame, max_chars: int) -> DataFrame:
 
 def _screened_cues(rows: DataFrame, training: Training) -> list[str]:
     """The cues that most clearly favour toxic documents. A word counts once per document."""
-    distinct_words = workers.per_value(rows.sparkSession, lambda text: list(set(_normalised(text).split())), "ARRAY<STRING>")
+    distinct_words = workers.per_value(rows.sparkSession, _distinct_words, "ARRAY<STRING>")
     uses = rows.select("label", F.explode(distinct_words("text")).alias("word"))
     words = scratch.stage(uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("total")))
     share = words.select(F.try_divide(F.sum("toxic"), F.sum("total"))).first()[0]

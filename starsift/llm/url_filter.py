@@ -48,9 +48,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     no ``://``. The longest fitting rule wins, and the one listed first among equally long ones.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
-    parsed = pages.withColumns(
-        {"host": _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    )
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
 
     def fits(rule: UrlRule) -> Column:
         return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
