@@ -35,7 +35,7 @@ def salted_join(
 
     The rows of each hot key are spread over its salts, and its lookup rows repeated for each. The salt comes from
     the input split, which tells even equal rows apart and is the same when a task is retried. Pass ``hot`` to
-    reuse an earlier result of ``hot_keys``.
+    reuse an earlier result of ``hot_keys``. The keys must have the same types on both sides.
     """
     hot = hot_keys(table, keys) if hot is None else hot
     if not hot:
