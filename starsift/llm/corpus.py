@@ -51,7 +51,7 @@ def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     Among rows with the same id and text, the other columns decide, so every run keeps the same one.
     """
     key, place = spare_name(docs, KEY), spare_name(docs, "place")
-    others = F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text"))
+    others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"))
     wanted = listed.select(F.col(KEY).alias(key))
     chosen = docs.withColumn(key, document_key()).join(wanted, key, "left_semi")
     numbered = chosen.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others.cast("string"))))
