@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import with_column_once
-from starsift.sources import scratch
 
 KEY = "doc_key"
 
@@ -38,11 +37,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def attach(docs: DataFrame, results: DataFrame, value: str, into: str) -> DataFrame:
     """Add the ``value`` that ``results`` has, in one row at most, for each document's ``KEY``; else null.
 
-    The results are stored first, so Spark knows their size and leaves the texts in place if they are few.
+    Such results grow with the corpus, so they are never broadcast. The texts are shuffled once, by a key that is even.
     """
     key = spare_name(docs, KEY)
-    stored = scratch.stage(results.select(F.col(KEY).alias(key), F.col(value).alias(into)))
-    return docs.withColumn(key, document_key()).join(stored, key, "left").drop(key)
+    found = results.select(F.col(KEY).alias(key), F.col(value).alias(into))
+    return docs.withColumn(key, document_key()).join(found.hint("merge"), key, "left").drop(key)
 
 
 def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
