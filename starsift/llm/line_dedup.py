@@ -77,7 +77,9 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
 
     def ranked(rows: DataFrame, *heat: Column) -> DataFrame:
         order = Window.partitionBy("high", "low", *heat).orderBy(KEY, "start")
-        return rows.withColumn("is_later", F.rank().over(order) > 1)
+        # A filter on a rank would be pushed below the shuffle, and winners and losers could then not share it.
+        place = F.struct(KEY, "start")
+        return rows.withColumn("is_later", place != F.first(place).over(order))
 
     heats = ranked(windows, F.pmod(F.xxhash64(KEY, "start"), F.lit(salt_count(windows.sparkSession))))
     final = ranked(heats.where(~F.col("is_later")))
