@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.concurrency import side_by_side
-from starsift.jobs.results import JobResult, Report, publish_reports
+from starsift.jobs.results import JobResult, frees_scratch, Report, publish_reports
 from starsift.operators import keywords, quality, reports
 from starsift.operators.analysis import Analyser
 from starsift.operators.cleaning import is_complete
@@ -33,6 +33,7 @@ def export_analysed(analysed: DataFrame, path: str) -> DataFrame:
     return csv_files.read_analysed(analysed.sparkSession, path)
 
 
+@frees_scratch
 def import_csv_files(spark: SparkSession, csv_path: str, output: str) -> JobResult:
     """Gather CSV files whose columns differ in order and number into one analysed dataset, ``output/reviews``.
 

@@ -7,7 +7,7 @@ from operator import xor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.results import JobResult
+from starsift.jobs.results import JobResult, frees_scratch
 from starsift.operators import history
 from starsift.sources import scratch
 from starsift.sources.store import KeyedTable, TableStore
@@ -41,6 +41,7 @@ def landing_batches(landed: DataFrame, count: int) -> dict[str, DataFrame]:
     return {f"{low}..{high}": landed.where(F.col("ingest_seq").between(low, high)) for low, high in ranges}
 
 
+@frees_scratch
 def upsert_latest_reviews(spark: SparkSession, landed_path: str, output: str, batches: int = 3) -> JobResult:
     """Bring the table of current reviews under ``output`` up to date, in batches that survive a stop.
 
@@ -59,6 +60,7 @@ def upsert_latest_reviews(spark: SparkSession, landed_path: str, output: str, ba
     return JobResult(LATEST_REVIEWS.read(store))
 
 
+@frees_scratch
 def write_edit_history(spark: SparkSession, landed_path: str, output: str) -> JobResult:
     """Write every version of every review to ``output/history``."""
     landed = read_landed(spark, landed_path)

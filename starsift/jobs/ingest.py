@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.concurrency import side_by_side
-from starsift.jobs.results import JobResult, publish_reports
+from starsift.jobs.results import JobResult, frees_scratch, publish_reports
 from starsift.operators import cleaning, dumps, quality
 from starsift.operators.collection import DEFAULT_POLICY, CollectionPolicy, collect_reviews, tag_provenance
 from starsift.sources import scratch
@@ -35,6 +35,7 @@ def ingest_reviews(
     return JobResult(clean.select(*schemas.CLEAN_COLUMNS), reports)
 
 
+@frees_scratch
 def backfill_reviews(
     spark: SparkSession, landed_path: str, apps_path: str, output: str, policy: CollectionPolicy = DEFAULT_POLICY
 ) -> JobResult:
@@ -56,6 +57,7 @@ def backfill_reviews(
     return JobResult(written.drop("month"), reports)
 
 
+@frees_scratch
 def ingest_dumps(
     spark: SparkSession, dumps_path: str, apps_path: str, output: str, policy: CollectionPolicy = DEFAULT_POLICY
 ) -> JobResult:

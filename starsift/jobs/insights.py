@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
 from starsift.functions.numbers import snap_to_zero
-from starsift.jobs.results import JobResult, publish_reports
+from starsift.jobs.results import JobResult, frees_scratch, publish_reports
 from starsift.operators import reports
 from starsift.operators.keywords import raw_text_keywords
 from starsift.operators.totals import condense
@@ -17,6 +17,7 @@ from starsift.sources.files import first_existing
 from starsift.sources.tables import read_table, spread, write_table
 
 
+@frees_scratch
 def build_insights(
     spark: SparkSession, analysed_paths: str | Sequence[str], resources_dir: str, output: str, bank: str | None = None
 ) -> JobResult:
@@ -59,6 +60,7 @@ def export_sentiment_trend(spark: SparkSession, analysed_path: str, output: str)
     return JobResult(wide_csv.read_trend(spark, f"{output}/trend"))
 
 
+@frees_scratch
 def build_dashboard_cube(spark: SparkSession, analysed_path: str, output: str) -> JobResult:
     """Write every combination and subtotal of bank, month and theme to ``output/cube``."""
     return JobResult(write_table(reports.dashboard_cube(read_analysed(spark, analysed_path)), f"{output}/cube"))

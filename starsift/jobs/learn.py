@@ -11,7 +11,7 @@ from starsift.concurrency import side_by_side
 from starsift.functions.dates import day_of
 from starsift.functions.numbers import STARS, is_star_rating
 from starsift.functions.sentiment import LABELS
-from starsift.jobs.results import JobResult, publish_reports
+from starsift.jobs.results import JobResult, frees_scratch, publish_reports
 from starsift.learning import clusters, evaluation
 from starsift.learning.classifier import TextClassifier
 from starsift.learning.lexicon import learn_lexicon
@@ -92,6 +92,7 @@ def impute_ratings(
     return JobResult(predictions, publish_reports(spark, output, errors=errors))
 
 
+@frees_scratch
 def write_learned_lexicon(spark: SparkSession, analysed_path: str, output: str) -> JobResult:
     """Fit a weight to each word of the scored reviews, and write them to ``output/lexicon``."""
     return JobResult(write_table(learn_lexicon(spread(read_analysed(spark, analysed_path))), f"{output}/lexicon"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.concurrency import side_by_side
 from starsift.functions.numbers import is_star_rating
-from starsift.jobs.results import JobResult, publish_reports
+from starsift.jobs.results import JobResult, frees_scratch, publish_reports
 from starsift.operators import constraints, quality, star_schema
 from starsift.operators.ordering import KeyRanges
 from starsift.operators.verification import verification_reports
@@ -41,6 +41,7 @@ def replace_tables(
     constraints.require_valid_rebuild(banks, reviews, block_on_rating)
 
 
+@frees_scratch
 def refresh_warehouse(
     warehouse: Warehouse,
     apps_path: str,
@@ -95,6 +96,7 @@ def seed_banks(warehouse: Warehouse, apps_path: str) -> JobResult:
     return JobResult(existing.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True))))
 
 
+@frees_scratch
 def append_new_reviews(warehouse: Warehouse, analysed_path: str) -> JobResult:
     """Append the analysed reviews that the fact does not hold yet, and return them."""
     incoming = csv_files.read_analysed(warehouse.spark, analysed_path)

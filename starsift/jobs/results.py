@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.concurrency import side_by_side
+from starsift.sources import scratch
 from starsift.sources.tables import write_table
 
 Report = DataFrame | Callable[[], DataFrame]
@@ -20,6 +22,21 @@ class JobResult:
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
+def frees_scratch(job: Callable[..., JobResult]) -> Callable[..., JobResult]:
+    """Remove a job's scratch tables when it returns. All its results must be read from its outputs.
+
+    The job's first parameter is the session or a warehouse.
+    """
+
+    @wraps(job)
+    def run(*arguments, **options) -> JobResult:
+        first, *_ = signature(job).bind(*arguments, **options).args
+        with scratch.short_lived(first if isinstance(first, SparkSession) else first.spark):
+            return job(*arguments, **options)
+
+    return run
+
+
 def publish_reports(spark: SparkSession, output: str, **reports: Report) -> dict[str, DataFrame]:
     """Overwrite ``output/reports/<name>`` with each report, all at once, and return them as written.
 

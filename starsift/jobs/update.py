@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.jobs.load import seed_banks
-from starsift.jobs.results import JobResult, publish_reports
+from starsift.jobs.results import JobResult, frees_scratch, publish_reports
 from starsift.operators import star_schema
 from starsift.operators.cleaning import clean_reviews
 from starsift.operators.collection import DEFAULT_POLICY, CollectionPolicy, tag_provenance
@@ -18,6 +18,7 @@ from starsift.sources.tables import read_apps, read_landed, spread
 from starsift.sources.warehouse import REVIEWS, Warehouse
 
 
+@frees_scratch
 def update_warehouse(
     warehouse: Warehouse,
     landed_path: str,

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,10 @@ from starsift.sources import files
 from starsift.sources.tables import empty_table, write_table
 
 
+def _is_linked(folder: str) -> bool:
+    return ":" in folder
+
+
 class TableStore:
     """The tables under ``root``, as of when the store was opened or last changed through this object.
 
@@ -39,13 +44,16 @@ class TableStore:
     def paths(self, table: str) -> list[str]:
         """The Parquet folders of a table, oldest first."""
         folders = self._folders.get(table, [])
-        return [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
+        return [folder if _is_linked(folder) else f"{self.root}/{folder}" for folder in folders]
 
     def read(self, table: str, schema: str | StructType) -> DataFrame:
         """The rows of a table; none if it is absent."""
-        paths = self.paths(table)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+        folders = self._folders.get(table, [])
+        parts = [self.spark.read.schema(schema).parquet(folder) for folder in folders if _is_linked(folder)]
+        # The store's own sub-folders only group rows, while those of linked data may hold columns.
+        if own := [f"{self.root}/{folder}" for folder in folders if not _is_linked(folder)]:
+            parts.append(self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*own))
+        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, schema)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
