@@ -1,32 +1,56 @@
 """Connected components of a graph of any size, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm import workers
 from starsift.operators.joins import hot_keys, salted_join
 from starsift.sources import scratch
 
+MAX_REMNANT_EDGES = 200_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for each node that ``links(one, other)`` joins to another. A component shares one root.
+def connected_components(links: DataFrame, max_remnant_edges: int = MAX_REMNANT_EDGES) -> DataFrame:
+    """``(node, root)`` for each BIGINT node that ``links(one, other)`` joins to another. A component has one root.
 
-    In each step every node merges into the first of itself and its neighbours in a random order, so the steps
-    needed grow with the logarithm of the largest component. Neighbours are only ever aggregated, never listed, and
-    the joins are salted, so a hub is no burden to one task. Each step is stored in the shared folder.
+    In each step every node merges into the first of itself and its neighbours in a random order, which shrinks the
+    graph by a constant factor. Neighbours are only ever aggregated, never listed, and the joins are salted, so a hub
+    is no burden to one task. Each step is stored in the shared folder. The many last steps would hardly hold any
+    data, so a contracted remnant of at most ``max_remnant_edges`` is finished by union-find instead.
     """
     edges, steps = _both_ways(links), []
-    while not edges.isEmpty():
+    while not steps or edges.count() > max_remnant_edges:
         # An order is kept for two steps, after which any star has collapsed wherever its centre stood.
         parents = scratch.stage(_first_neighbours(edges, seed=len(steps) // 2))
         steps.append(parents)
         edges = _both_ways(_contracted(edges, parents))
-    roots = steps.pop() if steps else edges.toDF("node", "root")
+    roots = scratch.stage(workers.per_partition(edges.coalesce(1), _remnant_roots, "node BIGINT, root BIGINT"))
     for parents in reversed(steps):
         joined = salted_join(parents, roots.toDF("root", "final_root"), ["root"])
-        roots = joined.select("node", F.coalesce("final_root", "root").alias("root"))
+        roots = scratch.stage(joined.select("node", F.coalesce("final_root", "root").alias("root")))
     return roots
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each pair of nodes, leaving every node pointing straight at the least of its set."""
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
+def _remnant_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *([end.to_numpy() for end in batch.columns] for batch in batches)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *places.reshape(ends.shape))
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = links.where(F.col("one") != F.col("other"))
     distinct = ends.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).distinct()

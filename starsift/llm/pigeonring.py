@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.llm import workers
+from starsift.llm.components import unite
 from starsift.operators.joins import salted_join
 from starsift.sources import scratch
 
@@ -121,7 +122,8 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     if crowded.isEmpty():
         return members.withColumnRenamed("bucket", "tile")
     blocks = F.coalesce("blocks", F.lit(1))
-    paired = salted_join(members, crowded, ["bucket"]).withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partner = F.explode(F.sequence(F.lit(0), blocks - 1))
+    paired = salted_join(members, crowded, ["bucket"]).withColumn("partner", partner)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tile = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
     return paired.select(tile.alias("tile"), "start", "fingerprint")
@@ -148,15 +150,7 @@ def _forest(ring: Ring, tiles: np.ndarray, starts: np.ndarray, fingerprints: np.
         candidates = rows[roots[nodes[rows]] != roots[nodes[rows + gap]]]
         survivors = candidates[ring.passing(bits[candidates] ^ bits[candidates + gap], starts[candidates])]
         close = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + gap]) <= ring.max_distance]
-        _unite(roots, nodes[close], nodes[close + gap])
+        unite(roots, nodes[close], nodes[close + gap])
         gap += 1
     linked = roots != np.arange(len(distinct))
     return pa.record_batch({"one": distinct[linked], "other": distinct[roots[linked]]})
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair of nodes, leaving every node pointing straight at the least of its set."""
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]

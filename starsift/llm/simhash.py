@@ -60,15 +60,14 @@ def near_duplicate_groups(
     simhash = workers.per_value(docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "BIGINT")
     keyed = docs.select(document_key().alias(KEY), simhash(whole_text().cast("binary")).alias("fingerprint"))
     printed = scratch.stage(keyed)
-    seniority = F.struct(F.col(KEY).doc_id.isNull().alias("lacks_id"), F.col(KEY).alias("key"))
-    nodes = scratch.stage(printed.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
+    distinct = scratch.stage(printed.select("fingerprint").distinct())
+    roots = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")
+    rooted = salted_join(printed, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
 
-    roots = connected_components(spanning_links(nodes, max_distance)).toDF("fingerprint", "root")
-    linked = scratch.stage(nodes.join(roots, "fingerprint"))
-    leaders = salted_join(linked, linked.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
-    led = nodes.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
-    leader_keys = led.select("fingerprint", F.coalesce("leader", "first").key.alias("leader"))
-    return salted_join(printed, leader_keys, ["fingerprint"]).select(
+    members = scratch.stage(rooted)
+    seniority = F.struct(F.col(KEY).doc_id.isNull().alias("lacks_id"), F.col(KEY).alias("key"))
+    leaders = members.groupBy("root").agg(F.min(seniority).key.alias("leader"))
+    return salted_join(members, leaders, ["root"]).select(
         F.col(KEY).doc_id.alias("doc_id"),
         "fingerprint",
         F.col("leader").doc_id.alias("component_id"),

@@ -63,9 +63,10 @@ def test_links_connect_exactly_the_close_fingerprints_also_in_crowded_buckets(sp
     assert groups_of(links) == groups_of(close_pairs(signed))
 
 
-def test_components_of_a_path_a_hub_and_a_pair(spark):
+@pytest.mark.parametrize("max_remnant_edges", [0, 10_000])
+def test_components_of_a_path_a_hub_and_a_pair(spark, max_remnant_edges):
     links = [*((n, n + 1) for n in range(12)), *((500, n) for n in range(100, 900)), (-1, -2), (-2, -1), (-9, -9)]
-    found = connected_components(frame(spark, links, "one BIGINT, other BIGINT")).collect()
+    found = connected_components(frame(spark, links, "one BIGINT, other BIGINT"), max_remnant_edges).collect()
     by_root = {frozenset(node for node, its_root in found if its_root == root) for root in {root for _, root in found}}
     assert by_root == groups_of(links)
     assert len(found) == sum(map(len, by_root))
