@@ -24,12 +24,15 @@ from starsift.llm.examples import LABELS, draw_examples
 from starsift.sources import scratch
 
 CUE_LENGTHS = range(4, 9)
+MIN_CUE_LIFT = 2
 OFFENDING_SCORE = 0.5
 
 # A sentence ends at closing punctuation or a line end, or at the first space after 400 characters.
 _SENTENCE = re.compile(r"[^\s.!?…。！？][^.!?…。！？\n]{0,400}[^\s.!?…。！？]*[.!?…。！？]*")
 # Control characters, white space, and ASCII, Latin-1, general and CJK punctuation.
 _SEPARATOR = re.compile(r"[\x00-\x1f!-/:-@\[-`{-\xbf\u1680\u2000-\u206f\u3000-\u3003！，？]")
+# For choosing cues, an endless word counts as several.
+_WORD = re.compile(r"[^ ]{1,40}")
 _VERDICT = "STRUCT<score: DOUBLE, offending: ARRAY<STRUCT<start: INT, end: INT, score: DOUBLE>>>"
 
 
@@ -122,7 +125,7 @@ def _normalised(text: str) -> str:
 
 
 def _distinct_words(text: str) -> list[str]:
-    return list(dict.fromkeys(_normalised(text).split()))
+    return list(dict.fromkeys(_WORD.findall(_normalised(text))))
 
 
 def _within(rows: DataFrame, max_chars: int) -> DataFrame:
@@ -148,17 +151,22 @@ def _screened_cues(rows: DataFrame, training: Training) -> list[str]:
     def surprise(observed: Column, expected_share: float) -> Column:
         return F.coalesce(observed * F.log(observed / (expected_share * F.col("total"))), F.lit(0.0))
 
-    parts = words.select("toxic", "total", F.explode(_parts(F.concat(F.lit(" "), "word", F.lit(" ")))).alias("cue"))
-    cues = parts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    cues = _with_cues(words).groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("total") - F.col("toxic"), 1 - share)
-    telling = cues.where((F.col("toxic") > share * F.col("total")) & (evidence >= training.min_evidence))
+    # In a large sample a common cue is significant with a tiny excess, yet useless to noisy-or and costly to locate.
+    stands_out = F.col("toxic") / share >= MIN_CUE_LIFT * (F.col("total") - F.col("toxic")) / (1 - share)
+    telling = cues.where(stands_out & (evidence >= training.min_evidence))
     return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(training.max_cues).collect()]
 
 
-def _parts(padded_word: Column) -> Column:
-    """Every run of a cue's length, and the whole word unless it is too long to be one."""
-    runs = (F.regexp_extract_all(padded_word, F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in CUE_LENGTHS)
-    return F.array_distinct(F.concat(F.regexp_extract_all(padded_word, F.lit(r"(?s)\A.{3,40}\z"), 0), *runs))
+def _with_cues(words: DataFrame) -> DataFrame:
+    """A row for each ``cue`` of each word: every run of a cue's length, and the whole word with both its edges."""
+    size = F.length("word") + 2
+    padded = words.withColumns({"padded": F.concat(F.lit(" "), "word", F.lit(" ")), "size": size})
+    lengths = F.array(*(F.when(F.col("size") > length, length) for length in CUE_LENGTHS), F.col("size"))
+    starts = F.sequence(F.lit(1), F.col("size") - F.col("length") + 1)
+    runs = padded.withColumn("length", F.explode(lengths)).withColumn("start", F.explode(starts))
+    return runs.withColumn("cue", F.substring("padded", F.col("start"), F.col("length")))
 
 
 def _bags(rows: DataFrame, cues: Cues, totals: Sequence[int]) -> noisy_or.Bags:
