@@ -9,6 +9,7 @@ from starsift.operators.groups import last_per_key, top_per_group
 from starsift.sources import scratch
 
 FETCH_ORDER = ("fetched_at", "ingest_seq")
+_REQUEST = ("app_id", "lang", "country")
 
 
 @dataclass(frozen=True)
@@ -47,17 +48,18 @@ def tag_provenance(rows: DataFrame, apps: DataFrame, policy: CollectionPolicy =
     return with_bank(wanted, apps).withColumn("source", F.lit(policy.source))
 
 
-def newest_per_app(landed: DataFrame, limit: int = DEFAULT_POLICY.per_storefront) -> DataFrame:
-    """The newest reviews of each app, language and storefront, each as last fetched, with its position.
+def newest_fetches(landed: DataFrame, limit: int = DEFAULT_POLICY.per_storefront) -> DataFrame:
+    """The last fetch of the newest reviews of each app, language and storefront, chosen without reading any text."""
+    fetches = landed.select(*_REQUEST, "record_id", "posted_at", *FETCH_ORDER)
+    latest = last_per_key(fetches, [*_REQUEST, "record_id"], FETCH_ORDER)
+    return top_per_group(latest, _REQUEST, [F.desc_nulls_last("posted_at"), "record_id"], limit)
 
-    They are chosen without their texts, which are then fetched by ``ingest_seq`` for the winners alone.
-    """
-    request = ["app_id", "lang", "country"]
-    fetches = landed.select(*request, "record_id", "posted_at", *FETCH_ORDER)
-    latest = last_per_key(fetches, [*request, "record_id"], FETCH_ORDER)
-    newest = scratch.stage(top_per_group(latest, request, [F.desc_nulls_last("posted_at"), "record_id"], limit))
+
+def newest_per_app(landed: DataFrame, limit: int = DEFAULT_POLICY.per_storefront) -> DataFrame:
+    """The reviews of ``newest_fetches`` with their position, text and stars."""
+    newest = scratch.stage(newest_fetches(landed, limit))
     with_texts = landed.select("ingest_seq", "content", "score").join(newest, "ingest_seq")
-    return with_texts.select(*request, "position", "record_id", "content", "score", "posted_at")
+    return with_texts.select(*_REQUEST, "position", "record_id", "content", "score", "posted_at")
 
 
 def _requested(landed: DataFrame, apps: DataFrame, policy: CollectionPolicy) -> DataFrame:

@@ -60,8 +60,9 @@ def test_cleaning_filters_at_the_scan_and_reduces_copies_before_its_one_shuffle(
 
 
 def test_a_busy_app_is_cut_to_its_newest_reviews_before_the_shuffle(spark, awkward_dir, plan_of):
-    plan = plan_of(collection.newest_per_app(read_table(spark, awkward_dir, "landed_reviews")))
+    plan = plan_of(collection.newest_fetches(read_table(spark, awkward_dir, "landed_reviews")))
     assert "row_number(), 500, Partial" in plan
+    assert "content" not in plan
 
 
 def test_a_report_reads_only_the_columns_it_uses(spark, awkward_dir, plan_of):
