@@ -31,7 +31,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a costly struct as a column, computing the struct once."""
     name = spare_name(rows, "result")
     computed = with_column_once(rows, name, result)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def attach(docs: DataFrame, results: DataFrame, value: str, into: str) -> DataFrame:
@@ -51,7 +52,8 @@ def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """
     key, place = spare_name(docs, KEY), spare_name(docs, "place")
     others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"))
-    wanted = listed.select(F.col(KEY).alias(key))
-    chosen = docs.withColumn(key, document_key()).join(wanted, key, "left_semi")
+    # Joined as structs, the keys would be cast to one nullability, and the window could not reuse the join's shuffle.
+    wanted = listed.select(F.col(KEY).cast("string").alias(key))
+    chosen = docs.withColumn(key, document_key().cast("string")).join(wanted.hint("merge"), key, "left_semi")
     numbered = chosen.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others.cast("string"))))
     return numbered.where(F.col(place) == 1).drop(key, place)
