@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import exact_dedup, queries
-from starsift.llm.corpus import KEY
+from starsift.llm.corpus import KEY, document_key, keep_listed
+from starsift.sources import scratch
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -37,6 +38,13 @@ def test_chunks_spell_the_text_and_an_edit_changes_only_those_near_it(spark):
     assert len(set(cut[1]) - set(cut[0])) <= 2
 
 
+def test_keeping_listed_documents_shuffles_their_texts_once(spark, mixed_dir, capsys):
+    docs = queries.read_documents(spark, mixed_dir)
+    keep_listed(docs, scratch.stage(docs.select(document_key().alias(KEY)))).explain()
+    # One exchange for the texts and one for the list.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_one_row_stays_of_a_text_that_fills_most_of_the_table(spark):
     rows = [*((n, "same") for n in range(3_000)), (2_999, "same"), (-1, "Same"), (-2, None), (None, "")]
     kept = exact_dedup.drop_exact_duplicates(documents(spark, rows, "recipe", "_place"))
