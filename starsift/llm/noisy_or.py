@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BIAS = -2.0
-PENALTY = 0.3
+PENALTY = 2.0
 STEPS = 400
 
 _LEARNING_RATE = 0.3
@@ -55,14 +55,18 @@ def loss_gradient(data: Bags, weights: np.ndarray, leak: float) -> tuple[np.ndar
 
 
 def fit(data: Bags, n_features: int, penalty: float = PENALTY, steps: int = STEPS) -> tuple[np.ndarray, float]:
-    """Non-negative feature weights, most of them zero thanks to an L1 ``penalty``, and the leak. By projected Adam."""
+    """Non-negative feature weights under a ridge ``penalty``, and the leak. By projected Adam.
+
+    A positive bag often has several causes. A sparse penalty would credit one and zero the rest, and then miss the
+    bags that have only those.
+    """
     # The last parameter is the logarithm of the leak.
     floor = np.append(np.zeros(n_features), np.log(_MIN_LEAK))
     parameters, mean, square = floor.copy(), np.zeros_like(floor), np.zeros_like(floor)
     for step in range(1, steps + 1):
         leak = np.exp(parameters[-1])
         by_weights, by_leak = loss_gradient(data, parameters[:-1], leak)
-        gradient = np.append(by_weights + penalty, by_leak * leak)
+        gradient = np.append(by_weights + penalty * parameters[:-1], by_leak * leak)
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (np.square(gradient) - square)
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-8)

@@ -1,7 +1,7 @@
 """Finding toxic documents, and the sentences that make them so, from labels on whole documents.
 
-A sentence is scored by its cues: words and parts of words, so that inflected and compound insults are found in any
-language. A document is toxic if any sentence is (see ``noisy_or``), so one insult in a long text is not diluted.
+A sentence is scored by its cues: words, stems and parts of words, so that inflected and compound insults are found in
+any language. A document is toxic if any sentence is (see ``noisy_or``), so one insult in a long text is not diluted.
 Spark counts and screens the cues, and only their places in a bounded sample are collected for the fit. Scoring is
 one pass without a shuffle.
 """
@@ -26,6 +26,7 @@ from starsift.sources import scratch
 CUE_LENGTHS = range(4, 9)
 MIN_CUE_LIFT = 2
 OFFENDING_SCORE = 0.5
+ANY_ENDING = "-"
 
 # A sentence ends at closing punctuation or a line end, or at the first space after 400 characters.
 _SENTENCE = re.compile(r"[^\s.!?…。！？][^.!?…。！？\n]{0,400}[^\s.!?…。！？]*[.!?…。！？]*")
@@ -51,13 +52,17 @@ class Training:
 
 @dataclass(frozen=True)
 class Cues:
-    """Lower-case parts of words, in which a space stands for the edge of the word."""
+    """Lower-case parts of words, in which a space stands for the edge of the word.
+
+    A stem closes with ``ANY_ENDING`` and counts only where the word goes on. Weights are never negative, so nothing
+    else could tell a family of insults from the harmless word that they all begin with.
+    """
 
     strings: Sequence[str]
 
     def locate(self, text: str) -> list[tuple[int, int, list[int]]]:
         """The start and end of each sentence that has cues, with the indices of its distinct cues."""
-        hits = list(self._automaton.iter(_normalised(text))) if self.strings else []
+        hits = self._hits(_normalised(text)) if self.strings else []
         if not hits:
             return []
         spans = [sentence.span() for sentence in _SENTENCE.finditer(text)]
@@ -68,11 +73,21 @@ class Cues:
             found.setdefault(bisect_right(starts, last - 2) - 1, set()).add(cue)
         return [(*spans[sentence], sorted(cues)) for sentence, cues in found.items()]
 
+    def _hits(self, normalised: str) -> list[tuple[int, int]]:
+        """Where each occurrence of a cue ends, and the cue's index."""
+        return [
+            (last, index)
+            for last, readings in self._automaton.iter(normalised)
+            for index, is_stem in readings
+            if not is_stem or normalised[last + 1] != " "
+        ]
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for index, cue in enumerate(self.strings):
-            automaton.add_word(cue, index)
+            letters = cue.removesuffix(ANY_ENDING)
+            automaton.add_word(letters, [*automaton.get(letters, []), (index, letters != cue)])
         automaton.make_automaton()
         return automaton
 
@@ -160,13 +175,16 @@ def _screened_cues(rows: DataFrame, training: Training) -> list[str]:
 
 
 def _with_cues(words: DataFrame) -> DataFrame:
-    """A row for each ``cue`` of each word: every run of a cue's length, and the whole word with both its edges."""
+    """A row for each ``cue`` of each word: every run and stem of a cue's length, and the whole word with its edges."""
     size = F.length("word") + 2
     padded = words.withColumns({"padded": F.concat(F.lit(" "), "word", F.lit(" ")), "size": size})
     lengths = F.array(*(F.when(F.col("size") > length, length) for length in CUE_LENGTHS), F.col("size"))
     starts = F.sequence(F.lit(1), F.col("size") - F.col("length") + 1)
     runs = padded.withColumn("length", F.explode(lengths)).withColumn("start", F.explode(starts))
-    return runs.withColumn("cue", F.substring("padded", F.col("start"), F.col("length")))
+    run = F.substring("padded", F.col("start"), F.col("length"))
+    is_stem = (F.col("start") == 1) & (F.col("length") < F.col("size") - 1)
+    readings = F.when(is_stem, F.array(run, F.concat(run, F.lit(ANY_ENDING)))).otherwise(F.array(run))
+    return runs.withColumn("cue", F.explode(readings))
 
 
 def _bags(rows: DataFrame, cues: Cues, totals: Sequence[int]) -> noisy_or.Bags:

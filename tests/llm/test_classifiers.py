@@ -93,3 +93,16 @@ def test_document_labels_are_enough_to_locate_an_insult_in_a_long_text(spark):
     assert missing.score <= clean.score < 0.5 < toxic.score
     assert clean.offending == missing.offending == []
     assert [toxic.text[sentence.start : sentence.end] for sentence in toxic.offending] == [insult]
+
+
+def test_a_stem_counts_only_where_its_word_goes_on():
+    cues = toxicity.Cues([" grob-", " grob"])
+    assert cues.locate("Grob. Grobs! Agrobs. Grob-ki") == [(0, 5, [1]), (6, 12, [0, 1]), (21, 28, [1])]
+
+
+def test_a_cause_that_is_only_seen_beside_another_still_gets_weight():
+    # Ten positive bags have feature 0, five of them also feature 1, and ten negative bags have neither.
+    features, bags = np.repeat([0, 1], [10, 5]), np.r_[0:10, 0:5]
+    data = noisy_or.Bags(features, np.arange(15), bags, np.repeat([1, 0], 10), np.ones(20))
+    (common, rare), _ = noisy_or.fit(data, n_features=2)
+    assert common > rare > 0.1
