@@ -14,7 +14,6 @@ from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -22,6 +21,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from starsift.functions.arrays import with_column_once
 from starsift.llm import workers
 from starsift.llm.corpus import whole_text
+from starsift.llm.pre_tokens import Splitter
 from starsift.llm.token_ids import ID_LISTS, SPLIT_PATTERN, encode_by_words, joined
 
 # Byte b stands as the letter U+0100 + b, a range in which sentencepiece gives no character a meaning.
@@ -66,10 +66,7 @@ class ByteBpe:
 
 
 def encode(docs: DataFrame, bpe: ByteBpe, into: str = "token_ids") -> DataFrame:
-    """Add the ids of each whole text. A null or empty text has none, and no string is a special token.
-
-    They are tiktoken's ids, except around characters so new that only one of it and ``regex`` knows them as letters.
-    """
+    """Add the ids that tiktoken gives each whole text. A null or empty text has none, and no string is special."""
     to_ids = workers.per_batch(docs.sparkSession, lambda texts: _codec(bpe).encode(texts), "ARRAY<INT>")
     return with_column_once(docs, into, to_ids(whole_text()))
 
@@ -96,7 +93,7 @@ class _Codec:
 
     def __init__(self, bpe: ByteBpe) -> None:
         self._processor = SentencePieceProcessor(model_proto=bpe.model)
-        self._splitter = regex.compile(bpe.split_pattern)
+        self._splitter = Splitter(bpe.split_pattern)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self._tokens = pa.array(map(_from_piece, pieces), pa.binary())
@@ -114,7 +111,7 @@ class _Codec:
     def _encode_pre_tokens(self, strings: pa.Array) -> pa.ListArray:
         pre_tokens, edges = [], [0]
         for string in strings.to_numpy(zero_copy_only=False):
-            pre_tokens += self._splitter.findall(string)
+            pre_tokens += self._splitter.split(string)
             edges.append(len(pre_tokens))
         pieces = [_to_piece(pre_token.encode()) for pre_token in pre_tokens]
         merged = self._processor.encode(pieces, num_threads=1) if pieces else []

@@ -21,15 +21,15 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 @pytest.fixture(scope="module")
-def reference() -> tiktoken.Encoding:
+def ranked() -> tiktoken.Encoding:
     lines = Path(tokenizer_file(queries.MULTILINGUAL_RANKS)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_digests_are_those_of_tiktokens_ids_and_of_the_text(spark, mixed_dir, mixed_rows, reference):
+def test_digests_are_those_of_tiktokens_ids_and_of_the_text(spark, mixed_dir, mixed_rows, ranked):
     def expected(doc_id: int | None, text: str) -> tuple:
-        ids = reference.encode_ordinary(text)
+        ids = ranked.encode_ordinary(text)
         as_bytes = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), sha256(as_bytes).hexdigest(), sha256(text.encode()).hexdigest()
 
@@ -38,11 +38,21 @@ def test_digests_are_those_of_tiktokens_ids_and_of_the_text(spark, mixed_dir, mi
 
 @settings(max_examples=3, deadline=None, database=None)
 @given(st.lists(st.text("  \n\t\r\xa0\x1c\x00ab'stl1é.!▁😀中", max_size=10), min_size=150, max_size=200))
-def test_any_mix_of_spaces_and_scripts_encodes_as_in_tiktoken(spark, reference, texts):
+def test_any_mix_of_spaces_and_scripts_encodes_as_in_tiktoken(spark, ranked, texts):
     texts = [*texts, "<unk>", "<|endoftext|>"]
     bpe = ByteBpe.from_rank_file(tokenizer_file(queries.MULTILINGUAL_RANKS))
     encoded = byte_bpe.encode(documents(spark, enumerate(texts), "token_ids"), bpe)
-    assert_rows(encoded, [(key, text, reference.encode_ordinary(text)) for key, text in enumerate(texts)])
+    assert_rows(encoded, [(key, text, ranked.encode_ordinary(text)) for key, text in enumerate(texts)])
+
+
+def test_characters_of_any_unicode_version_encode_as_in_tiktoken(spark, ranked):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    # The contraction stays whole only after a letter or a number, so it shows which class the character is in.
+    texts = ["'s ".join(characters[start : start + 1_000]) for start in range(0, len(characters), 1_000)]
+    bpe = ByteBpe.from_rank_file(tokenizer_file(queries.MULTILINGUAL_RANKS))
+    encoded = byte_bpe.encode(documents(spark, enumerate(texts)), bpe).collect()
+    assert len(encoded) == len(texts)
+    assert [row.doc_id for row in encoded if row.token_ids != ranked.encode_ordinary(row.text)] == []
 
 
 def test_lower_ranks_merge_first_and_a_whole_pre_token_needs_no_merges(spark):
