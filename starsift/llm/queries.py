@@ -107,9 +107,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: that of ``URL_RULES``, or else that of the models learned from what they decide."""
+    """Each page's verdict: that of ``URL_RULES``, or else that of models learned from them and from spam words."""
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
-    return url_filter.judge_undecided(url_filter.apply_rules(pages, URL_RULES)).drop("url")
+    ruled = url_filter.apply_rules(pages, URL_RULES)
+    return url_filter.judge_undecided(ruled, suspect=url_filter.host_has_word()).drop("url")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,31 @@
-"""Allowing or blocking URLs: by rules where one fits, elsewhere by likeness to the URLs that the rules decided.
+"""Allowing or blocking URLs: by rules where one fits, elsewhere by likeness to accepted and to rejected URLs.
 
 DataFrame functions only. Pass just the columns you need, since the rows are shuffled once to meet their scores.
 """
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.concurrency import side_by_side
 from starsift.llm import markov
+from starsift.llm.calibration import calibrated
 from starsift.llm.corpus import spare_name
 from starsift.operators.joins import salted_join
 from starsift.sources import scratch
 
 ALLOW, BLOCK = "allow", "block"
 MIN_BLOCK_PROBABILITY = 0.9
-CALIBRATION_FOLDS = 5
+# Words that commonly mark the hosts of gambling, pharmacy, adult and piracy spam.
+SPAM_WORDS = (
+    "bets betting casino jackpot poker roulette slots cialis pills viagra escort porn xxx keygen torrent warez"
+).split()
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_MIN_VARIANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,25 +68,43 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     )
 
 
+def host_has_word(words: Sequence[str] = SPAM_WORDS) -> Column:
+    """Whether a whole run of letters in ``host`` is one of the lower-case ``words``."""
+    return F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+
+
 def judge_undecided(
-    pages: DataFrame, min_block_probability: float = MIN_BLOCK_PROBABILITY, max_context: int = markov.MAX_CONTEXT
+    pages: DataFrame,
+    min_block_probability: float = MIN_BLOCK_PROBABILITY,
+    max_context: int = markov.MAX_CONTEXT,
+    suspect: Column | None = None,
 ) -> DataFrame:
     """Fill in each null ``verdict`` from character models of the allowed and of the blocked ``url`` values.
 
     Each distinct URL counts once, whole and with A to Z lower-cased; null counts as empty. One with both verdicts
-    is a blocked example. A fifth of the examples is kept out of the models, to calibrate their ``log_ratio`` into a
-    ``block_probability``. Both are added. If that fifth lacks either verdict, nothing can be calibrated: the
-    probability is null and undecided URLs are allowed.
+    is a blocked example. Each half of the URLs is scored by the models of the other half, so none vouches for itself
+    and all examples serve to calibrate the ``log_ratio`` into a ``block_probability``. Both are added. With too few
+    examples of either verdict to calibrate, the probability is null and undecided URLs are allowed.
+
+    A few rules are a narrow picture of a crawl: from one blocked folder alone the models learn to block its whole
+    site. A rough guess such as ``host_has_word``, given as ``suspect``, widens it. A URL is then also a blocked
+    example where the guess is true, and an undecided one an allowed example where it is false. The guess only
+    teaches the models: it decides no URL itself and changes no given verdict.
     """
     address = _lower_ascii(F.coalesce(F.col("url"), F.lit("")))
-    distinct = pages.groupBy(address.alias("string")).agg(F.max(F.col("verdict") == BLOCK).alias("is_rejected"))
-    urls = scratch.stage(distinct.withColumn("id", F.monotonically_increasing_id()))
-    is_example = F.col("is_rejected").isNotNull()
-    held_out = F.pmod(F.xxhash64("string"), F.lit(CALIBRATION_FOLDS)) == 0
+    is_blocked = F.col("verdict") == BLOCK
+    is_rejected = is_blocked if suspect is None else F.greatest(is_blocked, suspect)
+    distinct = pages.groupBy(address.alias("string")).agg(F.max(is_rejected).alias("is_rejected"))
+    halved = distinct.withColumn("half", F.pmod(F.xxhash64("string"), F.lit(2)))
+    urls = scratch.stage(halved.withColumn("id", F.monotonically_increasing_id()))
+
+    def score_half(half: int) -> DataFrame:
+        model = markov.fit(urls.where(F.col("half") != half).dropna(subset="is_rejected"), max_context)
+        return markov.log_ratios(urls.where(F.col("half") == half), model)
 
-    model = markov.fit(urls.where(is_example & ~held_out), max_context)
-    scored = scratch.stage(urls.join(markov.log_ratios(urls, model), "id"))
-    probability = _calibrated(scored.where(is_example & held_out))
+    first, second = side_by_side(pages.sparkSession, [partial(score_half, half) for half in (0, 1)])
+    scored = scratch.stage(urls.join(first.union(second), "id"))
+    probability = calibrated(scored.dropna(subset="is_rejected"), "log_ratio", "is_rejected")
 
     key, scores = spare_name(pages, "address"), spare_name(pages, "scores")
     lookup = scored.select(F.col("string").alias(key), F.struct("log_ratio", probability.alias("chance")).alias(scores))
@@ -95,20 +117,5 @@ def judge_undecided(
     return salted_join(pages.withColumn(key, address), lookup, [key]).withColumns(added).drop(key, scores)
 
 
-def _calibrated(examples: DataFrame) -> Column:
-    """The chance of a block given ``log_ratio``, taking both classes as normal with one variance."""
-    moments = examples.groupBy("is_rejected").agg(
-        F.count("*").alias("size"), F.avg("log_ratio").alias("mean"), F.var_pop("log_ratio").alias("variance")
-    )
-    classes = sorted(moments.collect())
-    if len(classes) < 2:
-        return F.lit(None).cast("double")
-    allowed, blocked = classes
-    variance = (allowed.size * allowed.variance + blocked.size * blocked.variance) / (allowed.size + blocked.size)
-    slope = max(blocked.mean - allowed.mean, 0.0) / max(variance, _MIN_VARIANCE)
-    log_odds = slope * (F.col("log_ratio") - (allowed.mean + blocked.mean) / 2) + math.log(blocked.size / allowed.size)
-    return F.round(1 / (1 + F.exp(-log_odds)), 9)
-
-
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 from starsift.llm import markov, queries, url_filter
+from starsift.llm.calibration import calibrated
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -55,6 +56,14 @@ def test_log_ratios_match_plain_python(spark):
     assert_rows(ratios, enumerate(mean_log_likelihood(rejected, s) - mean_log_likelihood(accepted, s) for s in strings))
 
 
+def test_calibration_pools_the_scores_whose_shares_fall_and_steps_halfway_between_pools(spark):
+    labels = {0.0: [False] * 4, 1.0: [True, True, True, False], 2.0: [True, False, False, False], 4.0: [True] * 2}
+    rows = [(score, label) for score, its_labels in labels.items() for label in its_labels]
+    chance = calibrated(frame(spark, rows, "score DOUBLE, label BOOLEAN"), "score", "label")
+    expected = [(-9.0, 0.0), (0.4, 0.0), (0.6, 0.5), (2.9, 0.5), (3.1, 1.0), (9.0, 1.0)]
+    assert_rows(frame(spark, expected, "score DOUBLE, chance DOUBLE").select("score", chance), expected)
+
+
 def test_undecided_urls_go_with_those_they_resemble_and_given_verdicts_stand(spark):
     draw = random.Random(0)
     words = {"allow": ["library", "science", "history", "garden"], "block": ["casino", "jackpot", "pills", "xxx"]}
@@ -68,6 +77,23 @@ def test_undecided_urls_go_with_those_they_resemble_and_given_verdicts_stand(spa
     assert_rows(judged.select("url", "verdict", "_scores"), [(address, right, right) for address, _, right in cases])
 
 
+def test_a_guess_teaches_the_models_spam_and_spares_the_rest_of_a_partly_blocked_site(spark):
+    draw = random.Random(0)
+    # The hosts are made up for the test.
+    ordinary, spam = ["library", "science", "history", "garden"], ["casino", "jackpot", "poker", "viagra"]
+
+    def urls(words: list[str], place: str, count: int, between: str = "-") -> list[str]:
+        return [f"http://{between.join(draw.choices(words, k=2))}.example.{place}/{n}" for n in range(count)]
+
+    allowed = [*urls(ordinary, "net/en", 100), *urls(ordinary, "com/en", 300), *urls(spam, "net/en", 5)]
+    blocked = [*urls(ordinary, "com/de", 40), *urls(spam, "com/en", 60), *urls(spam, "com/en", 5, between="")]
+    pages = frame(spark, [(url,) for url in allowed + blocked], "url STRING")
+    ruled = url_filter.apply_rules(pages, queries.URL_RULES)
+    judged = url_filter.judge_undecided(ruled, suspect=url_filter.host_has_word())
+    expected = [(url, "allow") for url in allowed] + [(url, "block") for url in blocked]
+    assert_rows(judged.select("url", "verdict"), expected)
+
+
 def test_without_examples_of_both_verdicts_undecided_urls_are_allowed(spark, mixed_dir):
     verdicts = queries.url_verdicts(spark, mixed_dir).select("page_id", "verdict", "block_probability")
     assert_rows(verdicts, [(0, "allow", None), (1, "allow", None), (2, "block", None)])
