@@ -6,13 +6,13 @@ and unassigned to the other. Each Unicode class of a pattern is corrected by the
 
 import sys
 from functools import cache
-from itertools import chain, groupby
+from itertools import groupby
 
+import numpy as np
 import regex
 import tiktoken
 
 _UNICODE_CLASS = regex.compile(r"\\p\{\w+\}")
-_SURROGATES = range(0xD800, 0xE000)
 
 
 class Splitter:
@@ -31,7 +31,7 @@ class Splitter:
 @cache
 def _corrected_class(unicode_class: str) -> str:
     """A set for ``regex`` that holds just what tiktoken has in a class such as the letters."""
-    everything = "".join(map(chr, chain(range(_SURROGATES.start), range(_SURROGATES.stop, sys.maxunicode + 1))))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     # An encoder skips whatever its pattern does not match.
     sieve = tiktoken.Encoding("sieve", pat_str=unicode_class, mergeable_ranks=single_bytes, special_tokens={})
