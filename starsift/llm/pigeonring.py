@@ -7,7 +7,8 @@ which every chain of l consecutive segments holds at most l * d / m of the diffe
 * Candidates in a bucket are followed along the rest of the chain and dropped at the first budget they exceed.
   Only the survivors get the full Hamming check.
 
-No link is lost by either.
+No link is lost by either. Near copies of one text defeat both, since they really are close. A large crowd of them is
+therefore first linked inside random blocks, and the members which that connects are never compared with each other.
 """
 
 from collections.abc import Iterator
@@ -17,19 +18,24 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.llm import workers
-from starsift.llm.components import unite
+from starsift.llm.components import connected_components, unite
 from starsift.operators.joins import salted_join
 from starsift.sources import scratch
 
 BITS = 64
 BLOCK_SIZE = 2048
+MAX_PAIRED_BLOCKS = 16
 
 _CHANCE_BUCKET_SIZE = 64
+_LARGE_TILE = 256
+_FIRST_NEIGHBOURS = 64
+# Rows with the same node are known to be connected. At first each fingerprint is a node of its own.
+_TILE_COLUMNS = ("tile", "node", "start", "fingerprint")
 
 
 @dataclass(frozen=True)
@@ -97,60 +103,120 @@ class Ring:
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE, key_length: int | None = None
+    fingerprints: DataFrame,
+    max_distance: int,
+    block_size: int = BLOCK_SIZE,
+    key_length: int | None = None,
+    max_paired_blocks: int = MAX_PAIRED_BLOCKS,
 ) -> DataFrame:
     """Links ``(one, other)`` that connect exactly what the pairs within ``max_distance`` bits connect.
 
-    ``fingerprints`` is a stored table with a distinct BIGINT ``fingerprint`` per row. A task returns a spanning
-    forest of the close pairs it finds, so a crowd of near copies gives about as many links as members.
-    ``block_size`` and ``key_length`` change the cost and never the components.
+    ``fingerprints`` is a stored table with a distinct BIGINT ``fingerprint`` per row. The unit of work is a tile: a
+    small bucket whole, or two blocks of a crowded one. A task returns a spanning forest of the close pairs it finds.
+    Finding the cores of crowded buckets takes extra passes, which are spent once one has over ``max_paired_blocks``.
+    That, ``block_size`` and ``key_length`` change the cost and never the components.
     """
     ring = Ring(max_distance)
-    masks = ring.key_masks(key_length or ring.key_length(fingerprints.count()))
-    signed = [{"start": start, "mask": mask - (mask >> BITS - 1 << BITS)} for start, mask in masks]
+    members = _bucket_members(fingerprints, ring, key_length or ring.key_length(fingerprints.count()))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = scratch.stage(sizes.where(F.col("blocks") > 1))
+    most_blocks = crowded.agg(F.max("blocks")).first()[0]
+    if most_blocks is None:
+        return _links(members.withColumnRenamed("bucket", "tile"), ring)
+
+    sized, blocks = salted_join(members, crowded, ["bucket"]).fillna({"blocks": 1}), F.col("blocks")
+    if most_blocks <= max_paired_blocks:
+        return _links(_paired(sized, own=_block(blocks), partners=blocks), ring)
+    inside_blocks = scratch.stage(_links(sized.withColumn("tile", F.xxhash64("bucket", _block(blocks))), ring))
+    roots = connected_components(inside_blocks).hint("merge")
+    contracted = sized.where(blocks > 1).join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    return inside_blocks.union(_links(_around_cores(scratch.stage(contracted.drop("root")), block_size), ring))
+
+
+def _bucket_members(fingerprints: DataFrame, ring: Ring, key_length: int) -> DataFrame:
+    """A row for each fingerprint and key, with its ``bucket`` and the ``start`` of the key's chain."""
+    signed = [{"start": start, "mask": mask - (mask >> BITS - 1 << BITS)} for start, mask in ring.key_masks(key_length)]
     keyed = fingerprints.select("fingerprint", F.inline(constant(signed, "ARRAY<STRUCT<start: INT, mask: BIGINT>>")))
     bucket = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    tiles = _tiles(keyed.select(bucket.alias("bucket"), "start", "fingerprint"), block_size)
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
-    return workers.per_partition(in_order, partial(_link_tiles, ring=ring), "one BIGINT, other BIGINT")
+    return keyed.select(bucket.alias("bucket"), F.col("fingerprint").alias("node"), "start", "fingerprint")
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Units of work of bounded size: a small bucket whole, a crowded one as every pairing of its blocks."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = scratch.stage(sizes.where(F.col("blocks") > 1))
-    if crowded.isEmpty():
-        return members.withColumnRenamed("bucket", "tile")
-    blocks = F.coalesce("blocks", F.lit(1))
-    partner = F.explode(F.sequence(F.lit(0), blocks - 1))
-    paired = salted_join(members, crowded, ["bucket"]).withColumn("partner", partner)
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    tile = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
-    return paired.select(tile.alias("tile"), "start", "fingerprint")
+def _block(blocks: Column) -> Column:
+    """A row's block. Each bucket deals its own, so what is linked inside blocks joins up across buckets."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), blocks)
+
+
+def _paired(members: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Each row once for every ``tile`` in which its ``own`` block meets one of the first ``partners`` of its bucket."""
+    repeated = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return repeated.withColumn("tile", F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner")))
+
+
+def _around_cores(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that hold every pair of a bucket but those within its core, the node with the most members.
+
+    The blocks of the other members come first and meet all blocks. Those of the core meet only these.
+    """
+    per_node = members.groupBy("bucket", "node").count()
+    cores = per_node.groupBy("bucket").agg(
+        F.max(F.struct("count", "node")).node.alias("core"),
+        F.ceil(F.max("count") / block_size).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("outer"),
+    )
+    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("node") == F.col("core")
+    return _paired(
+        salted_join(members, scratch.stage(cores.where(outer > 0)), ["bucket"], "inner"),
+        own=F.when(in_core, outer + _block(inner)).otherwise(_block(outer)),
+        partners=F.when(in_core, outer).otherwise(outer + inner),
+    )
+
+
+def _links(tiles: DataFrame, ring: Ring) -> DataFrame:
+    in_order = tiles.select(*_TILE_COLUMNS).repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    return workers.per_partition(in_order, partial(_link_tiles, ring=ring), "one BIGINT, other BIGINT")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
     """Work through batches sorted by tile, holding back the last tile of each, which the next may continue."""
-    held = np.empty((3, 0), np.int64)
+    held = np.empty((len(_TILE_COLUMNS), 0), np.int64)
     for batch in batches:
-        rows = np.hstack([held, [batch[name].to_numpy() for name in ("tile", "start", "fingerprint")]])
+        rows = np.hstack([held, [batch[name].to_numpy() for name in _TILE_COLUMNS]])
         last_tile = np.searchsorted(rows[0], rows[0, -1])
         yield _forest(ring, *rows[:, :last_tile])
         held = rows[:, last_tile:]
     yield _forest(ring, *held)
 
 
-def _forest(ring: Ring, tiles: np.ndarray, starts: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
-    """Compare each row with the one 1, 2, ... places on in its tile, for all tiles at once, in linear memory."""
-    distinct, nodes = np.unique(fingerprints, return_inverse=True)
-    bits, roots = fingerprints.astype(np.uint64), np.arange(len(distinct))
+def _forest(ring: Ring, tiles: np.ndarray, nodes: np.ndarray, starts: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the nodes of all close rows of each tile, found for all tiles at once in linear memory.
+
+    In a large tile each row first tries its next few, which joins most near copies into one group. The rows are then
+    ordered by group, largest first, and each is compared with all that follow its own group.
+    """
+    distinct, places = np.unique(nodes, return_inverse=True)
+    bits, roots = prints.astype(np.uint64), np.arange(len(distinct))
+
+    def link_if_close(left: np.ndarray, right: np.ndarray) -> None:
+        apart = roots[places[left]] != roots[places[right]]
+        left, right = left[apart], right[apart]
+        differences = bits[left] ^ bits[right]
+        survivors = ring.passing(differences, starts[left])
+        close = survivors[np.bitwise_count(differences[survivors]) <= ring.max_distance]
+        unite(roots, places[left[close]], places[right[close]])
+
     tile_ends = np.searchsorted(tiles, tiles, side="right")
-    rows, gap = np.arange(len(tiles)), 1
-    while len(rows := rows[rows + gap < tile_ends[rows]]):
-        candidates = rows[roots[nodes[rows]] != roots[nodes[rows + gap]]]
-        survivors = candidates[ring.passing(bits[candidates] ^ bits[candidates + gap], starts[candidates])]
-        close = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + gap]) <= ring.max_distance]
-        unite(roots, nodes[close], nodes[close + gap])
-        gap += 1
+    rows = np.flatnonzero(tile_ends - np.searchsorted(tiles, tiles) > _LARGE_TILE)
+    for gap in range(1, _FIRST_NEIGHBOURS + 1):
+        rows = rows[rows + gap < tile_ends[rows]]
+        link_if_close(rows, rows + gap)
+
+    groups = roots[places]
+    order = np.lexsort((groups, -np.bincount(groups)[groups], tiles))
+    runs = np.cumsum(np.diff(groups[order], prepend=-1) != 0)
+    rows, others = np.arange(len(tiles)), np.searchsorted(runs, runs, side="right")
+    while (in_tile := others < tile_ends[rows]).any():
+        rows, others = rows[in_tile], others[in_tile]
+        link_if_close(order[rows], order[others])
+        others += 1
     linked = roots != np.arange(len(distinct))
     return pa.record_batch({"one": distinct[linked], "other": distinct[roots[linked]]})

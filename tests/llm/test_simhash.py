@@ -63,6 +63,18 @@ def test_links_connect_exactly_the_close_fingerprints_also_in_crowded_buckets(sp
     assert groups_of(links) == groups_of(close_pairs(signed))
 
 
+@pytest.mark.parametrize("block_size", [8, 64, 400])
+def test_two_crowds_and_their_stragglers_are_linked_exactly_without_pairing_the_cores(spark, block_size):
+    draw, loose_bits = random.Random(1), range(0, 63, 4)
+    crowd = {sum(1 << bit for bit in draw.sample(loose_bits, draw.randrange(4))) for _ in range(900)}
+    stragglers = {value ^ sum(1 << bit for bit in draw.sample(range(63), draw.choice([4, 5]))) for value in crowd}
+    # The second crowd differs from the first in one segment only, so the two share most of their buckets.
+    values = crowd | stragglers | {value ^ 0b1110_1110_1110 for value in crowd}
+    fingerprints = frame(spark, [(value,) for value in values], "fingerprint BIGINT")
+    links = spanning_links(fingerprints, 4, block_size, max_paired_blocks=1).collect()
+    assert groups_of(links) == groups_of(close_pairs(values))
+
+
 @pytest.mark.parametrize("max_remnant_edges", [0, 10_000])
 def test_components_of_a_path_a_hub_and_a_pair(spark, max_remnant_edges):
     links = [*((n, n + 1) for n in range(12)), *((500, n) for n in range(100, 900)), (-1, -2), (-2, -1), (-9, -9)]
