@@ -1,4 +1,4 @@
-"""Jobs that load the warehouse. Each publishes all of its changes at once, or none of them."""
+"""Jobs that load the warehouse. Each makes all of its changes at once or none, and keeps named tables current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from starsift.sources import csv_files, scratch
 from starsift.sources.files import first_existing
 from starsift.sources.resources import load_analyser
 from starsift.sources.tables import empty_table, read_apps, spread
-from starsift.sources.warehouse import BANKS, REVIEWS, SET_ASIDE, Warehouse
+from starsift.sources.warehouse import BANKS, SET_ASIDE, Warehouse
 
 
 def replace_tables(
@@ -93,6 +93,7 @@ def seed_banks(warehouse: Warehouse, apps_path: str) -> JobResult:
     with warehouse.transaction():
         existing = warehouse.banks
         added = warehouse.append(BANKS, star_schema.new_banks(apps, existing))
+    warehouse.publish()
     return JobResult(existing.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True))))
 
 
@@ -102,7 +103,8 @@ def append_new_reviews(warehouse: Warehouse, analysed_path: str) -> JobResult:
     incoming = csv_files.read_analysed(warehouse.spark, analysed_path)
     with warehouse.transaction():
         resolved = star_schema.with_bank_id(incoming, warehouse.banks)
-        added = warehouse.append(REVIEWS, star_schema.new_reviews(star_schema.as_facts(resolved), warehouse.reviews))
+        added = warehouse.append_reviews(star_schema.new_reviews(star_schema.as_facts(resolved), warehouse.reviews))
+    warehouse.publish()
     skipped = star_schema.of_unknown_banks(resolved).groupBy("bank").agg(F.count("*").alias("reviews"))
     return JobResult(added, publish_reports(warehouse.spark, warehouse.root, unknown_banks=skipped))
 
@@ -114,6 +116,7 @@ def merge_review_labels(warehouse: Warehouse, analysed_path: str) -> JobResult:
         facts = star_schema.as_facts(star_schema.with_bank_id(incoming, warehouse.banks))
         merged = scratch.stage(star_schema.merge_labels(facts, warehouse.reviews))
         warehouse.replace_reviews(merged)
+    warehouse.publish()
     return JobResult(merged)
 
 
@@ -123,8 +126,9 @@ def complete_analysis(warehouse: Warehouse, resources_dir: str) -> JobResult:
     analyser = load_analyser(spark, resources_dir)
     with warehouse.transaction():
         before = warehouse.reviews
-        warehouse.replace(REVIEWS, before.where(~unlabelled))
-        completed = warehouse.append(REVIEWS, analyser.analyse(spread(before.where(unlabelled)), "review_text"))
+        warehouse.replace_reviews(before.where(~unlabelled))
+        completed = warehouse.append_reviews(analyser.analyse(spread(before.where(unlabelled)), "review_text"))
+    warehouse.publish()
     was, now = (
         quality.sentiment_coverage(fact).withColumn("when", F.lit(when))
         for when, fact in (("before", before), ("after", warehouse.reviews))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.jobs.load import seed_banks
 from starsift.jobs.results import JobResult, frees_scratch, publish_reports
 from starsift.operators import star_schema
@@ -15,7 +14,7 @@ from starsift.operators.verification import verification_reports
 from starsift.sources import scratch
 from starsift.sources.resources import load_analyser
 from starsift.sources.tables import read_apps, read_landed, spread
-from starsift.sources.warehouse import REVIEWS, Warehouse
+from starsift.sources.warehouse import Warehouse
 
 
 @frees_scratch
@@ -42,7 +41,8 @@ def update_warehouse(
         resolved = star_schema.with_bank_id(star_schema.as_incoming(clean, order="ingest_seq"), warehouse.banks)
         distinct = scratch.stage(star_schema.first_of_each_review(star_schema.as_facts(resolved, "review")))
         analysed = analyser.analyse(spread(star_schema.not_stored(distinct, warehouse.reviews)))
-        appended = warehouse.append(REVIEWS, analysed.select(*schemas.FACT_COLUMNS))
+        appended = warehouse.append_reviews(analysed)
+    warehouse.publish()
     reports = publish_reports(
         spark,
         f"{warehouse.root}/updates/{fetched_from or 'start'}_{fetched_before or 'end'}",

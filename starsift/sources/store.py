@@ -46,9 +46,9 @@ class TableStore:
         folders = self._folders.get(table, [])
         return [folder if _is_linked(folder) else f"{self.root}/{folder}" for folder in folders]
 
-    def read(self, table: str, schema: str | StructType) -> DataFrame:
-        """The rows of a table; none if it is absent."""
-        folders = self._folders.get(table, [])
+    def read(self, table: str, schema: str | StructType, skip: int = 0) -> DataFrame:
+        """The rows of a table, but for those of its oldest ``skip`` folders; none if it is absent."""
+        folders = self._folders.get(table, [])[skip:]
         parts = [self.spark.read.schema(schema).parquet(folder) for folder in folders if _is_linked(folder)]
         # The store's own sub-folders only group rows, while those of linked data may hold columns.
         if own := [f"{self.root}/{folder}" for folder in folders if not _is_linked(folder)]:
