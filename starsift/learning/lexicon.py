@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import is_finite
 from starsift.functions.text import letter_words
-from starsift.operators.lookup import WordLookup
+from starsift.operators.lookup import WordLists, WordLookup
 from starsift.sources import scratch
 
 MAX_STEPS = 200
@@ -33,8 +33,9 @@ def learn_lexicon(reviews: DataFrame, min_reviews: int = 5, penalty: float = 10.
     state = scratch.stage(vocabulary.where(F.col("reviews") >= min_reviews))
     state = state.withColumns({"weight": F.lit(0.0), "direction": residual / scale})
 
+    lists = WordLists(examples, F.col("words"))
     for _ in range(MAX_STEPS):
-        state = scratch.stage(_with_effect(state, examples, penalty))
+        state = scratch.stage(_with_effect(state, lists, penalty))
         products = (direction * effect, residual * residual / scale, residual * effect / scale, effect * effect / scale)
         curvature, remaining, overlap, effect_size = state.agg(*map(F.sum, products)).first()
         if not curvature:
@@ -49,13 +50,13 @@ def learn_lexicon(reviews: DataFrame, min_reviews: int = 5, penalty: float = 10.
     return state.select("word", "reviews", "weight")
 
 
-def _with_effect(state: DataFrame, examples: DataFrame, penalty: float) -> DataFrame:
+def _with_effect(state: DataFrame, examples: WordLists, penalty: float) -> DataFrame:
     """Add by how much each word's residual falls if the weights move by ``direction``."""
 
     def summed(_: Column, directions: Column) -> Column:
         return F.aggregate(directions, F.lit(0.0), lambda total, one: total + F.coalesce(one, F.lit(0.0)))
 
-    moved = WordLookup(state.select("word", "direction")).apply(examples, F.col("words"), "change", summed)
+    moved = WordLookup(state.select("word", "direction")).apply_to(examples, "change", summed)
     uses = moved.select(F.explode("words").alias("word"), "change")
     changes = uses.groupBy("word").agg(F.sum("change").alias("change"))
     effect = F.col("change") + penalty * F.col("direction")

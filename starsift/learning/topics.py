@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let, with_column_once
 from starsift.operators.groups import top_per_group
-from starsift.operators.lookup import WordLookup
+from starsift.operators.lookup import WordLists, WordLookup
 from starsift.sources import scratch
 
 PASSES = 10
@@ -31,9 +31,10 @@ def topic_shares(
     worded = documents.where(F.size("words") > 0)
     first_guess = F.pmod(F.xxhash64(F.lit(seed), F.array_max("words")), F.lit(topics))
     mixed = worded.withColumn("mixture", F.array(*((first_guess == topic).cast("double") for topic in range(topics))))
+    lists = WordLists(worded, F.col("words"))
     for _ in range(passes):
         counts = scratch.stage(_word_counts(mixed, topics))
-        mixed = _with_mixture(worded, counts, topics)
+        mixed = _with_mixture(lists, counts, topics)
 
     named = _shares_per_bank(mixed).join(_leading_words(counts, top_words), "topic")
     wordless = documents.where(F.size("words") == 0).groupBy("bank").agg(F.count("*").alias("reviews"))
@@ -52,11 +53,11 @@ def _word_counts(mixed: DataFrame, topics: int) -> DataFrame:
     return uses.groupBy("word").agg(_per_topic("mixture", topics).alias("counts"))
 
 
-def _with_mixture(documents: DataFrame, counts: DataFrame, topics: int) -> DataFrame:
+def _with_mixture(documents: WordLists, counts: DataFrame, topics: int) -> DataFrame:
     """Add each topic's probability for each document."""
     sums = counts.groupBy(F.col("word").isNull()).agg(F.count("*"), _per_topic("counts", topics)).collect()
     if not sums:
-        return with_column_once(documents, "mixture", F.array_repeat(F.lit(1 / topics), topics))
+        return with_column_once(documents.rows, "mixture", F.array_repeat(F.lit(1 / topics), topics))
     (_, vocabulary, word_totals), (_, _, sizes) = sorted(sums)
     priors = F.lit([math.log(size + 1) for size in sizes])
     totals = F.lit([total + SMOOTHING * vocabulary for total in word_totals])
@@ -66,7 +67,7 @@ def _with_mixture(documents: DataFrame, counts: DataFrame, topics: int) -> DataF
         return _softmax(F.aggregate(per_word, priors, lambda total, one: F.zip_with(total, one, lambda a, b: a + b)))
 
     lookup = WordLookup(counts.dropna(subset="word").select("word", log_chances))
-    return lookup.apply(documents, F.col("words"), "mixture", mixture)
+    return lookup.apply_to(documents, "mixture", mixture)
 
 
 def _softmax(scores: Column) -> Column:
