@@ -17,15 +17,22 @@ SAMPLED_ROWS_PER_SALT = 200
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that would fill half a shuffle partition or more, and how many salts each needs.
 
-    There are at most about twice as many as partitions. They are counted on a sample, since a miss only costs time.
+    There are at most about twice as many as partitions. They are found on a sample, since a miss only costs time,
+    and then counted exactly, so that the number of salts does not depend on the draw.
     """
     total = table.count()
     rows_per_salt = max(MIN_ROWS_PER_SALT, total / (2 * salt_count(table.sparkSession)))
     if total <= rows_per_salt:
         return {}
-    sample = table.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_ROWS_PER_SALT / rows_per_salt, seed=0)
+    hashes = table.select(F.xxhash64(*keys).alias("key"))
+    # PySpark ignores a named seed unless the fraction is named too.
+    sample = hashes.sample(fraction=SAMPLED_ROWS_PER_SALT / rows_per_salt, seed=0)
     frequent = sample.groupBy("key").count().where(F.col("count") > SAMPLED_ROWS_PER_SALT)
-    return {key: math.ceil(count / SAMPLED_ROWS_PER_SALT) for key, count in frequent.collect()}
+    candidates = [row.key for row in frequent.collect()]
+    if not candidates:
+        return {}
+    sizes = hashes.where(F.col("key").isin(candidates)).groupBy("key").count().where(F.col("count") > rows_per_salt)
+    return {key: math.ceil(count / rows_per_salt) for key, count in sizes.collect()}
 
 
 def salted_join(

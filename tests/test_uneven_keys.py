@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.groups import first_per_key, last_per_key, top_per_group
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import MIN_ROWS_PER_SALT, hot_keys, salted_join
 from starsift.operators.ordering import SLICE, KeyRanges, number_rows, sorted_slices, total_before
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -58,3 +58,8 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure):
     keys = [0] * 3_000 + list(range(3, 6_000, 2))
     assert_rows(joined, [(None, None), *((key, -key if key < 3_000 else None) for key in keys)])
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
+
+
+def test_hot_keys_of_equal_size_get_just_the_salts_they_need(spark):
+    table = spark.range(8 * 2 * MIN_ROWS_PER_SALT, numPartitions=24).selectExpr("id % 8 AS id")
+    assert list(hot_keys(table, ["id"]).values()) == [2] * 8
