@@ -47,20 +47,38 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of UTF-8 files as ``record_seq``, ``file_name``, ``record_text`` and ``opens_file``.
 
     ``record_seq`` orders them by path and then by place in the file. A BOM at the start of a file is left out.
+    The first records of the files are stored apart, so a filter on ``opens_file`` reads no other record.
     """
     lines = _numbered(scratch.stage(_read_lines(spark, path).withColumn("place", F.monotonically_increasing_id())))
-    lines = lines.join(scratch.stage(_lines_of_long_records(lines)), "line", "left")
+    long_lines = scratch.stage(_lines_of_long_records(lines))
+    first = scratch.stage(_first_records(lines, long_lines)).withColumn("opens_file", F.lit(True))
+    later = _later_records(lines, long_lines).withColumn("opens_file", F.lit(False))
+    return first.union(later)
 
-    whole = lines.where(F.col("first_line").isNull()).select("line", "file_name", "top_line", "value")
+
+def _first_records(lines: DataFrame, long_lines: DataFrame) -> DataFrame:
+    """The first record of each file. Its lines are picked by their numbers, so no other line is shuffled."""
+    earliest = long_lines.where("earliest").groupBy(F.col("first_line").alias("top_line"))
+    last_lines = scratch.stage(earliest.agg(F.max("line").alias("last_line")))
+    in_first_record = F.col("line").between(F.col("top_line"), F.coalesce("last_line", "top_line"))
+    return _joined(lines.join(last_lines, "top_line", "left").where(in_first_record), "top_line")
+
+
+def _later_records(lines: DataFrame, long_lines: DataFrame) -> DataFrame:
+    """All records but the first of each file."""
+    lines = lines.join(long_lines, "line", "left").where(F.coalesce("first_line", "line") > F.col("top_line"))
+    whole = _as_records(lines.where(F.col("first_line").isNull()), "line").where(F.col("record_text") != "")
+    return whole.union(_joined(lines.dropna(subset="first_line"), "first_line"))
+
+
+def _joined(lines: DataFrame, first_line: str) -> DataFrame:
+    """One record from all lines that agree in the column ``first_line``."""
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "")
-    joined = lines.dropna(subset="first_line").groupBy("first_line", "file_name", "top_line").agg(in_order)
-    records = whole.union(joined).select(
-        F.col("line").alias("record_seq"),
-        "file_name",
-        _without_line_end().alias("record_text"),
-        (F.col("line") == F.col("top_line")).alias("opens_file"),
-    )
-    return records.where(F.col("record_text") != "")
+    return _as_records(lines.groupBy(first_line, "file_name").agg(in_order.alias("value")), first_line)
+
+
+def _as_records(texts: DataFrame, first_line: str) -> DataFrame:
+    return texts.select(F.col(first_line).alias("record_seq"), "file_name", _without_line_end().alias("record_text"))
 
 
 def _without_line_end() -> Column:
@@ -100,14 +118,18 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each ``line`` of a record that spans several, with the ``first_line`` of that record."""
+    """Each ``line`` of a record that spans several, with the ``first_line`` of that record.
+
+    ``earliest`` marks the one such record of a file that could also be its first record.
+    """
     ends = scratch.stage(_opening_and_closing_lines(lines)).withColumn("one", F.lit(1))
     counted = total_before(ends, "file_name", "line", "one", into="earlier_ends")
-    spans = counted.groupBy("file_name", F.floor(F.col("earlier_ends") / 2)).agg(
+    spans = counted.groupBy("file_name", F.floor(F.col("earlier_ends") / 2).alias("span")).agg(
         F.min("line").alias("first_line"), F.max("line").alias("last_line")
     )
     credible = spans.where(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES)
-    return credible.select(F.explode(F.sequence("first_line", "last_line")).alias("line"), "first_line")
+    line = F.explode(F.sequence("first_line", "last_line")).alias("line")
+    return credible.select(line, "first_line", (F.col("span") == 0).alias("earliest"))
 
 
 def _opening_and_closing_lines(lines: DataFrame) -> DataFrame:

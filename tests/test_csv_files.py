@@ -136,6 +136,21 @@ def test_a_quote_that_stays_open_too_long_joins_no_lines(spark, tmp_path, monkey
     assert_rows(csv_syntax.read_records(spark, str(tmp_path)).select("record_text"), zip(lines))
 
 
+@pytest.mark.usefixtures("either_way_of_reading")
+def test_each_file_opens_with_its_first_record_however_many_lines_that_has(spark, tmp_path, monkeypatch):
+    # Made-up files. In the last two, the first quote stays open too long or is never closed.
+    monkeypatch.setattr(csv_syntax, "MAX_RECORD_LINES", 3)
+    contents = ['\n\n"a\n\nb",c\n"d\ne"\n', "\r\n\n", "", 'f\n"g\nh"\nf\n\nf', '"i\nj\nk\nl"\n', '"m\nn\n']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+
+    records = csv_syntax.read_records(spark, str(tmp_path)).select("record_seq", "record_text", "opens_file")
+
+    first = [(3, '"a\n\nb",c'), (10, "f"), (16, '"i'), (20, '"m')]
+    later = [(6, '"d\ne"'), (11, '"g\nh"'), (13, "f"), (15, "f"), (17, "j"), (18, "k"), (19, 'l"'), (21, "n")]
+    assert_rows(records, [(*record, record in first) for record in first + later])
+
+
 def test_an_import_sets_short_records_aside_and_refuses_a_header_that_lacks_a_column(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("source,bank,date,rating,review,review_id\n,A,,5,text 7,7\ntoo,few\n")

@@ -9,6 +9,7 @@ from starsift.jobs.analyse import described_records
 from starsift.operators import cleaning, collection, keywords, reports
 from starsift.operators.ordering import KeyRanges
 from starsift.operators.themes import built_in_themes
+from starsift.sources.csv_syntax import read_records
 from starsift.sources.resources import load_analyser, load_cleaner
 from starsift.sources.tables import read_table, spread, table_path
 from starsift.streaming.base import with_keys_of
@@ -97,3 +98,9 @@ def test_a_small_batch_pushes_its_keys_into_the_scan_of_the_history(spark, awkwa
     batch = frame(spark, [("r1",), ("r2",)], "record_id STRING")
     plan = plan_of(with_keys_of(read_table(spark, awkward_dir, "landed_reviews"), batch, "record_id"))
     assert "Or(EqualTo(record_id,r1),EqualTo(record_id,r2))" in plan
+
+
+def test_the_headers_of_csv_files_are_found_without_reading_the_other_records_again(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text('review,rating\n"two\nlines",5\none line,4\n')
+    plan = plan_of(read_records(spark, str(tmp_path)).where("opens_file"))
+    assert (scans(plan), shuffles(plan)) == (1, 0)
