@@ -9,11 +9,13 @@ from starsift.jobs.analyse import described_records
 from starsift.operators import cleaning, collection, keywords, reports
 from starsift.operators.ordering import KeyRanges
 from starsift.operators.themes import built_in_themes
+from starsift.sources.csv_files import analysed_reviews, read_analysed_records
 from starsift.sources.csv_syntax import read_records
 from starsift.sources.resources import load_analyser, load_cleaner
 from starsift.sources.tables import read_table, spread, table_path
 from starsift.streaming.base import with_keys_of
-from tests.building import frame
+from tests.building import frame, labelled
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -104,3 +106,14 @@ def test_the_headers_of_csv_files_are_found_without_reading_the_other_records_ag
     (tmp_path / "a.csv").write_text('review,rating\n"two\nlines",5\none line,4\n')
     plan = plan_of(read_records(spark, str(tmp_path)).where("opens_file"))
     assert (scans(plan), shuffles(plan)) == (1, 0)
+
+
+def test_short_and_long_csv_records_share_one_scan_and_shuffle_of_the_lines(spark, tmp_path, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # A made-up file with blank lines in and between records, a repeated record and an empty one.
+    (tmp_path / "a.csv").write_text('review,rating,date,bank,source\n"a\n\nb",5,,A,\n\nc,5,,A,\nc,5,,A,\n,,,,\n')
+    reviews = analysed_reviews(read_analysed_records(spark, str(tmp_path), need_header=True))
+
+    filled = [labelled(2, review="a\n\nb"), labelled(6, review="c"), labelled(7, review="c")]
+    assert_rows(reviews, [*filled, labelled(8, review=None, rating=None, bank=None)])
+    assert re.search(r"ReusedExchange .*\nOutput .* value#.* line#", plan_of(reviews))
