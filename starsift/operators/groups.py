@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _MIN_SALTS = 128
+_RANK = "_rank"
 
 
 def salt_count(spark: SparkSession) -> int:
@@ -33,7 +34,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
-    """As ``first_per_key``, but the greatest row."""
+    """As ``first_per_key``, but the greatest row.
+
+    Without measures the rows are ranked instead. Every task still keeps one row per key, but shuffles it as it is,
+    where the aggregate would wrap it in a struct and send the ``order`` columns a second time.
+    """
+    if not measures:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order)))
+        return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
     choice = F.max_by(_other_columns(rows, *keys, *measures), F.struct(*order))
     return _one_per_key(rows, keys, choice, measures)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starsift.jobs.analyse import described_records
-from starsift.operators import cleaning, collection, keywords, reports
+from starsift.operators import bias, cleaning, collection, keywords, reports
 from starsift.operators.ordering import KeyRanges
 from starsift.operators.themes import built_in_themes
 from starsift.sources.csv_files import analysed_reviews, read_analysed_records
@@ -68,6 +68,15 @@ def test_a_busy_app_is_cut_to_its_newest_reviews_before_the_shuffle(spark, awkwa
     assert "content" not in plan
 
 
+def test_fetches_are_cut_to_the_latest_before_the_shuffle_and_cross_it_as_plain_columns(spark, awkward_dir, plan_of):
+    landed, apps = (read_table(spark, awkward_dir, name) for name in ("landed_reviews", "apps"))
+    plan = plan_of(bias.dedup_rating_bias(landed, apps))
+    (shuffled,) = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(record_id", plan)
+    columns = {"record_id", "fetched_at", "ingest_seq", "app_id", "score", "content"}
+    assert set(re.findall(r"(\w+)#", shuffled)) == columns
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_a_report_reads_only_the_columns_it_uses(spark, awkward_dir, plan_of):
     plan = plan_of(reports.theme_crosstab(read_table(spark, awkward_dir, "labelled_reviews")))
     assert "ReadSchema: struct<bank:string,identified_theme:string>" in plan

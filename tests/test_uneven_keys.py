@@ -50,6 +50,15 @@ def test_null_keys_are_equal_and_the_chosen_row_keeps_its_nulls(spark):
     assert_rows(last_per_key(rows, ["key"], ["seq"]), [(None, 2, "late"), ("k", 3, "only")])
 
 
+def test_the_last_row_is_the_same_with_and_without_measures(spark):
+    last = [("late null", 1, 1, "x"), ("all null", None, None, ""), ("twice", 1, 1, None), (None, 2, 1, "y")]
+    earlier = [("late null", None, 9, "a"), ("late null", 1, None, "b"), ("twice", 1, 1, None), (None, 1, 2, "c")]
+    rows = frame(spark, earlier + last, "key STRING, day INT, seq INT, value STRING")
+    assert_rows(last_per_key(rows, ["key"], ["day", "seq"]), last)
+    assert_rows(last_per_key(rows, ["key"], ["day", "seq"], n=F.count("*")).drop("n"), last)
+    assert_rows(last_per_key(rows.limit(0), ["key"], ["day", "seq"]), [])
+
+
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     table = spark.range(6_000, numPartitions=24).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id > 1 THEN id END AS id")

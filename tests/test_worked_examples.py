@@ -122,6 +122,15 @@ def test_only_the_newest_five_hundred_of_each_app_count_as_recent(answer):
     assert_rows(answer("recency_bias", landed_reviews=rows), expected)
 
 
+def test_equal_texts_count_once_and_only_as_they_were_last_fetched(answer):
+    edited = [("edited", "app", "good", 1), ("edited", "second", "Good", 3)]
+    withdrawn = [("emptied", "app", "good", 1), ("emptied", "app", None, 1), ("unrated", "app", "bad", 1)]
+    withdrawn += [("unrated", "app", "bad", None), ("moved", "app", "bad", 1), ("moved", "unknown", "bad", 1)]
+    others = [("a", "app", "", 2), ("b", "app", "good", 5), ("c", "second", "good", 4), ("d", "app", "", 1)]
+    rows = fetches("record_id app_id content score", *edited, *withdrawn, *others)
+    assert_rows(answer("dedup_rating_bias", landed_reviews=rows + rows[-2:]), [("A", 5, 3, 3.0, 10 / 3, "", 2)])
+
+
 def test_a_busy_bad_day_pulls_the_mean_down(answer):
     bad, good = datetime(2025, 1, 1, 23, 59), datetime(2025, 1, 2)
     scores = [("app", 1, bad), ("second", 2, bad), ("app", 5, good), ("app", 3, None), ("app", 9, good)]
